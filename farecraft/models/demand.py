@@ -75,16 +75,18 @@ class DemandModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that ``save`` stored."""
-        shared = read_record(spark, f"{folder}/_shared.json")
+        shared = read_record(spark, f"{folder}/shared.json")
         if shared is None:
             raise FileNotFoundError(f"no complete model in {folder}")
-        return cls(levels=scan_parts(spark, [folder], LEVEL_SCHEMA), **shared)
+        return cls(levels=scan_parts(spark, [f"{folder}/levels"], LEVEL_SCHEMA), **shared)
 
     def save(self, folder: str) -> None:
-        """Replace ``folder`` by the level table and, last, a record of the shared numbers."""
-        write_table(self.levels, folder)
+        """Store the level table and the shared numbers. A half-stored model will not load."""
+        spark, record = self.levels.sparkSession, f"{folder}/shared.json"
         shared = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "levels"}
-        write_record(self.levels.sparkSession, f"{folder}/_shared.json", shared)
+        write_record(spark, record, None)
+        write_table(self.levels, f"{folder}/levels")
+        write_record(spark, record, shared)
 
     @property
     def price_slope(self) -> float | None:

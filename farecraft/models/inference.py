@@ -82,6 +82,12 @@ class NegbinFit:
             "log_likelihood",
         )
 
+    def model_summary(self) -> DataFrame:
+        """The tests of the slopes and weekday effects, each beside the ``fit_statistics``."""
+        statistics = self.fit_statistics().select(F.struct("*")).scalar()
+        tests = self.coefficient_tests().where("kind != 'level'")
+        return tests.withColumn("fit", statistics).select(*tests.columns, "fit.*")
+
 
 class _Profile(NamedTuple):
     """The best fit at one dispersion, and how its likelihood rises with the log dispersion."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from farecraft.keys import CELL
 from farecraft.operators.cleaning import PRICE, calendar_flags, calendar_parts
-from farecraft.operators.lookup import Lookup
-from farecraft.operators.quantiles import rank_values, ranked_quantile, value_counts
+from farecraft.operators.medians import exact_medians, value_span
+from farecraft.runtime import materialize
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.trips import has_payment_type
 
@@ -33,9 +33,6 @@ PANEL_INPUTS = [*CELL, PRICE, "trip_distance", "trip_duration_min", "payment_typ
 # The meter's payment_type code behind each share.
 PAYMENT_CODES = {"share_cash": 2, "share_card": 1}
 
-# The most prices of one cell that a single task is asked to hold and sort.
-MAX_SORTED_IN_TASK = 100_000
-
 
 def payment_mix(trips: DataFrame) -> list[Column]:
     """Aggregates: the cash and card shares of all trips, null if no source records payments."""
@@ -52,8 +49,9 @@ def low_volume_flag(cells: DataFrame, threshold: int) -> DataFrame:
     return cells.withColumn("low_trips_flag", (F.col("trips") < threshold).cast("int"))
 
 
-def _aggregate(trips: DataFrame, settings: Settings, *medians: Column) -> DataFrame:
-    cells = (
+def _cells(trips: DataFrame, settings: Settings, *further: Column) -> DataFrame:
+    """Every panel column but the median. Calendar columns are derived per cell, not per trip."""
+    return (
         trips.groupBy(*CELL)
         .agg(
             F.avg(PRICE).alias("avg_fare_per_mile"),
@@ -61,14 +59,12 @@ def _aggregate(trips: DataFrame, settings: Settings, *medians: Column) -> DataFr
             F.avg("trip_duration_min").alias("avg_duration_min"),
             F.count("*").alias("trips"),
             *payment_mix(trips),
-            *medians,
+            *further,
         )
         .transform(calendar_parts)
         .transform(calendar_flags, settings.weekend_days, settings.rush_hours)
         .transform(low_volume_flag, settings.low_volume_trips)
     )
-    present = cells.columns
-    return cells.select(*(name for name in PANEL_TYPES if name in present))
 
 
 def mean_panel(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,7 +72,7 @@ def mean_panel(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     Only partial sums are shuffled, so no cell is too large. Works on streams too.
     """
-    return _aggregate(trips, settings)
+    return _cells(trips, settings).select(*(name for name in PANEL_TYPES if name != MEDIAN))
 
 
 def approx_median_panel(
@@ -84,36 +80,11 @@ def approx_median_panel(
 ) -> DataFrame:
     """The panel in a single pass, with medians that may be off by ``rank_error`` in rank."""
     median = F.percentile_approx(PRICE, 0.5, round(1 / rank_error))
-    return _aggregate(trips, settings, median.alias(MEDIAN))
+    return _cells(trips, settings, median.alias(MEDIAN)).select(*PANEL_TYPES)
 
 
 def zone_hour_panel(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The full panel, with exact medians.
-
-    An ordinary cell sorts its prices in the same aggregation that takes its means. Crowded cells
-    are found by counting first; their prices are ranked across tasks and never gathered.
-    """
-    sizes = trips.groupBy(*CELL).count()
-    crowded = Lookup(sizes.where(F.col("count") > MAX_SORTED_IN_TASK).select(*CELL), CELL)
-    if not crowded.size:
-        return _aggregate(trips, settings, _sorted_median(F.col(PRICE)).alias(MEDIAN))
-
-    prices = value_counts(crowded.listed(trips.select(*CELL, PRICE)), PRICE, by=CELL)
-    medians = (
-        rank_values(prices, PRICE, by=CELL)
-        .groupBy(*CELL)
-        .agg(ranked_quantile(PRICE, 0.5).alias("crowded_median"))
-    )
-    marked = Lookup(medians, CELL).attach(
-        trips.select(*(name for name in PANEL_INPUTS if name in trips.columns))
-    )
-    ordinary_price = F.expr(f"if(crowded_median IS NULL, {PRICE}, NULL)")
-    median = F.coalesce(F.max("crowded_median"), _sorted_median(ordinary_price))
-    return _aggregate(marked, settings, median.alias(MEDIAN))
-
-
-def _sorted_median(price: Column) -> Column:
-    """Aggregate: the median of a group of bounded size. Faster than ``median`` on small groups."""
-    prices, count = F.sort_array(F.collect_list(price)), F.count(price)
-    lower, upper = (F.get(prices, F.shiftright(n, 1).cast("int")) for n in (count - 1, count))
-    return (lower + upper) / 2
+    """The full panel, with medians that are exact however many trips a cell has."""
+    cells = materialize(_cells(trips, settings, *value_span(PRICE)))
+    medians = exact_medians(trips, PRICE, CELL, cells).withColumnRenamed("median", MEDIAN)
+    return cells.join(medians, CELL).select(*PANEL_TYPES)

@@ -4,7 +4,7 @@ Factors follow from assumed elasticities alone, and baseline revenue cancels out
 uplift. So only the figures in money need a demand model; the rest is computed without a fit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farecraft.functions.numbers import percent_gain, weighted_mean
@@ -12,7 +12,6 @@ from farecraft.functions.times import wall_clock
 from farecraft.keys import CELL, SEGMENT, ZONE
 from farecraft.operators.features import keep_seen_levels, training
 from farecraft.operators.lookup import Lookup
-from farecraft.operators.ranking import number_rows
 from farecraft.operators.scenarios import robust_factor, scenario_table
 from farecraft.operators.tiers import assign_zone_tier, leading_tiers, top_zones
 from farecraft.settings import DEFAULTS, Settings
@@ -124,9 +123,12 @@ def policy_by_zone(policy: DataFrame) -> DataFrame:
 
 
 def top_policy_zones(zone_policy: DataFrame) -> DataFrame:
-    """The zone policy by descending recommended trips, numbered as ``volume_rank``."""
-    ranked = number_rows(zone_policy, [F.desc("total_trips"), ZONE], "volume_rank")
-    return ranked.orderBy("volume_rank")
+    """The zone policy by descending recommended trips, numbered as ``volume_rank``.
+
+    Outer zones are never recommended, so there are at most ``mid_max_rank`` rows to sort.
+    """
+    by_volume = Window.orderBy(F.desc("total_trips"), ZONE)
+    return zone_policy.withColumn("volume_rank", F.row_number().over(by_volume)).sort("volume_rank")
 
 
 def factor_distribution(policy: DataFrame) -> DataFrame:
@@ -143,18 +145,29 @@ def factor_distribution(policy: DataFrame) -> DataFrame:
     )
 
 
-def policy_totals(policy: DataFrame) -> DataFrame:
-    """One row: the share of cells recommended, and their revenue-weighted worst-case uplift."""
-    baseline = F.expr(f"sum(baseline_revenue) FILTER (WHERE {IS_RECOMMENDED})")
-    worst_case = F.expr(f"sum(worst_case_revenue_at_factor) FILTER (WHERE {IS_RECOMMENDED})")
-    return policy.agg(
+def recommendation_coverage() -> list[Column]:
+    """Aggregates: the policy's cells, and how many and what percentage of them are recommended."""
+    return [
         F.count("*").alias("policy_cells"),
         F.expr(f"count_if({IS_RECOMMENDED}) AS recommended_cells"),
         F.expr("100 * avg(recommend_flag) AS coverage_pct"),
+    ]
+
+
+def total_uplift() -> list[Column]:
+    """Aggregates: baseline and worst-case revenue of the recommended cells, and the gain in %."""
+    baseline = F.expr(f"sum(baseline_revenue) FILTER (WHERE {IS_RECOMMENDED})")
+    worst_case = F.expr(f"sum(worst_case_revenue_at_factor) FILTER (WHERE {IS_RECOMMENDED})")
+    return [
         baseline.alias("baseline_revenue"),
         worst_case.alias("worst_case_revenue"),
         percent_gain(worst_case, baseline).alias("uplift_total_pct"),
-    )
+    ]
+
+
+def policy_totals(policy: DataFrame) -> DataFrame:
+    """One row: the share of cells recommended, and their revenue-weighted worst-case uplift."""
+    return policy.agg(*recommendation_coverage(), *total_uplift())
 
 
 def executive_summary(policy: DataFrame, k: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions.numbers import finite_or_null, sum_or_zero
@@ -23,11 +23,13 @@ def describe_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     numbers count as missing.
     """
     keys = [*by, "column_name"]
-    values = rows.unpivot(list(by), list(columns), "column_name", "value")
-    finite = values.withColumn("value", finite_or_null(F.col("value").cast("double")))
+    finite = F.array(*(finite_or_null(F.col(name).cast("double")) for name in columns))
+    values = rows.select(*by, F.posexplode(finite).alias("position", "value"))
+    counts = value_counts(values, "value", by=[*by, "position"])
+    named = counts.withColumn("column_name", F.get(F.lit(list(columns)), "position"))
     squares = "sum(n * (value - group_mean) * (value - group_mean))"
     return (
-        rank_values(value_counts(finite, "value", by=keys), "value", by=keys)
+        rank_values(named, "value", by=keys)
         .groupBy(*keys)
         .agg(
             F.expr("sum(n) - max(group_size) AS n_missing"),
@@ -41,6 +43,16 @@ def describe_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     )
 
 
+def panel_extent() -> list[Column]:
+    """Aggregates: the number of cells, the first and last hour, and the total trips."""
+    return [
+        F.count("*").alias("cells"),
+        F.min("pickup_hour").alias("first_hour"),
+        F.max("pickup_hour").alias("last_hour"),
+        sum_or_zero("trips").alias("total_trips"),
+    ]
+
+
 def panel_summary(panel: DataFrame) -> DataFrame:
     """One row: the panel's size and time span, and the distribution of trips per cell.
 
@@ -48,10 +60,7 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     """
     quartiles = F.percentile("trips", list(QUARTILES.values()))
     return panel.agg(
-        F.count("*").alias("cells"),
-        F.min("pickup_hour").alias("first_hour"),
-        F.max("pickup_hour").alias("last_hour"),
-        sum_or_zero("trips").alias("total_trips"),
+        *panel_extent(),
         F.avg("trips").alias("mean"),
         F.stddev_samp("trips").alias("std"),
         F.expr("double(min(trips)) AS minimum"),

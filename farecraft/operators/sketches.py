@@ -11,23 +11,46 @@ from farecraft.settings import DEFAULTS, Settings
 WHOLE_PERIOD = "all"
 PRICE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# A KLL sketch of this size errs by about 0.14% in rank and stays near 50 kB.
-KLL_SIZE = 2048
+# KLL sketches of these sizes err in rank by under 0.14% and 0.02%, 99 times in 100.
+ZONE_SKETCH_SIZE = 2048
+TRIM_SKETCH_SIZE = 16_384
 
 # A HyperLogLog sketch with 2 ** 14 buckets has a standard error of 0.8%.
 HLL_LOG_BUCKETS = 14
 
+MERGE_LANES = 256
+
 
 def _pickup_month() -> Column:
     return F.expr("trunc(date(pickup_hour), 'month') AS month")
 
 
-def approx_trim_bounds(
-    valid: DataFrame, settings: Settings = DEFAULTS, rank_error: float = 1e-4
-) -> DataFrame:
-    """One row: trim bounds within ``rank_error``, and the exact number of trips that they keep."""
-    probs = [settings.trim_lo, settings.trim_hi]
-    (found,) = valid.agg(F.percentile_approx(PRICE, probs, round(1 / rank_error))).first()
+def _lane() -> Column:
+    """A further grouping key, so that no single task merges the sketches of all the others."""
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
+def _sketch_prices(valid: DataFrame, keys: list[str], size: int) -> DataFrame:
+    lanes = valid.groupBy(*keys, _lane()).agg(
+        F.count("*").alias("trips"), F.kll_sketch_agg_double(PRICE, size).alias("sketch")
+    )
+    return _merge_sketches(lanes, keys, size)
+
+
+def _merge_sketches(sketches: DataFrame, keys: list[str], size: int) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.sum("trips").alias("trips"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+
+
+def _quantile(p: float) -> Column:
+    return F.kll_sketch_get_quantile_double("sketch", F.lit(float(p)))
+
+
+def approx_trim_bounds(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row: trim bounds from a sketch, and the exact number of trips that they keep."""
+    sketch = _sketch_prices(valid, [], TRIM_SKETCH_SIZE).where("trips > 0")
+    found = sketch.select(_quantile(settings.trim_lo), _quantile(settings.trim_hi)).first()
     bounds = PriceBounds(*(found or (None, None)))
     return valid.agg(
         F.count("*").alias("valid_trips"),
@@ -39,31 +62,22 @@ def approx_trim_bounds(
 
 def price_sketches(valid: DataFrame) -> DataFrame:
     """A trip count and a quantile ``sketch`` of prices for each zone and month (``period``)."""
-    return (
-        valid.groupBy(ZONE, _pickup_month())
-        .agg(F.count("*").alias("trips"), F.kll_sketch_agg_double(PRICE, KLL_SIZE).alias("sketch"))
-        .select(ZONE, month_label("month").alias("period"), "trips", "sketch")
-    )
+    sketches = _sketch_prices(valid.select("*", _pickup_month()), [ZONE, "month"], ZONE_SKETCH_SIZE)
+    return sketches.select(ZONE, month_label("month").alias("period"), "trips", "sketch")
 
 
 def sketched_price_quantiles(sketches: DataFrame) -> DataFrame:
     """Price quantiles per zone for each month and, by merging its sketches, the whole period."""
-    merged = sketches.groupBy(ZONE).agg(
-        F.lit(WHOLE_PERIOD).alias("period"),
-        F.sum("trips").alias("trips"),
-        F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),
-    )
-    quantiles = [
-        F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name)
-        for name, p in PRICE_QUANTILES.items()
-    ]
-    return sketches.unionByName(merged).select(ZONE, "period", "trips", *quantiles)
+    merged = _merge_sketches(sketches, [ZONE], ZONE_SKETCH_SIZE)
+    periods = sketches.unionByName(merged.withColumn("period", F.lit(WHOLE_PERIOD)))
+    quantiles = [_quantile(p).alias(name) for name, p in PRICE_QUANTILES.items()]
+    return periods.select(ZONE, "period", "trips", *quantiles)
 
 
 def approx_panel_size(valid: DataFrame) -> DataFrame:
     """Exact trips and estimated cells, levels and zones, per month and for the whole period."""
     grains = {"cells": CELL, "levels": LEVEL, "zones": [ZONE]}
-    monthly = valid.groupBy(_pickup_month()).agg(
+    monthly = valid.groupBy(_pickup_month(), _lane()).agg(
         F.count("*").alias("trips"),
         *(
             F.hll_sketch_agg(F.xxhash64(*key), HLL_LOG_BUCKETS).alias(name)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from farecraft.functions.times import month_label
 from farecraft.keys import CELL
 from farecraft.operators.cleaning import PriceBounds, trim_percentiles, valid_trips
+from farecraft.operators.deliveries import merge_report, new_trips
 from farecraft.operators.lookup import Lookup
 from farecraft.operators.panel import PANEL_INPUTS, PANEL_TYPES, zone_hour_panel
 from farecraft.runtime import materialize
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.tables import AppendTable, KeyedTable
-from farecraft.sources.trips import PICKUP, REQUIRED_COLUMNS, TRIP_SCHEMA, union_trips
+from farecraft.sources.trips import TRIP_SCHEMA, union_trips
 
 
 def trip_table(spark: SparkSession, path: str) -> AppendTable:
@@ -28,39 +29,11 @@ def panel_table(spark: SparkSession, path: str, without: tuple[str, ...] = ()) -
     return KeyedTable(spark, path, ", ".join(columns), CELL, month_label("pickup_hour"))
 
 
-def new_trips(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivered rows, repeats too, that no stored row equals in the required columns.
-
-    The stored trips are the large side. They are filtered by the delivery's keys, so that they
-    are not shuffled at all while a delivery is small. Neither side is copied for salting, since
-    both can be large and their keys are made distinct first.
-    """
-    delivered = Lookup(delivery.select(*REQUIRED_COLUMNS).distinct(), REQUIRED_COLUMNS, salts=1)
-    sent_again = delivered.listed(stored.select(*REQUIRED_COLUMNS).distinct())
-    return Lookup(sent_again, REQUIRED_COLUMNS, salts=1).unlisted(delivery)
-
-
 def merge_delivery(table: AppendTable, delivery: DataFrame) -> DataFrame:
     """Append the delivery's new trips, and account for the merge by pickup date."""
     before = table.read()
     inserted = table.append(new_trips(delivery, before))
-    tables = {"before": before, "inserted": inserted, "late": delivery, "after": table.read()}
-    dates = None
-    for name, rows in tables.items():
-        tagged = rows.selectExpr(f"date({PICKUP}) AS day", f"'{name}' AS origin")
-        dates = tagged if dates is None else dates.unionByName(tagged)
-    counts = [F.expr(f"count_if(origin = '{name}') AS `{name}`") for name in tables]
-    return (
-        dates.groupBy("day")
-        .agg(*counts)
-        .selectExpr(
-            "coalesce(string(day), 'unknown') AS pickup_date",
-            "`before` AS rows_before",
-            "inserted",
-            "late - inserted AS skipped",
-            "`after` AS rows_after",
-        )
-    )
+    return merge_report(before, delivery, inserted, table.read())
 
 
 def upsert_panel(

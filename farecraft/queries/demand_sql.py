@@ -1,14 +1,16 @@
 """DuckDB SQL for those queries in ``demand`` that need no fitted model."""
 
+from datetime import date
+
 from farecraft.queries.panel_sql import ZONE_HOUR_PANEL
 
 
-def model_cells_of(panel: str) -> str:
+def model_cells_of(panel: str, cutoff: date = date(2023, 3, 1)) -> str:
     """The training and holdout cells of a panel, with all its columns and the features."""
     return f"""
     WITH featured AS (
         SELECT *, avg_distance / (avg_duration_min / 60) AS avg_speed_mph,
-               CASE WHEN pickup_hour >= '2023-03-01' THEN 'holdout'
+               CASE WHEN pickup_hour >= '{cutoff}' THEN 'holdout'
                     WHEN trips >= 10 THEN 'train' END AS split,
                pulocationid || '_' || hour AS zone_hour,
                ln(avg_fare_per_mile) AS log_price,

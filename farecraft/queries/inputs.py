@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farecraft.models.demand import baseline_demand, fit_poisson
+from farecraft.models.demand import DemandModel, baseline_demand, fit_poisson
 from farecraft.operators import cleaning, features, policy, studies
 from farecraft.operators.panel import mean_panel
 from farecraft.plans.workspace import PANEL, Workspace
@@ -12,6 +12,8 @@ from farecraft.runtime import materialize, scratch_folder
 from farecraft.settings import DEFAULTS
 from farecraft.sources.trips import scan_tolerant
 
+TRIP_TABLES = ("raw_trips", "late_trips", "legacy_trips")
+
 
 class TripAnalysis:
     """The steps from trips to the cell policy, each set up once and only if it is asked for."""
@@ -55,11 +57,15 @@ class TripAnalysis:
         """The cell policy without figures in money, for which no model is fitted."""
         return policy.cell_recommendations(self.cells)
 
+    @cached_property
+    def poisson(self) -> DemandModel:
+        """The fitted Poisson baseline."""
+        return fit_poisson(features.training(self.cells))
+
     @cached_property
     def policy(self) -> DataFrame:
         """The cell policy with baseline demand and revenue."""
-        model = fit_poisson(features.training(self.cells))
-        demand = baseline_demand(self.recommendations, model, DEFAULTS.demand_floor)
+        demand = baseline_demand(self.recommendations, self.poisson, DEFAULTS.demand_floor)
         return policy.policy_granular(demand)
 
 
@@ -72,6 +78,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def trip_files(data_dir: str) -> list[str]:
+    """The paths of all tables of trips."""
+    return [table_path(data_dir, name) for name in TRIP_TABLES]
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as stored."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -71,3 +71,8 @@ QUIETEST_CELLS = f"""
     SELECT (row_number() OVER (ORDER BY trips, pickup_hour, pulocationid))::INTEGER AS cell_rank,
            pickup_hour, pulocationid, trips, avg_fare_per_mile, low_trips_flag
     FROM ({ZONE_HOUR_PANEL}) QUALIFY cell_rank <= 10"""
+
+DEMAND_PIVOT = f"""
+    SELECT day_of_week,
+           {", ".join(f"(sum(trips) FILTER (hour = {h}))::BIGINT AS h{h}" for h in range(24))}
+    FROM ({ZONE_HOUR_PANEL}) GROUP BY day_of_week"""

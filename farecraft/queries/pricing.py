@@ -8,7 +8,6 @@ from farecraft.operators.scenarios import scenario_table
 from farecraft.plans import full_run, stages
 from farecraft.plans.workspace import CELL_POLICY, records
 from farecraft.queries import inputs
-from farecraft.queries.trips import TRIP_TABLES
 from farecraft.runtime import materialize
 from farecraft.settings import DEFAULTS
 from farecraft.sources.exports import read_export
@@ -16,8 +15,8 @@ from farecraft.sources.exports import read_export
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage over all three trip tables together, summed up in one row."""
-    files = [inputs.table_path(data_dir, name) for name in TRIP_TABLES]
-    return full_run.run_all_stages(spark, files, inputs.new_workspace(spark).root)
+    output = inputs.new_workspace(spark).root
+    return full_run.run_all_stages(spark, inputs.trip_files(data_dir), output)
 
 
 def robust_price_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from farecraft.queries import inputs
 from farecraft.runtime import materialize
 from farecraft.sources.trips import REQUIRED_COLUMNS, union_trips
 
-TRIP_TABLES = ("raw_trips", "late_trips", "legacy_trips")
 MEASURES = (
     "trip_distance",
     "fare_amount",
@@ -27,7 +26,7 @@ def union_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_trips(
         [
             inputs.trips(spark, data_dir, name).select(F.lit(name).alias("source"), "*")
-            for name in TRIP_TABLES
+            for name in inputs.TRIP_TABLES
         ]
     )
 

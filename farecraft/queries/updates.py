@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.operators import policy
+from farecraft.operators.deliveries import new_trips
 from farecraft.operators.panel import zone_hour_panel
 from farecraft.plans import late_trips
 from farecraft.plans.monthly_load import MonthlyLoader
@@ -35,7 +36,7 @@ def policy_change_after_late_trips(spark: SparkSession, data_dir: str) -> DataFr
     raw, late = (inputs.trips(spark, data_dir, name) for name in ("raw_trips", "late_trips"))
 
     def zone_policy(with_late: bool) -> DataFrame:
-        trips = union_trips([raw, late_trips.new_trips(late, raw)]) if with_late else raw
+        trips = union_trips([raw, new_trips(late, raw)]) if with_late else raw
         return policy.policy_by_zone(inputs.TripAnalysis(trips).recommendations)
 
     before, after = concurrently(spark, partial(zone_policy, False), partial(zone_policy, True))

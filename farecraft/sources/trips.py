@@ -61,7 +61,7 @@ def _as_number(column: str, found: T.DataType, wanted: str) -> str:
     if wanted == "double":
         return f"if(abs({number}) < double('inf'), {number}, NULL)"
     if isinstance(found, T.FractionalType):
-        return f"if({number} = {column}, {number}, NULL)"
+        return f"if({number} = {column} AND {column} < pow(2, 63), {number}, NULL)"
     return number
 
 
