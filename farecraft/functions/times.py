@@ -22,7 +22,7 @@ def hour_floor(time: str) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """Fractional minutes from ``start`` to ``end``, negative if ``end`` is earlier."""
-    return F.expr(f"double(CAST(`{end}` - `{start}` AS DECIMAL(18, 6))) / 60")
+    return F.expr(f"double(try_cast(`{end}` - `{start}` AS DECIMAL(18, 6))) / 60")
 
 
 def lasts_between(start: str, end: str, min_minutes: float, max_minutes: float) -> Column:

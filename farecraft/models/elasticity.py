@@ -52,7 +52,9 @@ def segment_elasticities(train: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
-def fit_zone_slopes(train: DataFrame, settings: Settings = DEFAULTS, tau: float = 0.3) -> DemandModel:
+def fit_zone_slopes(
+    train: DataFrame, settings: Settings = DEFAULTS, tau: float = 0.3
+) -> DemandModel:
     """The negative-binomial model in which each zone adds its own ``d`` to the price slope.
 
     A zone pays ``d ** 2 / (2 * tau ** 2)`` in log-likelihood, so one with little data stays near

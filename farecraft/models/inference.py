@@ -97,8 +97,8 @@ class _Profile(NamedTuple):
     rise: float
 
     @property
-    def log_dispersion(self) -> float:
-        return math.log(self.estimate.objective.dispersion)
+    def dispersion(self) -> float:
+        return self.estimate.objective.dispersion
 
 
 def _profiles(
@@ -112,8 +112,8 @@ def _profiles(
 def _peak_between(data: TrainingSet, old: _Profile, new: _Profile, settings: Settings) -> _Profile:
     """Where the rise changes sign between two profiles, by the Illinois false-position method."""
     for step in range(1, MAX_DISPERSION_STEPS + 1):
-        move = (old.log_dispersion - new.log_dispersion) * new.rise / (new.rise - old.rise)
-        guess = math.exp(new.log_dispersion + move)
+        move = math.log(old.dispersion / new.dispersion) * new.rise / (new.rise - old.rise)
+        guess = new.dispersion * math.exp(move)
         (latest,) = _profiles(data, [guess], settings, new.estimate.shared)
         old = new if latest.rise * new.rise < 0 else old._replace(rise=old.rise / 2)
         new = latest
@@ -141,7 +141,7 @@ def estimate_dispersion(train: DataFrame, settings: Settings = DEFAULTS) -> Data
             log.info("the dispersion converged on the grid, in 0 further steps")
         at_one = grid[DISPERSION_GRID.index(1.0)].log_likelihood
         slope = DemandModel.from_estimate(data, best.estimate).price_slope
-        rows = [(data.cells, best.estimate.objective.dispersion, best.log_likelihood, at_one, slope)]
+        rows = [(data.cells, best.dispersion, best.log_likelihood, at_one, slope)]
     schema = (
         "train_cells bigint, dispersion double, log_likelihood double, "
         "log_likelihood_at_one double, coef_log_price_zh double"

@@ -105,8 +105,9 @@ class TrainingSet:
             if parts:
                 yield pa.record_batch({"total": [np.sum(parts, axis=0).ravel()]})
 
-        totals = self.zones.coalesce(MAX_TASKS_PER_PASS).mapInArrow(task_total, "total array<double>")
-        return np.sum([row.total for row in totals.collect()], axis=0).reshape(len(points), -1)
+        tasks = self.zones.coalesce(MAX_TASKS_PER_PASS)
+        totals = tasks.mapInArrow(task_total, "total array<double>").collect()
+        return np.sum([row.total for row in totals], axis=0).reshape(len(points), -1)
 
     def tabulate(
         self, columns: Callable[[ZoneFit], Mapping[str, Any]], estimate: Estimate, schema: str

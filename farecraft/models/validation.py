@@ -76,8 +76,8 @@ def rolling_origin(
     def validate(cutoff: date) -> DataFrame:
         cells = _fold(panel, cutoff, cutoff + timedelta(days=horizon_days), settings)
         model = fit_poisson(training(cells), settings)
-        metrics = holdout_metrics(predict_demand(holdout(cells), model), "poisson", model.price_slope)
-        return metrics.select(
+        scored = predict_demand(holdout(cells), model)
+        return holdout_metrics(scored, "poisson", model.price_slope).select(
             wall_clock(cutoff).cast("date").alias("cutoff"),
             F.lit(model.train_cells).cast("long").alias("train_cells"),
             F.col("cells").alias("scored_cells"),
@@ -110,7 +110,8 @@ def tune_penalty(
         for exponent, model in zip(exponents, models)
     ]
     scores = reduce(DataFrame.unionByName, trials).collect()
-    best = min((s for s in scores if s.cells), key=lambda s: (s.deviance, -s.exponent), default=None)
+    tested = [score for score in scores if score.cells]
+    best = min(tested, key=lambda score: (score.deviance, -score.exponent), default=None)
     return literal_table(
         panel.sparkSession,
         [(*score, int(score is best)) for score in scores],

@@ -49,16 +49,20 @@ def merge_report(
     before: DataFrame, delivery: DataFrame, inserted: DataFrame, after: DataFrame
 ) -> DataFrame:
     """Per ``pickup_date``: the rows stored before and after a merge, inserted and skipped."""
-    sides = {"rows_before": before, "delivered": delivery, "inserted": inserted, "rows_after": after}
-    days = reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr(f"date({PICKUP}) AS day", f"'{n}' AS side") for n, rows in sides.items()),
+    sides = {"rows_before": before, "sent": delivery, "inserted": inserted, "rows_after": after}
+    tagged = [
+        rows.selectExpr(f"date({PICKUP}) AS day", f"'{side}' AS side")
+        for side, rows in sides.items()
+    ]
+    counts = (
+        reduce(DataFrame.unionByName, tagged)
+        .groupBy("day")
+        .agg(*(F.expr(f"count_if(side = '{side}') AS {side}") for side in sides))
     )
-    counts = days.groupBy("day").agg(*(F.expr(f"count_if(side = '{n}') AS {n}") for n in sides))
     return counts.selectExpr(
         "coalesce(string(day), 'unknown') AS pickup_date",
         "rows_before",
         "inserted",
-        "delivered - inserted AS skipped",
+        "sent - inserted AS skipped",
         "rows_after",
     )

@@ -44,9 +44,8 @@ def exact_medians(rows: DataFrame, column: str, keys: list[str], spans: DataFram
 
     gathered = brackets.attach(values).where("size IS NULL OR inside > 0 AND x BETWEEN lo AND hi")
     found = brackets.table.where("inside = 0").selectExpr(*keys, "(lo + hi) / 2 AS median")
-    return found.unionByName(
-        _middle_of_sorted(gathered, keys, "coalesce(max(size), count(x))", "coalesce(max(below), 0)")
-    )
+    size, below = "coalesce(max(size), count(x))", "coalesce(max(below), 0)"
+    return found.unionByName(_middle_of_sorted(gathered, keys, size, below))
 
 
 def _narrow(inside: DataFrame, keys: list[str]) -> DataFrame:

@@ -24,12 +24,13 @@ BINS_PER_REFINEMENT = 8192
 
 
 class _Bin(NamedTuple):
-    """The values at sorted positions ``start`` up to but not including ``end``."""
+    """Sorted positions ``start`` to ``end`` (excluded), from so many rows of value counts."""
 
     least: float
     greatest: float
     start: int
     end: int
+    listings: int
 
 
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +79,9 @@ def _split(bins: set[_Bin]) -> Column:
     value = F.col("value")
     places = []
     for b in sorted(bins):
-        slot = F.floor((value - b.least) / (b.greatest - b.least) * BINS_PER_REFINEMENT)
+        slot = value
+        if b.listings > BINS_PER_REFINEMENT:
+            slot = F.rint((value - b.least) / (b.greatest - b.least) * BINS_PER_REFINEMENT)
         place = F.struct(F.lit(b.start).cast("long").alias("start"), slot.alias("slot"))
         places.append(F.when(value.between(b.least, b.greatest), place))
     return F.coalesce(*places)
@@ -90,14 +93,14 @@ def _histogram(values: DataFrame, place: Column) -> list[_Bin]:
         values.withColumn("place", place)
         .where("place IS NOT NULL")
         .groupBy("place")
-        .agg(F.min("value").alias("least"), F.max("value"), F.sum("n"))
+        .agg(F.min("value").alias("least"), F.max("value"), F.sum("n"), F.count("*"))
         .collect()
     )
     bins, filled = [], {}
-    for (parent_start, _), least, greatest, n in sorted(rows, key=lambda row: row.least):
+    for (parent_start, _), least, greatest, n, listings in sorted(rows, key=lambda row: row.least):
         start = filled.get(parent_start, parent_start)
         filled[parent_start] = start + n
-        bins.append(_Bin(least, greatest, start, start + n))
+        bins.append(_Bin(least, greatest, start, start + n, listings))
     return bins
 
 
@@ -109,10 +112,11 @@ def rank_values(counts: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """
     weight = F.expr(f"if(`{column}` IS NULL, 0, n)")
     placed = weight_before(counts, [*by, column], weight, "below")
+    mean = F.expr(f"sum(`{column}` * n)") / F.sum(weight)
     groups = placed.groupBy(*by).agg(
         F.min("below").alias("_start"),
         F.sum(weight).alias("group_size"),
-        F.try_divide(F.expr(f"sum(`{column}` * n)"), F.sum(weight)).alias("group_mean"),
+        F.when(F.count(column) > 1, mean).otherwise(F.min(column)).alias("group_mean"),
     )
     ranked = Lookup(groups, by).attach(placed)
     return ranked.withColumn("below", F.expr("below - _start")).drop("_start")

@@ -82,7 +82,7 @@ def _with_current_scenarios(
 def validate_studies(
     studies: DataFrame, current: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each study with defaults for its null settings, and a ``status`` that is ``ok`` or why not."""
+    """Each study with defaults for its null settings, and a ``status``: ``ok``, or why not."""
     return _with_current_scenarios(studies, current, defaults).drop("scenarios")
 
 

@@ -109,7 +109,7 @@ def stress_test(scenarios: DataFrame, recommendations: DataFrame) -> DataFrame:
 
 
 def factor_consensus(scenarios: DataFrame, ranks: DataFrame) -> DataFrame:
-    """For each ranked zone and ``rush_seg``: how many studies would raise, hold or cut its price."""
+    """Per ranked zone and ``rush_seg``: how many studies would raise, hold or cut its price."""
     zones = materialize(ranks.where("zone_rank IS NOT NULL").select(ZONE, "zone_rank"))
     max_rank = zones.count()
     stances = {

@@ -65,7 +65,7 @@ def run_all_stages(
 
 
 def _fingerprint(spark: SparkSession, inputs: Sequence[str], settings: Settings) -> str:
-    """A digest that changes when a setting does, or an input file is added, removed or rewritten."""
+    """A digest that changes with any setting, and when a file is added, removed or rewritten."""
     files = sorted(found for path in inputs for found in list_files(spark, path))
     return hashlib.sha256(repr((files, settings)).encode()).hexdigest()
 

@@ -11,14 +11,15 @@ from farecraft.settings import DEFAULTS
 
 def zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel job: prices, trip mix and payment shares per cell, from stored clean trips."""
-    workspace = inputs.new_workspace(spark)
-    workspace.store(CLEANED_TRIPS, inputs.analysis(spark, data_dir).clean.select(panel.PANEL_INPUTS))
+    workspace, clean = inputs.new_workspace(spark), inputs.analysis(spark, data_dir).clean
+    workspace.store(CLEANED_TRIPS, clean.select(panel.PANEL_INPUTS))
     return stages.run_panel(workspace)
 
 
 def panel_without_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of the old meters' trips, whose payment shares are unknown."""
-    return panel.zone_hour_panel(cleaning.clean_trips(inputs.trips(spark, data_dir, "legacy_trips")))
+    legacy = inputs.trips(spark, data_dir, "legacy_trips")
+    return panel.zone_hour_panel(cleaning.clean_trips(legacy))
 
 
 def approx_median_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def describe_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that trips use but that reports cannot name or draw."""
-    lookup, shapes = (inputs.table(spark, data_dir, name) for name in ("zone_lookup", "zone_shapes"))
+    lookup = inputs.table(spark, data_dir, "zone_lookup")
+    shapes = inputs.table(spark, data_dir, "zone_shapes")
     return audits.unknown_zones(inputs.trips(spark, data_dir), lookup, shapes)
 
 

@@ -6,11 +6,11 @@ Each table expects one writer at a time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.runtime import literal_table, materialize
-from farecraft.sources.files import read_record, staging_folder, write_record
+from farecraft.sources.files import exists, read_record, staging_folder, write_record
 
 _PART = "part"
 
@@ -67,9 +67,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per non-null key. An upsert rewrites only the partitions it touches.
 
-    ``partition`` derives a row's folder from its keys and has few values, such as months or hash
-    buckets. New partition contents are staged before they replace the old, so a stop at any point
-    loses nothing: the next read or upsert finishes the replacement first.
+    ``partition`` derives a row's folder from its keys and has a few plain values, such as months
+    or hash buckets. New partition contents are staged before they replace the old, so a stop at
+    any point loses nothing: the next read or upsert finishes the replacement first.
     """
 
     spark: SparkSession
@@ -88,7 +88,7 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         if self._state():
             self._set_state(None)
-        self._writer(self._placed(rows), "static").parquet(self.path)
+        write_table(self._placed(rows), self.path, [_PART])
         self._set_state({"staged": None})
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
@@ -106,17 +106,17 @@ class KeyedTable:
         stored = self._scan(self.path).where(F.col(_PART).isin(touched))
         merged = fresh.unionByName(stored.join(leaving, self.keys, "left_anti"))
         with staging_folder(self.spark, f"{self.path}/_staging") as staged:
-            self._writer(merged, "static").parquet(staged)
+            write_table(merged, staged, [_PART])
             self._set_state({"staged": staged, "touched": touched})
             self._publish(staged, touched)
 
     def _publish(self, staged: str, touched: list[str]) -> None:
-        rows = self._scan(staged)
-        self._writer(rows, "dynamic").parquet(self.path)
+        writer = self._scan(staged).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=_PART)
         # A dynamic overwrite passes over partitions that have lost all their rows.
-        filled = {row[_PART] for row in rows.select(_PART).distinct().collect()}
-        for part in set(touched) - filled:
-            write_table(literal_table(self.spark, [], self.schema), f"{self.path}/{_PART}={part}")
+        for folder in (f"{_PART}={part}" for part in touched):
+            if not exists(self.spark, f"{staged}/{folder}"):
+                write_table(literal_table(self.spark, [], self.schema), f"{self.path}/{folder}")
         self._set_state({"staged": None})
 
     def _ready(self) -> bool:
@@ -137,8 +137,3 @@ class KeyedTable:
 
     def _scan(self, path: str) -> DataFrame:
         return scan_parts(self.spark, [path], f"{self.schema}, {_PART} string")
-
-    @staticmethod
-    def _writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.hint("rebalance", _PART).write.partitionBy(_PART)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

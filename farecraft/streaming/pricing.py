@@ -76,8 +76,10 @@ class AnnouncementStream(_HoldoutJob):
             .transform(policy.recommend_flag, threshold)
             .transform(policy.filter_recommended)
             .select(*CELL, *SEGMENT, "factor_robust", "posted_price")
+            .join(self._log.read(), CELL, "left_anti")
         )
-        self._log.append(due.join(self._log.read(), CELL, "left_anti"))
+        if not due.isEmpty():
+            self._log.append(due)
 
 
 class ForecastErrorStream(_HoldoutJob):

@@ -10,7 +10,7 @@ POISSON_FEATURES = [*NEGBIN_FEATURES, "log_speed", "rush_hour", "is_weekend"]
 
 
 class DenseModel:
-    """Iteratively reweighted least squares. With ``alpha`` it is Poisson, else negative binomial."""
+    """Iteratively reweighted least squares: Poisson with ``alpha``, else negative binomial."""
 
     def __init__(self, train, features=None, alpha=0.0, dispersion=1.0, penalties=None):
         self.alpha, self.dispersion = alpha, 0.0 if alpha else dispersion

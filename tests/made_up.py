@@ -43,7 +43,8 @@ def trip(pickup: str | datetime = "2023-01-10 12:00", seconds: float = 600, **ch
 
 def trip_table(spark: SparkSession, trips: list[dict]) -> DataFrame:
     """Trips as a table in the trip schema."""
-    return literal_table(spark, [[row[name] for name in TRIP_COLUMNS] for row in trips], TRIP_SCHEMA)
+    rows = [[row[name] for name in TRIP_COLUMNS] for row in trips]
+    return literal_table(spark, rows, TRIP_SCHEMA)
 
 
 def random_trips(rng: np.random.Generator, count: int) -> list[dict]:
@@ -97,7 +98,7 @@ def _legacy_trips(rng: np.random.Generator) -> list[dict]:
     texts += ["2023-01-05T10:00:00", "2023-01-05 10:00", "2023-01-05 10:00:00\n"]
     trips = random_trips(rng, 300)
     for row in trips:
-        row.update({end: row[end] and f" {row[end]:%Y-%m-%d %H:%M:%S}" for end in (PICKUP, DROPOFF)})
+        row |= {end: row[end] and f" {row[end]:%Y-%m-%d %H:%M:%S}" for end in (PICKUP, DROPOFF)}
     return trips + [trips[0] | {PICKUP: text} for text in texts]
 
 
@@ -160,7 +161,7 @@ def awkward_folder(like: Path, folder: Path) -> str:
         "late_trips": raw[::20] + random_trips(rng, 400) * 2 + [trip(payment_type=2**40)],
         "legacy_trips": _legacy_trips(rng),
         "zone_lookup": [
-            {"locationid": 77, "borough": "ALL", "zone_name": 'Café, "Old" Quay', "service_zone": ""},
+            {"locationid": 77, "borough": "ALL", "zone_name": 'Café, "Quay"', "service_zone": ""},
             {"locationid": 7, "borough": "North ", "service_zone": "ALL"},
             {"locationid": 0, "borough": "Unknown", "zone_name": "Pier"},
             {"locationid": 300, "zone_name": "Pier"},

@@ -117,7 +117,8 @@ def test_stages_run_one_by_one_from_the_command_line(spark, data_dirs, tmp_path)
 
 
 def test_the_command_line_refuses_unknown_settings(tmp_path, capsys):
-    (tmp_path / "settings.json").write_text('{"cutof": "2023-02-01"}')
+    misspelt = tmp_path / "settings.json"
+    misspelt.write_text('{"cutof": "2023-02-01"}')
     with pytest.raises(SystemExit):
-        cli.main(["price", "--output", str(tmp_path), "--settings", str(tmp_path / "settings.json")])
+        cli.main(["price", "--output", str(tmp_path), "--settings", str(misspelt)])
     assert "cutof" in capsys.readouterr().err

@@ -79,7 +79,8 @@ def test_the_poisson_fit_agrees_with_mllib(spark):
     terms = [term for _, term in design.columns]
     rows = table(spark, design.set_axis(terms, axis=1).assign(label=cells.trips))
     # MLlib scales its penalty by the summed weights, which at the optimum are the summed trips.
-    glm = GeneralizedLinearRegression(family="poisson", regParam=1e-3 / cells.trips.mean(), tol=1e-10)
+    penalty = 1e-3 / cells.trips.mean()
+    glm = GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-10)
     theirs = glm.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(rows))
     ours = dict(fit_poisson(table(spark, cells)).coefficients().select("term", "coef").collect())
     expected = dict(zip(terms, theirs.coefficients), intercept=theirs.intercept)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farecraft.operators import lookup, medians
+from farecraft.operators import lookup, medians, quantiles
 from farecraft.operators.profiling import describe_columns
 from farecraft.operators.quantiles import exact_quantiles
 from farecraft.operators.ranking import number_rows
@@ -56,7 +56,9 @@ def test_quantiles_of_any_numbers(spark, values):
 
 
 @pytest.mark.parametrize("name", ["odd", "mostly equal", "adjacent doubles"])
-def test_quantiles_of_values_that_crowd_one_bin(samples, name):
+@pytest.mark.parametrize("bins", [quantiles.BINS_PER_REFINEMENT, 8])
+def test_quantiles_of_values_that_crowd_one_bin(samples, monkeypatch, name, bins):
+    monkeypatch.setattr(quantiles, "BINS_PER_REFINEMENT", bins)
     found = exact_quantiles(samples.where(F.col("name") == name), "x", PROBS)
     assert found == [sorted_quantile(hard_samples()[name], p) for p in PROBS]
 

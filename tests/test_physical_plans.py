@@ -61,7 +61,8 @@ def test_a_small_delivery_is_never_shuffled_whole(spark, data_dirs, analysis, pl
 
 def test_studies_meet_zones_by_equality_only(spark, data_dirs, analysis, plan_of):
     ranks = tiers.rank_zones(tiers.zone_volume(features.training(analysis.cells)))
-    plan = plan_of(sweeps.factor_consensus(inputs.study_scenarios(spark, data_dirs["small"]), ranks))
+    scenarios = inputs.study_scenarios(spark, data_dirs["small"])
+    plan = plan_of(sweeps.factor_consensus(scenarios, ranks))
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 

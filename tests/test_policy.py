@@ -89,7 +89,8 @@ def test_tiers_and_recommendations_change_at_their_thresholds(spark):
 
     def priced(settings):
         cells = policy.cell_recommendations(features.model_cells(panel), settings)
-        return cells.sort("pulocationid").select("zone_seg", "price_new", "recommend_flag").collect()
+        in_order = cells.sort("pulocationid")
+        return in_order.select("zone_seg", "price_new", "recommend_flag").collect()
 
     assert priced(DEFAULTS) == [
         ("core", 6, 0),
@@ -119,7 +120,8 @@ def test_a_rank_shares_one_block_with_a_range_exactly_if_it_lies_in_it(spark, ma
     ends = range(max_rank + 3)
     cases = [(a, b, rank) for a in ends for b in ends for rank in range(1, max_rank + 1)]
     shared = F.array_intersect(
-        blocks_covering(F.col("a"), F.col("b"), max_rank), blocks_containing(F.col("rank"), max_rank)
+        blocks_covering(F.col("a"), F.col("b"), max_rank),
+        blocks_containing(F.col("rank"), max_rank),
     )
     found = literal_table(spark, cases, "a int, b int, rank int").select(F.size(shared)).collect()
     assert [size for (size,) in found] == [int(a < rank <= b) for a, b, rank in cases]

@@ -128,7 +128,8 @@ def test_estimated_dispersion_beats_every_other(spark, expected):
     assert found.log_likelihood == pytest.approx(there.log_likelihood())
     assert found.coef_log_price_zh == pytest.approx(there.slope())
     assert found.log_likelihood_at_one == pytest.approx(expected.negbin.log_likelihood())
-    for other in (1e-4, 0.003, 0.3, 10, max(found.dispersion * 0.999, 1e-4), found.dispersion * 1.001):
+    neighbours = [max(found.dispersion * 0.999, 1e-4), found.dispersion * 1.001]
+    for other in (1e-4, 0.003, 0.3, 10, *neighbours):
         rival = DenseModel(expected.train, dispersion=other).log_likelihood()
         assert rival <= there.log_likelihood() + 1e-7
 
