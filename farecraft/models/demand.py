@@ -93,6 +93,11 @@ class DemandModel:
         """The fitted price elasticity, or None without training cells."""
         return self.slopes.get(PRICE_FEATURE) if self.train_cells else None
 
+    @property
+    def convergence(self) -> dict[str, bool | int]:
+        """How the fit ended, for a report."""
+        return {"converged": self.converged, "iterations": self.iterations}
+
     def coefficients(self) -> DataFrame:
         """One row per coefficient: ``kind``, ``term``, the feature's ``divisor`` and ``coef``."""
         terms = [("intercept", "intercept", 1.0, self.intercept)]

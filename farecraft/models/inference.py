@@ -1,33 +1,24 @@
-"""How sure the negative-binomial model is: standard errors, goodness of fit and dispersion."""
+"""How sure the negative-binomial model is: standard errors and goodness of fit."""
 
-import logging
-import math
 from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions.numbers import two_sided_normal_tail
-from farecraft.models.demand import LEVEL_SCHEMA, NEGBIN_FEATURES, REDUNDANT_TERMS, DemandModel
-from farecraft.models.training import Estimate, TrainingSet
+from farecraft.models.demand import LEVEL_SCHEMA, NEGBIN_FEATURES, DemandModel
+from farecraft.models.training import TrainingSet
 from farecraft.models.zone_terms import Objective, ZoneFit
 from farecraft.operators.features import zone_hour_key
 from farecraft.runtime import literal_table
 from farecraft.settings import DEFAULTS, Settings
 
-log = logging.getLogger(__name__)
-
-DISPERSION_GRID = (0.0001, 0.001, 0.01, 0.1, 1.0, 10.0)
-MAX_DISPERSION_STEPS = 100
-
 
 class NegbinFit:
     """A negative-binomial ``model`` that keeps its training cells at hand for inference."""
 
     def __init__(self, train: DataFrame, settings: Settings = DEFAULTS) -> None:
-        log.info("redundant terms left out: %s", REDUNDANT_TERMS)
         self._data = TrainingSet.pack(train, NEGBIN_FEATURES)
         (self._estimate,) = self._data.fit([Objective(settings.dispersion)], settings)
         self.model = DemandModel.from_estimate(self._data, self._estimate)
@@ -87,63 +78,3 @@ class NegbinFit:
         statistics = self.fit_statistics().select(F.struct("*")).scalar()
         tests = self.coefficient_tests().where("kind != 'level'")
         return tests.withColumn("fit", statistics).select(*tests.columns, "fit.*")
-
-
-class _Profile(NamedTuple):
-    """The best fit at one dispersion, and how its likelihood rises with the log dispersion."""
-
-    estimate: Estimate
-    log_likelihood: float
-    rise: float
-
-    @property
-    def dispersion(self) -> float:
-        return self.estimate.objective.dispersion
-
-
-def _profiles(
-    data: TrainingSet, dispersions: list[float], settings: Settings, start: np.ndarray | None = None
-) -> list[_Profile]:
-    estimates = data.fit([Objective(dispersion) for dispersion in dispersions], settings, start)
-    terms = data.add_up(ZoneFit.likelihood_terms, estimates).tolist()
-    return [_Profile(estimate, *figures) for estimate, figures in zip(estimates, terms)]
-
-
-def _peak_between(data: TrainingSet, old: _Profile, new: _Profile, settings: Settings) -> _Profile:
-    """Where the rise changes sign between two profiles, by the Illinois false-position method."""
-    for step in range(1, MAX_DISPERSION_STEPS + 1):
-        move = math.log(old.dispersion / new.dispersion) * new.rise / (new.rise - old.rise)
-        guess = new.dispersion * math.exp(move)
-        (latest,) = _profiles(data, [guess], settings, new.estimate.shared)
-        old = new if latest.rise * new.rise < 0 else old._replace(rise=old.rise / 2)
-        new = latest
-        if abs(move) <= 10 * settings.tolerance or new.rise == 0:
-            log.info("the dispersion converged in %d steps", step)
-            return new
-    log.warning("the dispersion did not converge in %d steps", MAX_DISPERSION_STEPS)
-    return new
-
-
-def estimate_dispersion(train: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The maximum-likelihood dispersion within ``DISPERSION_GRID``'s range, compared with 1.
-
-    The whole grid is fitted in shared passes, and the search then closes in beside its best point.
-    """
-    data = TrainingSet.pack(train, NEGBIN_FEATURES)
-    rows = []
-    if data.cells:
-        grid = _profiles(data, list(DISPERSION_GRID), settings)
-        top = max(range(len(grid)), key=lambda i: grid[i].log_likelihood)
-        best, uphill = grid[top], top + (1 if grid[top].rise > 0 else -1)
-        if 0 <= uphill < len(grid) and grid[uphill].rise * best.rise < 0:
-            best = _peak_between(data, grid[uphill], best, settings)
-        else:
-            log.info("the dispersion converged on the grid, in 0 further steps")
-        at_one = grid[DISPERSION_GRID.index(1.0)].log_likelihood
-        slope = DemandModel.from_estimate(data, best.estimate).price_slope
-        rows = [(data.cells, best.dispersion, best.log_likelihood, at_one, slope)]
-    schema = (
-        "train_cells bigint, dispersion double, log_likelihood double, "
-        "log_likelihood_at_one double, coef_log_price_zh double"
-    )
-    return literal_table(train.sparkSession, rows, schema)

@@ -177,9 +177,7 @@ class _Search:
         stuck = np.array_equal(estimate.shared, point)
         if not (estimate.converged or stuck or estimate.iterations >= settings.max_iterations):
             return True
-        if estimate.converged:
-            log.info("%s converged in %d iterations", estimate.objective, estimate.iterations)
-        else:
+        if not estimate.converged:
             estimate.shared = self._best
-            log.warning("%s stopped unconverged at %d", estimate.objective, estimate.iterations)
+            log.warning("a fit stopped unconverged after %d iterations", estimate.iterations)
         return False

@@ -11,7 +11,7 @@ Should the bounds ever cut into a file's settled range, those trips join the res
 bounds themselves come from stored counts by price, so no earlier file is read again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -25,7 +25,7 @@ from farecraft.operators.panel import zone_hour_panel
 from farecraft.operators.quality import quality_funnel, trip_census
 from farecraft.operators.quantiles import quantiles_of_counts
 from farecraft.plans.late_trips import panel_table
-from farecraft.runtime import concurrently, literal_table, materialize
+from farecraft.runtime import concurrently, literal_table
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.files import read_record, write_record
 from farecraft.sources.tables import scan_parts, write_table
@@ -135,7 +135,7 @@ class MonthlyLoader:
     def _unsettle(self, ledger: _Ledger, bounds: PriceBounds) -> None:
         """Move to the reserve the settled trips of each load whose range the bounds now cut."""
         for load, (lo, hi) in enumerate(ledger.settled):
-            if lo is None or bounds.lo <= lo and hi <= bounds.hi:
+            if lo is None or (bounds.lo <= lo and hi <= bounds.hi):
                 continue
             part = self._cleaned_part(load)
             if load not in ledger.unsettled:
@@ -146,7 +146,7 @@ class MonthlyLoader:
 
     def _trip_writes(
         self, ledger: _Ledger, valid: DataFrame, settled: PriceBounds, bounds: PriceBounds
-    ) -> list:
+    ) -> list[Callable[[], None]]:
         """Two independent actions that bring the cleaned table up to date."""
         load, is_settled = len(ledger.history), settled.contain_price()
 
@@ -171,22 +171,21 @@ class MonthlyLoader:
     def _update_panel(self, ledger: _Ledger, moves: DataFrame, rebuild: bool) -> dict[str, int]:
         """Rebuild the touched cells, or all, and count the changes.
 
-        The counts come from the trips, not from the stored panel, which a stopped attempt at this
-        load may have updated already.
+        A cell's earlier size is its new size less its gain. The panel as it was stored would not
+        tell, since a stopped attempt at this load may have updated it already.
         """
         touched = Lookup(moves, CELL)
         trips = self._cleaned(len(ledger.history) + 1)
         if not ledger.records_payments:
             trips = trips.drop("payment_type")
         cells = zone_hour_panel(trips if rebuild else touched.listed(trips), self._settings)
-        cells = materialize(cells)
-        changes = touched.table.join(cells, CELL, "left").selectExpr(
+        self._panel.upsert(cells, outdated=touched.table)
+        changes = touched.table.join(self._panel.read(), CELL, "left").selectExpr(
             "count_if(trips = gain) AS cells_added",
             "count_if(trips IS NULL) AS cells_removed",
             "count_if(trips != gain AND gain != 0) AS cells_recounted",
         )
-        upsert = partial(self._panel.upsert, cells, outdated=touched.table)
-        return concurrently(self._spark, changes.first, upsert)[0].asDict()
+        return changes.first().asDict()
 
     def _cleaned_part(self, name: int | str) -> str:
         return f"{self._folder}/cleaned_trips/part={name}"

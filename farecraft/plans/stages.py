@@ -132,8 +132,7 @@ def run_diagnose(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFra
     workspace.report(
         "diagnose",
         {
-            "converged": model.converged,
-            "iterations": model.iterations,
+            **model.convergence,
             "redundant_terms": REDUNDANT_TERMS,
             "fit_statistics": statistics,
             "coefficients": shared_terms,
@@ -169,8 +168,7 @@ def run_price(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
         workspace.report(
             "price",
             {
-                "converged": model.converged,
-                "iterations": model.iterations,
+                **model.convergence,
                 "untrained_cells_dropped": holdout_cells - totals["policy_cells"],
                 **totals,
                 "factor_shares": shares,

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farecraft.keys import CELL
-from farecraft.models import demand, elasticity, inference, validation
+from farecraft.models import demand, dispersion, elasticity, inference, validation
 from farecraft.operators import features
 from farecraft.plans import stages
+from farecraft.plans.workspace import records
 from farecraft.queries import inputs
 from farecraft.runtime import materialize
 
@@ -74,12 +75,17 @@ def scale_and_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coefficient of the ridge-penalised Poisson baseline."""
-    return demand.fit_poisson(inputs.analysis(spark, data_dir).train).coefficients()
+    model = demand.fit_poisson(inputs.analysis(spark, data_dir).train)
+    inputs.new_workspace(spark).report("poisson", model.convergence)
+    return model.coefficients()
 
 
 def fit_negbin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coefficient of the unpenalised negative-binomial model."""
-    return demand.fit_negbin(inputs.analysis(spark, data_dir).train).coefficients().drop("divisor")
+    model = demand.fit_negbin(inputs.analysis(spark, data_dir).train)
+    outcome = {**model.convergence, "redundant_terms": demand.REDUNDANT_TERMS}
+    inputs.new_workspace(spark).report("negbin", outcome)
+    return model.coefficients().drop("divisor")
 
 
 def negbin_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,9 @@ def negbin_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispersion that fits the training cells best, beside the assumed value of 1."""
-    return inference.estimate_dispersion(inputs.analysis(spark, data_dir).train)
+    found = dispersion.estimate_dispersion(inputs.analysis(spark, data_dir).train)
+    inputs.new_workspace(spark).report("dispersion", {"estimate": records(found)})
+    return found.drop("steps", "converged")
 
 
 def predict_holdout_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from farecraft import Settings
 from farecraft.models import demand
 from farecraft.models.demand import DemandModel, fit_negbin, fit_poisson, predict_demand
-from farecraft.models.inference import estimate_dispersion
+from farecraft.models.dispersion import estimate_dispersion
 from tests.compare import assert_same_rows, frame
 from tests.dense import NEGBIN_FEATURES, DenseModel
 from tests.stopping import stopped_at
@@ -70,6 +70,7 @@ def test_planted_effects_are_recovered_among_6000_levels(spark, many_partitions)
 
 def test_the_planted_dispersion_is_recovered(spark):
     found = estimate_dispersion(table(spark, made_up_cells(zones=5, hours=4, days=300))).first()
+    assert found.converged
     assert found.dispersion == pytest.approx(PLANTED_DISPERSION, rel=0.1)
 
 
