@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data folders that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -32,17 +33,37 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Two of the given data sets, one made of awkward rows, and one without any rows."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    small = given / "sf0.001"
+    """A given data set, one made of awkward rows, and one without any rows."""
+    given = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
     return {
-        "small": str(small),
-        "medium": str(given / "sf0.01"),
-        "awkward": made_up.awkward_folder(small, tmp_path_factory.mktemp("awkward")),
-        "empty": made_up.empty_folder(small, tmp_path_factory.mktemp("empty")),
+        "given": str(given),
+        "awkward": made_up.awkward_folder(given, tmp_path_factory.mktemp("awkward")),
+        "empty": made_up.empty_folder(given, tmp_path_factory.mktemp("empty")),
     }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dirs):
+    """Looks up a query's result on one of the ``data_dirs``, as an Arrow table.
+
+    Small queries mostly wait for Spark to plan them. So every ``query`` parameter of the module's
+    selected tests is started up front, several at a time.
+    """
+    queries = dict.fromkeys(
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and "query" in item.fixturenames
+    )
+
+    def run(query, data):
+        return query(spark, data_dirs[data]).toArrow()
+
+    pool = ThreadPoolExecutor(os.cpu_count())
+    results = {(q, data): pool.submit(run, q, data) for q in queries for data in data_dirs}
+    yield lambda query, data: results[query, data].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over several tasks, as large ones are."""

@@ -51,6 +51,14 @@ class DenseModel:
     def table(self):
         return self.coef.rename_axis(["kind", "term"]).reset_index(name="coef")
 
+    def tests(self):
+        table = self.table().assign(std_err=np.sqrt(np.diag(np.linalg.inv(self.information))))
+        z, margin = table.coef / table.std_err, 1.959964 * table.std_err
+        tails = [math.erfc(abs(value) / math.sqrt(2)) for value in z]
+        return table.assign(
+            z=z, p_value=tails, ci_lo=table.coef - margin, ci_hi=table.coef + margin
+        )
+
     def log_likelihood(self):
         r = 1 / self.dispersion
         return sum(

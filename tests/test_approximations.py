@@ -11,7 +11,7 @@ from farecraft.queries.trips_sql import CLEAN_TRIPS, VALID_TRIPS
 from tests.compare import assert_same_rows, frame, run_sql
 
 
-@pytest.fixture(params=["medium", "awkward"])
+@pytest.fixture(params=["given", "awkward"])
 def data_dir(request, data_dirs):
     return data_dirs[request.param]
 

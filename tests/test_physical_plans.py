@@ -13,7 +13,7 @@ from farecraft.sources.trips import REQUIRED_COLUMNS
 
 @pytest.fixture(scope="module")
 def analysis(spark, data_dirs):
-    return inputs.analysis(spark, data_dirs["small"])
+    return inputs.analysis(spark, data_dirs["given"])
 
 
 @pytest.fixture
@@ -55,13 +55,13 @@ def test_a_fit_skips_holdout_trips_at_the_scan(analysis, plan_of):
 
 
 def test_a_small_delivery_is_never_shuffled_whole(spark, data_dirs, analysis, plan_of):
-    delivery = inputs.trips(spark, data_dirs["small"], "late_trips")
+    delivery = inputs.trips(spark, data_dirs["given"], "late_trips")
     assert "hashpartitioning" not in plan_of(deliveries.new_trips(delivery, analysis.trips))
 
 
 def test_studies_meet_zones_by_equality_only(spark, data_dirs, analysis, plan_of):
     ranks = tiers.rank_zones(tiers.zone_volume(features.training(analysis.cells)))
-    scenarios = inputs.study_scenarios(spark, data_dirs["small"])
+    scenarios = inputs.study_scenarios(spark, data_dirs["given"])
     plan = plan_of(sweeps.factor_consensus(scenarios, ranks))
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 

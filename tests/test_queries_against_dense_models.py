@@ -1,6 +1,5 @@
 """Every query that fits a model agrees with a brute-force fit on cells built by SQL."""
 
-import math
 from datetime import timedelta
 from functools import cached_property
 
@@ -39,6 +38,18 @@ class Expected:
     def negbin(self):
         return DenseModel(self.train)
 
+    @cached_property
+    def fit_statistics(self):
+        y, mu = self.negbin.y, self.negbin.mu
+        return {
+            "train_cells": len(y),
+            "levels": len(self.negbin.levels),
+            "df_resid": len(y) - len(self.negbin.coef),
+            "deviance": 2 * sum(y * np.log(y / mu) - (y + 1) * np.log((y + 1) / (mu + 1))),
+            "pearson_chi2": sum((y - mu) ** 2 / (mu + mu**2)),
+            "log_likelihood": sum(y * np.log(mu) - (y + 1) * np.log(1 + mu)),
+        }
+
     @cached_property
     def predictions(self):
         cells = self.holdout[self.holdout.pulocationid.isin(self.train.pulocationid)]
@@ -52,6 +63,7 @@ class Expected:
     @cached_property
     def policy(self):
         cells = self.sql(recommendations_of(self.cells_sql))
+        cells["predicted_trips"] = self.poisson.predict(cells)
         cells["q_base_pred"] = self.poisson.predict(cells.assign(log_price_zh=0.0))
         cells["baseline_revenue"] = cells.eval("avg_fare_per_mile * avg_distance * q_base_pred")
         return cells.eval("worst_case_revenue_at_factor = baseline_revenue * worst_case_multiplier")
@@ -74,55 +86,61 @@ class Expected:
         }
 
 
-@pytest.fixture(scope="module", params=["medium", "awkward"])
-def expected(request, data_dirs):
-    return Expected(data_dirs[request.param])
+@pytest.fixture(scope="module", params=["given", "awkward"])
+def data(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def expected(data, data_dirs):
+    return Expected(data_dirs[data])
 
 
 @pytest.fixture
-def check(spark, expected):
-    def matches(query, rows):
-        actual = query(spark, expected.data_dir)
-        assert_same_rows(actual, pd.DataFrame(rows)[actual.columns], tolerance=1e-6)
+def found(result_of, query, data):
+    return frame(result_of(query, data))
+
+
+def checking(*queries):
+    return pytest.mark.parametrize("query", queries)
+
 
-    return matches
+def assert_matches(found, rows):
+    assert_same_rows(found, pd.DataFrame(rows)[found.columns], tolerance=1e-6)
 
 
-def test_poisson_coefficients(check, expected):
+@checking(demand.fit_poisson)
+def test_poisson_coefficients(found, expected):
     table = expected.poisson.table()
     divisors = table.term.map(expected.poisson.divisors).fillna(1.0)
-    check(demand.fit_poisson, table.assign(divisor=divisors))
+    assert_matches(found, table.assign(divisor=divisors))
 
 
-def test_negbin_coefficients(check, expected):
+@checking(demand.fit_negbin)
+def test_negbin_coefficients(found, expected):
     first_weekday = {"kind": "weekday", "term": str(expected.train.day_of_week.min()), "coef": 0.0}
-    check(demand.fit_negbin, [*expected.negbin.table().to_dict("records"), first_weekday])
-
-
-def test_coefficient_tests_and_fit_statistics(check, expected):
-    table = expected.negbin.table()
-    table["std_err"] = np.sqrt(np.diag(np.linalg.inv(expected.negbin.information)))
-    table["z"] = table.coef / table.std_err
-    table["p_value"] = [math.erfc(abs(z) / math.sqrt(2)) for z in table.z]
-    table["ci_lo"] = table.coef - 1.959964 * table.std_err
-    table["ci_hi"] = table.coef + 1.959964 * table.std_err
-    check(demand.negbin_coefficient_tests, table)
-
-    y, mu = expected.negbin.y, expected.negbin.mu
-    row = {
-        "train_cells": len(y),
-        "levels": len(expected.negbin.levels),
-        "df_resid": len(y) - len(expected.negbin.coef),
-        "deviance": 2 * sum(y * np.log(y / mu) - (y + 1) * np.log((y + 1) / (mu + 1))),
-        "pearson_chi2": sum((y - mu) ** 2 / (mu + mu**2)),
-        "log_likelihood": sum(y * np.log(mu) - (y + 1) * np.log(1 + mu)),
-    }
-    check(demand.negbin_fit_statistics, [row])
-    check(steps.model_summary, table[table.kind != "level"].assign(**row))
+    assert_matches(found, [*expected.negbin.table().to_dict("records"), first_weekday])
+
+
+@checking(demand.negbin_coefficient_tests)
+def test_coefficient_tests(found, expected):
+    assert_matches(found, expected.negbin.tests())
+
+
+@checking(demand.negbin_fit_statistics)
+def test_fit_statistics(found, expected):
+    assert_matches(found, [expected.fit_statistics])
 
 
-def test_estimated_dispersion_beats_every_other(spark, expected):
-    found = demand.estimate_dispersion(spark, expected.data_dir).first()
+@checking(steps.model_summary)
+def test_model_summary(found, expected):
+    shared = expected.negbin.tests().query("kind != 'level'")
+    assert_matches(found, shared.assign(**expected.fit_statistics))
+
+
+@checking(demand.estimate_dispersion)
+def test_estimated_dispersion_beats_every_other(found, expected):
+    (found,) = found.itertuples()
     there = DenseModel(expected.train, dispersion=found.dispersion)
     assert found.train_cells == len(expected.train)
     assert found.log_likelihood == pytest.approx(there.log_likelihood())
@@ -134,12 +152,14 @@ def test_estimated_dispersion_beats_every_other(spark, expected):
         assert rival <= there.log_likelihood() + 1e-7
 
 
-def test_holdout_predictions(check, expected):
+@checking(demand.predict_holdout_demand)
+def test_holdout_predictions(found, expected):
     assert expected.predictions.fallback_flag.any()
-    check(demand.predict_holdout_demand, expected.predictions)
+    assert_matches(found, expected.predictions)
 
 
-def test_diagnosis(check, expected):
+@checking(demand.diagnose_demand_model)
+def test_diagnosis(found, expected):
     scored = expected.predictions
     row = errors(scored, scored.predicted_trips) | {
         "model": "negbin_zonehour_fe",
@@ -149,20 +169,22 @@ def test_diagnosis(check, expected):
         "dropped_cells": len(expected.holdout) - len(scored),
         "fallback_cells": scored.fallback_flag.sum(),
     }
-    check(demand.diagnose_demand_model, [row])
+    assert_matches(found, [row])
 
 
-def test_model_comparison(check, expected):
+@checking(demand.compare_demand_models)
+def test_model_comparison(found, expected):
     seen = expected.seen
     rows = [
         errors(seen, model.predict(seen)) | {"model": name, "coef_log_price_zh": model.slope()}
         for name, model in [("poisson", expected.poisson), ("negbin", expected.negbin)]
     ]
     means = seen.zone_hour.map(expected.train.groupby("zone_hour").trips.mean())
-    check(demand.compare_demand_models, [*rows, errors(seen, means) | {"model": "level_mean"}])
+    assert_matches(found, [*rows, errors(seen, means) | {"model": "level_mean"}])
 
 
-def test_baseline_error_by_segment(check, expected):
+@checking(demand.holdout_error_by_segment)
+def test_baseline_error_by_segment(found, expected):
     keys = ["zone_seg", "rush_hour", "recommend_flag"]
     rows = [
         {
@@ -173,10 +195,11 @@ def test_baseline_error_by_segment(check, expected):
         }
         for key, cells in expected.policy.groupby(keys)
     ]
-    check(demand.holdout_error_by_segment, rows)
+    assert_matches(found, rows)
 
 
-def test_rolling_origin(check, expected):
+@checking(demand.rolling_origin_validation)
+def test_rolling_origin(found, expected):
     rows = []
     for cutoff in demand.ROLLING_CUTOFFS:
         fold = Expected(expected.data_dir, cutoff=cutoff)
@@ -186,10 +209,11 @@ def test_rolling_origin(check, expected):
             | {"cutoff": cutoff, "train_cells": len(fold.train), "scored_cells": len(scored)}
             | {"coef_log_price_zh": fold.poisson.slope()}
         )
-    check(demand.rolling_origin_validation, rows)
+    assert_matches(found, rows)
 
 
-def test_penalty_tuning(check, expected):
+@checking(demand.tune_poisson_penalty)
+def test_penalty_tuning(found, expected):
     fold = Expected(expected.data_dir, cutoff=demand.TUNING_CUTOFF)
     scored = fold.seen[fold.seen.pickup_hour < "2023-03-01"]
     rows = []
@@ -199,10 +223,11 @@ def test_penalty_tuning(check, expected):
         rows.append((exponent, len(y), deviance, (y - mu).abs().mean()))
     table = pd.DataFrame(rows, columns=["alpha_exponent", "scored_cells", "mean_deviance", "mae"])
     best = table.mean_deviance == table.mean_deviance.min()
-    check(demand.tune_poisson_penalty, table.assign(is_best=best))
+    assert_matches(found, table.assign(is_best=best))
 
 
-def test_segment_elasticities(check, expected):
+@checking(demand.segment_price_elasticity)
+def test_segment_elasticities(found, expected):
     train = expected.train.merge(expected.sql(ZONE_TIERS), on="pulocationid")
     segment = train.zone_seg + train.rush_hour.astype(str)
     prices = pd.get_dummies(segment).mul(train.log_price_zh, axis=0)
@@ -219,10 +244,11 @@ def test_segment_elasticities(check, expected):
         }
         for tier, rush, eps in DEFAULTS.scenarios
     ]
-    check(demand.segment_price_elasticity, rows)
+    assert_matches(found, rows)
 
 
-def test_zone_elasticities(check, expected):
+@checking(demand.zone_elasticity_shrinkage)
+def test_zone_elasticities(found, expected):
     train = expected.train
     prices = pd.get_dummies(train.pulocationid, prefix="price").mul(train.log_price_zh, axis=0)
     penalties = dict.fromkeys(prices.columns, 1 / 0.3**2)
@@ -230,34 +256,42 @@ def test_zone_elasticities(check, expected):
     zones = train.groupby("pulocationid").size().reset_index(name="train_cells")
     zones["common_elasticity"] = model.slope()
     zones["elasticity"] = [model.slope() + model.slope(f"price_{z}") for z in zones.pulocationid]
-    check(demand.zone_elasticity_shrinkage, zones)
+    assert_matches(found, zones)
 
 
-def test_cell_policy(check, expected):
-    check(pricing.robust_price_policy, expected.policy)
+@checking(
+    pricing.robust_price_policy,
+    steps.policy_granular,
+    steps.baseline_demand,
+    steps.baseline_revenue,
+    steps.predict_demand,
+)
+def test_figures_of_each_priced_cell(found, expected):
+    assert_matches(found, expected.policy)
 
 
-def test_steps_that_use_the_poisson_baseline(check, expected):
-    cells = expected.policy.assign(predicted_trips=expected.poisson.predict(expected.policy))
-    for step in (steps.predict_demand, steps.baseline_demand, steps.baseline_revenue):
-        check(step, cells)
-    check(steps.policy_granular, cells)
-    check(steps.total_uplift, [expected.summary])
+@checking(steps.holdout_metrics)
+def test_poisson_metrics(found, expected):
     named = {"model": "poisson", "coef_log_price_zh": expected.poisson.slope()}
-    check(steps.holdout_metrics, [errors(cells, cells.predicted_trips) | named])
+    assert_matches(found, [errors(expected.policy, expected.policy.predicted_trips) | named])
+
 
-    profile = cells[["trips", "predicted_trips"]].describe().T
+@checking(steps.describe_column)
+def test_profile_of_predictions(found, expected):
+    profile = expected.policy[["trips", "predicted_trips"]].describe().T
     profile.columns = ["n_present", "mean", "std", "minimum", "q25", "q50", "q75", "maximum"]
-    check(steps.describe_column, profile.assign(column_name=profile.index, n_missing=0))
+    assert_matches(found, profile.assign(column_name=profile.index, n_missing=0))
 
 
-def test_executive_summary(check, expected):
+@checking(pricing.executive_summary, steps.total_uplift)
+def test_executive_summary(found, expected):
     volumes = expected.recommended.groupby("pulocationid").trips.sum()
     leaders = volumes.sort_values(ascending=False, kind="stable").index[:10].to_numpy()
-    check(pricing.executive_summary, [expected.summary | {"top_zones": leaders}])
+    assert_matches(found, [expected.summary | {"top_zones": leaders}])
 
 
-def test_revenue_curves(check, expected):
+@checking(pricing.segment_revenue_curves)
+def test_revenue_curves(found, expected):
     baselines = expected.policy.groupby(["zone_seg", "rush_seg"]).baseline_revenue.sum()
     chosen = {("core", 0): 20, ("mid", 0): 10, ("mid", 1): 10}
     rows = [
@@ -277,10 +311,11 @@ def test_revenue_curves(check, expected):
         for i, eps in enumerate(elasticities)
         for j, factor in enumerate(np.linspace(0.8, 1.2, 21))
     ]
-    check(pricing.segment_revenue_curves, rows)
+    assert_matches(found, rows)
 
 
-def test_study_sweep(check, expected):
+@checking(studies.study_policy_sweep)
+def test_study_sweep(found, expected):
     cells = expected.policy.merge(expected.sql(ZONE_TIERS)[["pulocationid", "zone_rank"]])
     policies = expected.sql(POLICY_SEGMENTS).set_index(["study_id", "zone_seg", "rush_seg"])
     multipliers = policies.worst_case_multiplier.to_dict()
@@ -303,11 +338,12 @@ def test_study_sweep(check, expected):
                 "uplift_total_pct": 100 * (worst_case / baseline - 1),
             }
         )
-    check(studies.study_policy_sweep, rows)
+    assert_matches(found, rows)
 
 
-def test_bootstrap_interval_has_the_stated_coverage(spark, expected):
-    found = pricing.uplift_bootstrap_interval(spark, expected.data_dir).first()
+@checking(pricing.uplift_bootstrap_interval)
+def test_bootstrap_interval_has_the_stated_coverage(found, expected):
+    (found,) = found.itertuples()
     cells = expected.recommended
     days = cells.groupby(cells.pickup_hour.dt.date)
     baseline, worst_case = days.baseline_revenue.sum(), days.worst_case_revenue_at_factor.sum()
@@ -320,16 +356,18 @@ def test_bootstrap_interval_has_the_stated_coverage(spark, expected):
     assert points[2] <= found.ci_hi <= points[3]
 
 
-def test_streamed_forecast_error(check, expected):
+@checking(streams.stream_forecast_error)
+def test_streamed_forecast_error(found, expected):
     cells = expected.policy
     rows = [
-        errors(group, expected.poisson.predict(group)) | {"pickup_date": day, "zone_seg": tier}
+        errors(group, group.predicted_trips) | {"pickup_date": day, "zone_seg": tier}
         for (day, tier), group in cells.groupby([cells.pickup_hour.dt.date, "zone_seg"])
     ]
-    check(streams.stream_forecast_error, rows)
+    assert_matches(found, rows)
 
 
-def test_all_stages(check, expected):
+@checking(pricing.run_all_stages)
+def test_all_stages(found, expected):
     panel = panel_of(trimmed(valid_trips_of(UNION_TRIP_FILES)))
     whole = Expected(expected.data_dir, panel)
     row = errors(whole.predictions, whole.predictions.predicted_trips) | whole.summary
@@ -340,7 +378,7 @@ def test_all_stages(check, expected):
         "coef_log_price_zh": whole.negbin.slope(),
         "policy_zones": whole.recommended.pulocationid.nunique(),
     }
-    check(pricing.run_all_stages, [row])
+    assert_matches(found, [row])
 
 
 @pytest.mark.parametrize(
@@ -376,5 +414,5 @@ def test_all_stages(check, expected):
         (streams.stream_forecast_error, []),
     ],
 )
-def test_without_any_trips(spark, data_dirs, query, rows):
-    assert sorted(map(tuple, query(spark, data_dirs["empty"]).collect())) == rows
+def test_without_any_trips(result_of, query, rows):
+    assert sorted(tuple(row.values()) for row in result_of(query, "empty").to_pylist()) == rows

@@ -2,12 +2,10 @@
 
 import importlib
 import pkgutil
-from functools import partial
 
 import pytest
 
 from farecraft import queries
-from farecraft.runtime import concurrently
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -22,13 +20,7 @@ def queries_with_sql():
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.mark.parametrize("data", ["given", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dirs, query, sql):
-    def check(data):
-        try:
-            assert_same_rows(query(spark, data_dirs[data]), run_sql(sql, data_dirs[data]))
-        except Exception as failure:
-            failure.add_note(f"on the {data} data")
-            raise
-
-    concurrently(spark, *(partial(check, data) for data in ("medium", "awkward", "empty")))
+def test_query_matches_its_sql(result_of, data_dirs, query, sql, data):
+    assert_same_rows(result_of(query, data), run_sql(sql, data_dirs[data]))
