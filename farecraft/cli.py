@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from farecraft.plans import stages
 from farecraft.plans.full_run import run_all_stages
 from farecraft.plans.monthly_load import MonthlyLoader
-from farecraft.plans.workspace import Workspace
+from farecraft.plans.workspace import PANEL, Workspace
 from farecraft.runtime import build_session
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.trips import MissingColumnError, scan_tolerant, union_files
@@ -20,7 +20,7 @@ COMMANDS_WITH_FILES = {
     "run": "run all five stages, going on from where an earlier run stopped",
     "clean": "store the clean trips and export the quality report",
     "quarantine": "store the trips that cleaning drops, with the reason",
-    "load": "add files to cleaned trips and a panel that are kept up to date incrementally",
+    "load": "instead of clean and panel: add new files to what earlier loads have stored",
 }
 STORED_STAGES = {
     "panel": (stages.run_panel, "build the zone-by-hour panel from the stored clean trips"),
@@ -63,8 +63,10 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
         figures = run_all_stages(spark, args.files, args.output, args.settings, not args.redo)
         figures.show(vertical=True, truncate=False)
     elif args.command == "load":
-        files = {path: scan_tolerant(spark, path) for path in args.files}
-        MonthlyLoader(spark, args.output, args.settings).load_all(files).show(truncate=False)
+        loader = MonthlyLoader(spark, f"{args.output}/loaded", args.settings)
+        history = loader.load_all({path: scan_tolerant(spark, path) for path in args.files})
+        workspace.store(PANEL, loader.panel())
+        history.show(truncate=False)
     elif args.command == "clean":
         stages.run_clean(workspace, union_files(spark, args.files), args.settings)
     elif args.command == "quarantine":

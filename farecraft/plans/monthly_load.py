@@ -55,7 +55,7 @@ class _Ledger:
 
 
 class MonthlyLoader:
-    """The cleaned trips and panel of all files loaded into ``folder`` so far."""
+    """The cleaned trips and panel of all files loaded into ``folder``, under the same settings."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self._spark, self._folder, self._settings = spark, folder, settings

@@ -3,12 +3,14 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as that file system names it."""
@@ -41,27 +43,31 @@ def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, in
             yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
+def _contents(file_system: JavaObject, location: JavaObject) -> bytes:
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def read_record(spark: SparkSession, path: str, default: Any = None) -> Any:
     """The JSON value stored at ``path``, or ``default`` if there is none yet."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return default
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    if file_system.exists(location):
+        return json.loads(_contents(file_system, location))
+    # Some file systems remove the old record before they rename the draft. After a stop between
+    # the two, the draft is whole and is the record. A broken draft was never finished.
+    draft = location.suffix(_DRAFT)
+    if file_system.exists(draft):
+        with suppress(json.JSONDecodeError):
+            return json.loads(_contents(file_system, draft))
+    return default
 
 
 def write_record(spark: SparkSession, path: str, value: Any) -> None:
     """Store a JSON value by writing a draft and renaming it, so no reader sees half of it."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
-    try:
+    draft = location.suffix(_DRAFT)
+    with closing(file_system.create(draft, True)) as stream:
         stream.write(json.dumps(value, indent=2, default=str).encode())
-    finally:
-        stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE

@@ -67,9 +67,10 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per non-null key. An upsert rewrites only the partitions it touches.
 
-    ``partition`` derives a row's folder from its keys and has a few plain values, such as months
-    or hash buckets. New partition contents are staged before they replace the old, so a stop at
-    any point loses nothing: the next read or upsert finishes the replacement first.
+    The rows lie under ``path/rows``. ``partition`` derives a row's folder from its keys and has a
+    few plain values, such as months or hash buckets. New partition contents are staged before
+    they replace the old, so a stop at any point loses nothing: reads use the staged partitions
+    until the next upsert has finished the replacement.
     """
 
     spark: SparkSession
@@ -80,22 +81,31 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write."""
-        if not self._ready():
+        state = self._state()
+        if state is None:
             return literal_table(self.spark, [], self.schema)
-        return self._scan(self.path).drop(_PART)
+        rows = self._scan(self._rows_path)
+        if "staged" in state:
+            rows = rows.where(~F.col(_PART).isin(state["touched"]))
+            rows = rows.unionByName(self._scan(state["staged"]))
+        return rows.drop(_PART)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        if self._state():
+        if self._state() is not None:
             self._set_state(None)
-        write_table(self._placed(rows), self.path, [_PART])
-        self._set_state({"staged": None})
+        write_table(self._placed(rows), self._rows_path, [_PART])
+        self._set_state({})
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys in ``outdated`` that get no row."""
-        if not self._ready():
+        state = self._state()
+        if state is None:
             self.replace(rows)
             return
+        if "staged" in state:
+            self._publish(**state)
+
         fresh = materialize(self._placed(rows))
         leaving = fresh.select(*self.keys, _PART)
         if outdated is not None:
@@ -103,34 +113,33 @@ class KeyedTable:
         touched = [row[_PART] for row in leaving.select(_PART).distinct().collect()]
         if not touched:
             return
-        stored = self._scan(self.path).where(F.col(_PART).isin(touched))
+        stored = self._scan(self._rows_path).where(F.col(_PART).isin(touched))
         merged = fresh.unionByName(stored.join(leaving, self.keys, "left_anti"))
-        with staging_folder(self.spark, f"{self.path}/_staging") as staged:
+        with staging_folder(self.spark, f"{self.path}/staging") as staged:
             write_table(merged, staged, [_PART])
             self._set_state({"staged": staged, "touched": touched})
             self._publish(staged, touched)
 
     def _publish(self, staged: str, touched: list[str]) -> None:
         writer = self._scan(staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=_PART)
+        writer.parquet(self._rows_path, mode="overwrite", partitionBy=_PART)
         # A dynamic overwrite passes over partitions that have lost all their rows.
         for folder in (f"{_PART}={part}" for part in touched):
             if not exists(self.spark, f"{staged}/{folder}"):
-                write_table(literal_table(self.spark, [], self.schema), f"{self.path}/{folder}")
-        self._set_state({"staged": None})
+                no_rows = literal_table(self.spark, [], self.schema)
+                write_table(no_rows, f"{self._rows_path}/{folder}")
+        self._set_state({})
 
-    def _ready(self) -> bool:
-        """Whether the table has been written, after finishing any stopped upsert."""
-        state = self._state()
-        if state and state["staged"]:
-            self._publish(state["staged"], state["touched"])
-        return state is not None
+    @property
+    def _rows_path(self) -> str:
+        return f"{self.path}/rows"
 
     def _state(self) -> dict | None:
-        return read_record(self.spark, f"{self.path}/_state.json")
+        """None until the table is written; then empty, or the upsert that is still staged."""
+        return read_record(self.spark, f"{self.path}/state.json")
 
     def _set_state(self, state: dict | None) -> None:
-        write_record(self.spark, f"{self.path}/_state.json", state)
+        write_record(self.spark, f"{self.path}/state.json", state)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, self.partition.cast("string"))

@@ -84,10 +84,12 @@ def normalize_types(rows: DataFrame, source: str = "input", keep: Sequence[str]
             return _as_time(column, found)
         return _as_number(column, found, wanted)
 
-    trips = rows.selectExpr(
-        *(f"{converted(name, wanted)} AS {name}" for name, wanted in TRIP_TYPES.items()),
-        *(f"`{name}`" for name in keep),
-    )
+    columns = {name: f"{converted(name, wanted)} AS {name}" for name, wanted in TRIP_TYPES.items()}
+    times = [columns.pop(PICKUP), columns.pop(DROPOFF)]
+    if any(isinstance(fields[name].dataType, T.StringType) for name in (PICKUP, DROPOFF)):
+        # Behind a generator, text is parsed once, not again in each filter on the times.
+        times = [f"inline(array(struct({', '.join(times)})))"]
+    trips = rows.selectExpr(*times, *columns.values(), *(f"`{name}`" for name in keep))
     return trips if has_payment_type(rows) else trips.withMetadata("payment_type", _NOT_RECORDED)
 
 

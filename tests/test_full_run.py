@@ -115,6 +115,9 @@ def test_stages_run_one_by_one_from_the_command_line(spark, data_dirs, tmp_path)
     assert cells.share_cash.isna().all()
     assert cells.trips.sum() + workspace.table(QUARANTINE).count() == len(pd.read_parquet(legacy))
 
+    cli.main(["load", legacy, *options])
+    assert_same_rows(workspace.table(PANEL), cells)
+
 
 def test_the_command_line_refuses_unknown_settings(tmp_path, capsys):
     misspelt = tmp_path / "settings.json"

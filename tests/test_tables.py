@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farecraft.runtime import literal_table
 from farecraft.sources import tables
+from farecraft.sources.files import read_record
 from farecraft.sources.tables import AppendTable, KeyedTable
 from tests.stopping import stopped_at
 
@@ -25,12 +26,12 @@ def keyed(spark, tmp_path, rows):
 
 
 def test_an_upsert_leaves_other_partitions_alone(spark, tmp_path, keyed, rows):
-    untouched = set((tmp_path / "table/part=1").iterdir())
+    untouched = set((tmp_path / "table/rows/part=1").iterdir())
     keyed.upsert(rows({2: "B", 31: "e"}))
     assert dict(keyed.read().collect()) == {1: "a", 2: "B", 11: "c", 21: "d", 31: "e"}
-    assert set((tmp_path / "table/part=1").iterdir()) == untouched
-    assert spark.read.parquet(keyed.path).count() == 5
-    assert not any((tmp_path / "table/_staging").iterdir())
+    assert set((tmp_path / "table/rows/part=1").iterdir()) == untouched
+    assert spark.read.parquet(f"{keyed.path}/rows").count() == 5
+    assert not any((tmp_path / "table/staging").iterdir())
 
 
 def test_outdated_keys_go_even_if_their_partition_empties(keyed, rows):
@@ -47,8 +48,10 @@ def test_an_upsert_stopped_before_it_is_staged_changes_nothing(keyed, rows):
 def test_a_partition_lost_while_being_replaced_is_restored(keyed, rows):
     with stopped_at(KeyedTable, "_publish"):
         keyed.upsert(rows({2: "B"}))
-    tables.write_table(rows({}), f"{keyed.path}/part=0")
+    tables.write_table(rows({}), f"{keyed.path}/rows/part=0")
     assert dict(keyed.read().collect()) == {1: "a", 2: "B", 11: "c", 21: "d"}
+    keyed.upsert(rows({11: "C"}))
+    assert dict(keyed.read().collect()) == {1: "a", 2: "B", 11: "C", 21: "d"}
 
 
 def test_a_stopped_append_is_neither_seen_nor_doubled(spark, tmp_path, rows):
@@ -59,3 +62,11 @@ def test_a_stopped_append_is_neither_seen_nor_doubled(spark, tmp_path, rows):
     assert table.read().count() == 1
     table.append(rows({2: "b"}))
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
+
+
+def test_a_record_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
+    record, draft = str(tmp_path / "count.json"), tmp_path / "count.json.draft"
+    draft.write_text('{"batches": ')
+    assert read_record(spark, record, default="absent") == "absent"
+    draft.write_text('{"batches": 7}')
+    assert read_record(spark, record) == {"batches": 7}
