@@ -70,7 +70,8 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "clean":
         stages.run_clean(workspace, union_files(spark, args.files), args.settings)
     elif args.command == "quarantine":
-        stages.run_quarantine(workspace, union_files(spark, args.files), args.settings)
+        trips = union_files(spark, args.files, keep_record=True)
+        stages.run_quarantine(workspace, trips, args.settings)
     else:
         run_stage, _ = STORED_STAGES[args.command]
         run_stage(workspace, args.settings)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from farecraft.functions.times import wall_clock
 from farecraft.keys import LEVEL
-from farecraft.models.demand import fit_negbin, fit_poisson, fit_poisson_path, predict_demand
+from farecraft.models.demand import (
+    DemandModel,
+    fit_negbin,
+    fit_poisson,
+    fit_poisson_path,
+    predict_demand,
+)
 from farecraft.operators.features import holdout, keep_seen_levels, model_cells, training
 from farecraft.runtime import concurrently, literal_table, materialize
 from farecraft.settings import DEFAULTS, Settings
@@ -34,6 +40,22 @@ def holdout_metrics(scored: DataFrame, name: str, price_slope: float | None) ->
     return scored.agg(F.lit(name).alias("model"), *forecast_errors(), slope)
 
 
+def diagnosis(offered: DataFrame, scored: DataFrame, model: DemandModel, name: str) -> DataFrame:
+    """One row: a model's errors, and how many of the ``offered`` cells it could score, and how."""
+    all_cells = offered.agg(F.count("*")).scalar()
+    fallbacks = F.expr("count_if(fallback_flag = 1) AS fallback_cells")
+    return scored.agg(*forecast_errors(), fallbacks).select(
+        F.lit(name).alias("model"),
+        "mae",
+        "rmse",
+        F.lit(model.price_slope).cast("double").alias("coef_log_price_zh"),
+        F.lit(model.train_cells).cast("long").alias("train_cells"),
+        F.col("cells").alias("scored_cells"),
+        (all_cells - F.col("cells")).alias("dropped_cells"),
+        "fallback_cells",
+    )
+
+
 def compare_models(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both models and each level's plain mean, on the holdout cells of trained levels.
 

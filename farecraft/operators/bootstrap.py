@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions.numbers import percent_gain
-from farecraft.operators.lookup import Lookup
 from farecraft.operators.policy import filter_recommended
-from farecraft.operators.quantiles import exact_quantiles
-from farecraft.operators.ranking import number_rows
+from farecraft.runtime import literal_table
+
+_SCHEMA = "days bigint, uplift_total_pct double, ci_lo double, ci_hi double"
 
 
 def uplift_interval(
@@ -16,31 +16,30 @@ def uplift_interval(
     """One row: the worst-case uplift with a percentile bootstrap interval over whole days.
 
     Cells of one day share its weather and events, so days are what is resampled. Cells are summed
-    per day first, and each draw is a hash, so the interval is the same on any cluster.
+    first, to one row per day of the holdout. Each draw is a hash, and so the same on any cluster.
     """
-    daily = (
+    spark = policy.sparkSession
+    totals = (
         filter_recommended(policy)
-        .groupBy(F.to_date("pickup_hour").alias("pickup_date"))
-        .agg(
-            F.sum("baseline_revenue").alias("baseline"),
-            F.sum("worst_case_revenue_at_factor").alias("worst_case"),
-        )
+        .groupBy(F.to_date("pickup_hour"))
+        .agg(F.sum("baseline_revenue"), F.sum("worst_case_revenue_at_factor"))
+        .collect()
     )
-    days = Lookup(number_rows(daily, ["pickup_date"], "day"), ["day"])
-    uplift = percent_gain(F.sum("worst_case"), F.sum("baseline")).alias("uplift_total_pct")
+    if not totals:
+        return literal_table(spark, [(0, None, None, None)], _SCHEMA)
+    numbered = [(day, *revenues) for day, (_, *revenues) in enumerate(sorted(totals))]
+    days = literal_table(spark, numbered, "day bigint, baseline double, worst_case double")
 
-    lo = hi = None
-    if days.size:
-        draws = policy.sparkSession.range(resamples * days.size).select(
-            (F.col("id") % resamples).alias("resample"),
-            (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(days.size)) + 1).alias("day"),
-        )
-        resampled = days.attach(draws).groupBy("resample").agg(uplift)
-        tail = (1 - confidence) / 2
-        lo, hi = exact_quantiles(resampled, "uplift_total_pct", [tail, 1 - tail])
-    return days.table.agg(
-        F.count("*").alias("days"),
-        uplift,
-        F.lit(lo).cast("double").alias("ci_lo"),
-        F.lit(hi).cast("double").alias("ci_hi"),
+    draws = spark.range(resamples * len(totals)).select(
+        (F.col("id") % resamples).alias("resample"),
+        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(len(totals))).alias("day"),
+    )
+    uplift = percent_gain(F.sum("worst_case"), F.sum("baseline")).alias("uplift_total_pct")
+    resampled = draws.join(F.broadcast(days), "day").groupBy("resample").agg(uplift)
+    tail = (1 - confidence) / 2
+    interval = resampled.agg(F.percentile("uplift_total_pct", [tail, 1 - tail]))
+    return (
+        days.agg(F.count("*").alias("days"), uplift)
+        .withColumn("ci", interval.scalar())
+        .selectExpr("days", "uplift_total_pct", "ci[0] AS ci_lo", "ci[1] AS ci_hi")
     )

@@ -6,6 +6,7 @@ zone one per hour of the period.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from farecraft.functions.times import wall_clock
 from farecraft.keys import LEVEL, ZONE
 from farecraft.operators.lookup import Lookup
 from farecraft.operators.ranking import number_rows
+from farecraft.runtime import concurrently
 from farecraft.settings import DEFAULTS, Settings
 
 # A feature with a smaller standard deviation counts as constant and is not scaled.
@@ -173,7 +175,12 @@ def encode_categories(cells: DataFrame, train: DataFrame, outputs: Mapping[str,
 
     The index stands for a one-hot vector, and null for all zeros.
     """
-    for category, name in outputs.items():
-        vocabulary = number_rows(distinct_levels(train, [category]), [category], name)
-        cells = Lookup(vocabulary.withColumn(name, F.col(name) - 1), [category]).attach(cells)
+
+    def vocabulary(category: str, name: str) -> Lookup:
+        numbered = number_rows(distinct_levels(train, [category]), [category], name)
+        return Lookup(numbered.withColumn(name, F.col(name) - 1), [category])
+
+    builds = [partial(vocabulary, category, name) for category, name in outputs.items()]
+    for indexes in concurrently(cells.sparkSession, *builds):
+        cells = indexes.attach(cells)
     return cells

@@ -43,10 +43,12 @@ def _keys(scenarios: DataFrame) -> list[str]:
 
 def robust_factor(scenarios: DataFrame) -> DataFrame:
     """Add the maximin ``factor_robust`` and its ``worst_case_multiplier``, without a shuffle."""
+    # Only a list's extremes matter. They are taken once here, not again for every factor.
     return (
-        scenarios.withColumn("choice", maximin_choice(candidate_factors(), F.col("eps")))
+        scenarios.withColumn("extremes", F.array(F.array_min("eps"), F.array_max("eps")))
+        .withColumn("choice", maximin_choice(candidate_factors(), F.col("extremes")))
         .selectExpr("*", "choice.factor AS factor_robust", "choice.worst AS worst_case_multiplier")
-        .drop("choice")
+        .drop("extremes", "choice")
     )
 
 

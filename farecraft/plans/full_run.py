@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farecraft.keys import ZONE
 from farecraft.operators.policy import filter_recommended, policy_totals
 from farecraft.plans import stages
-from farecraft.plans.workspace import CELL_POLICY, Workspace
+from farecraft.plans.workspace import CELL_POLICY, MODEL_METRICS, Workspace
 from farecraft.runtime import concurrently
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.files import list_files, read_record, write_record
@@ -79,7 +79,7 @@ def headline_figures(workspace: Workspace) -> DataFrame:
         "cells": workspace.read_report("panel")["cells"],
     }
     cell_policy = workspace.table(CELL_POLICY)
-    errors = workspace.table("model_metrics").select(F.struct("mae", "rmse", "coef_log_price_zh"))
+    errors = workspace.table(MODEL_METRICS).select(F.struct("mae", "rmse", "coef_log_price_zh"))
     zones = filter_recommended(cell_policy).agg(F.count_distinct(ZONE))
     return (
         policy_totals(cell_policy)

@@ -5,19 +5,26 @@ Each returns its main result, read back from storage.
 """
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farecraft.keys import SEGMENT
-from farecraft.models.demand import REDUNDANT_TERMS, baseline_demand, fit_poisson, predict_demand
+from farecraft.models.demand import (
+    REDUNDANT_TERMS,
+    DemandModel,
+    baseline_demand,
+    fit_poisson,
+    predict_demand,
+)
 from farecraft.models.inference import NegbinFit
-from farecraft.models.validation import holdout_metrics
+from farecraft.models.validation import diagnosis
 from farecraft.operators import cleaning, features, panel, policy, profiling, quality, scenarios
 from farecraft.operators.tiers import top_zones
 from farecraft.plans.workspace import (
     CELL_POLICY,
     CLEANED_TRIPS,
+    MODEL_METRICS,
     PANEL,
     QUARANTINE,
     Workspace,
@@ -91,93 +98,88 @@ def run_explore(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFram
 
 def run_diagnose(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and store the negative-binomial model, score the holdout and export its errors."""
-    cells = materialize(features.model_cells(workspace.table(PANEL), settings))
+    cells = _model_cells(workspace, settings)
     fit = NegbinFit(features.training(cells), settings)
-    model, holdout = fit.model, features.holdout(cells)
-    scored, holdout_cells, tests, statistics, _ = concurrently(
+    summary, (metrics, predictions) = concurrently(
+        workspace.spark,
+        partial(_store_negbin, workspace, fit),
+        partial(_score_holdout, workspace, features.holdout(cells), fit.model),
+    )
+    workspace.report("diagnose", {**summary, "predictions": predictions})
+    return metrics
+
+
+def _model_cells(workspace: Workspace, settings: Settings) -> DataFrame:
+    cells = workspace.table(PANEL).drop(panel.MEDIAN, *panel.PAYMENT_CODES)
+    return materialize(features.model_cells(cells, settings))
+
+
+def _store_negbin(workspace: Workspace, fit: NegbinFit) -> dict[str, Any]:
+    """Store the model and the tests of all its coefficients, and return its summary."""
+    tests, statistics, _ = concurrently(
         workspace.spark,
-        lambda: materialize(
-            predict_demand(holdout, model, zone_fallback=True).select(
-                "trips", "predicted_trips", "fallback_flag"
-            )
-        ),
-        holdout.count,
         lambda: workspace.store("negbin_coefficients", fit.coefficient_tests()),
         lambda: records(fit.fit_statistics()),
-        partial(model.save, workspace.model_path("negbin")),
+        lambda: fit.model.save(workspace.model_path("negbin")),
     )
+    return {
+        **fit.model.convergence,
+        "redundant_terms": REDUNDANT_TERMS,
+        "fit_statistics": statistics,
+        "coefficients": records(tests.where("kind != 'level'")),
+    }
+
+
+def _score_holdout(
+    workspace: Workspace, holdout: DataFrame, model: DemandModel
+) -> tuple[DataFrame, list[dict[str, Any]]]:
+    """Store and export the model's errors; return them with a profile of its predictions."""
+    scored = predict_demand(holdout, model, zone_fallback=True)
+    scored = materialize(scored.select("trips", "predicted_trips", "fallback_flag"))
 
     def store_metrics() -> DataFrame:
-        fallback_cells = scored.where("fallback_flag = 1").agg(F.count("*")).scalar()
-        metrics = holdout_metrics(scored, NEGBIN_NAME, model.price_slope).select(
-            "model",
-            "mae",
-            "rmse",
-            "coef_log_price_zh",
-            F.lit(model.train_cells).cast("long").alias("train_cells"),
-            F.col("cells").alias("scored_cells"),
-            (holdout_cells - F.col("cells")).alias("dropped_cells"),
-            fallback_cells.alias("fallback_cells"),
-        )
-        stored = workspace.store("model_metrics", metrics)
-        workspace.export("model_metrics", stored)
-        return stored
-
-    metrics, shared_terms, predictions = concurrently(
+        metrics = workspace.store(MODEL_METRICS, diagnosis(holdout, scored, model, NEGBIN_NAME))
+        workspace.export(MODEL_METRICS, metrics)
+        return metrics
+
+    def profile() -> list[dict[str, Any]]:
+        return records(profiling.describe_columns(scored, ["predicted_trips"]))
+
+    return concurrently(workspace.spark, store_metrics, profile)
+
+
+def run_price(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit and store the Poisson baseline; export the policy by cell, zone and segment."""
+    cells = _model_cells(workspace, settings)
+    model = fit_poisson(features.training(cells), settings)
+    recommendations = policy.cell_recommendations(cells, settings)
+    with_demand = baseline_demand(recommendations, model, settings.demand_floor)
+
+    stored, holdout_cells, *_ = concurrently(
+        workspace.spark,
+        lambda: workspace.store(CELL_POLICY, policy.policy_granular(with_demand)),
+        features.holdout(cells).count,
+        lambda: model.save(workspace.model_path("poisson")),
+        lambda: _export_assumptions(workspace, settings),
+    )
+    leaders, (totals,), shares, _ = concurrently(
         workspace.spark,
-        store_metrics,
-        lambda: records(tests.where("kind != 'level'")),
-        lambda: records(profiling.describe_columns(scored, ["predicted_trips"])),
+        lambda: records(export_zone_policy(workspace, stored).limit(settings.report_rows)),
+        lambda: records(policy.policy_totals(stored)),
+        lambda: records(policy.factor_distribution(stored)),
+        lambda: workspace.export(CELL_POLICY, stored),
     )
     workspace.report(
-        "diagnose",
+        "price",
         {
             **model.convergence,
-            "redundant_terms": REDUNDANT_TERMS,
-            "fit_statistics": statistics,
-            "coefficients": shared_terms,
-            "predictions": predictions,
+            "untrained_cells_dropped": holdout_cells - totals["policy_cells"],
+            **totals,
+            "factor_shares": shares,
+            "top_zones": leaders,
         },
     )
-    return metrics
-
-
-def run_price(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit and store the Poisson baseline; export the policy by cell, zone and segment."""
-    spark = workspace.spark
-
-    def price_cells() -> DataFrame:
-        cells = materialize(features.model_cells(workspace.table(PANEL), settings))
-        model = fit_poisson(features.training(cells), settings)
-        demand = baseline_demand(
-            policy.cell_recommendations(cells, settings), model, settings.demand_floor
-        )
-        granular, holdout_cells, _ = concurrently(
-            spark,
-            partial(workspace.store, CELL_POLICY, policy.policy_granular(demand)),
-            features.holdout(cells).count,
-            partial(model.save, workspace.model_path("poisson")),
-        )
-        leaders, _, (totals,), shares = concurrently(
-            spark,
-            lambda: records(export_zone_policy(workspace, granular).limit(settings.report_rows)),
-            partial(workspace.export, CELL_POLICY, granular),
-            lambda: records(policy.policy_totals(granular)),
-            lambda: records(policy.factor_distribution(granular)),
-        )
-        workspace.report(
-            "price",
-            {
-                **model.convergence,
-                "untrained_cells_dropped": holdout_cells - totals["policy_cells"],
-                **totals,
-                "factor_shares": shares,
-                "top_zones": leaders,
-            },
-        )
-        return granular
-
-    return concurrently(spark, price_cells, partial(_export_assumptions, workspace, settings))[0]
+    return stored
 
 
 def export_zone_policy(workspace: Workspace, cell_policy: DataFrame) -> DataFrame:

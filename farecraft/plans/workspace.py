@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 CLEANED_TRIPS = "cleaned_trips"
 QUARANTINE = "quarantined_trips"
 PANEL = "panel"
+MODEL_METRICS = "model_metrics"
 CELL_POLICY = "cell_policy"
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farecraft.runtime import concurrently
@@ -34,6 +35,9 @@ TRIP_COLUMNS = list(TRIP_TYPES)
 TRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRIP_TYPES.items())
 REQUIRED_COLUMNS = [PICKUP, DROPOFF, "pulocationid", "trip_distance", "fare_amount", "total_amount"]
 
+# A column that holds the source row as JSON, with the values that normalizing turns into null.
+SOURCE_RECORD = "source_record"
+
 _TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 # Column metadata that tells a payment type no source records from one that is merely null.
@@ -108,15 +112,25 @@ def union_trips(tables: Sequence[DataFrame]) -> DataFrame:
     return stacked.withMetadata("payment_type", {} if recorded else _NOT_RECORDED)
 
 
+def _with_source_record(rows: DataFrame) -> DataFrame:
+    options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return rows.withColumn(SOURCE_RECORD, F.to_json(F.struct("*"), options))
+
+
 def scan_tolerant(spark: SparkSession, path: str, keep_extras: bool = False) -> DataFrame:
-    """Read one Parquet file, or a folder of files with one layout, as trips."""
+    """Read one Parquet file, or a folder of files with one layout, as trips.
+
+    With ``keep_extras``, the file's other columns and the ``SOURCE_RECORD`` follow.
+    """
     rows = spark.read.parquet(path)
+    if not keep_extras:
+        return normalize_types(rows, path)
     extras = [name for name in rows.columns if name.lower() not in TRIP_TYPES]
-    return normalize_types(rows, path, extras if keep_extras else ())
+    return normalize_types(_with_source_record(rows), path, [*extras, SOURCE_RECORD])
 
 
-def union_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read any list of trip files or folders as one table.
+def union_files(spark: SparkSession, paths: Sequence[str], keep_record: bool = False) -> DataFrame:
+    """Read any list of trip files or folders as one table, with the ``SOURCE_RECORD`` if asked.
 
     Every path is checked for the required columns before any data is read. Files with the same
     layout share a scan, so the plan grows with the number of layouts, not of files.
@@ -128,12 +142,13 @@ def union_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         # A folder may be partitioned in its own way, so it gets a scan to itself.
         return spark.read.parquet(path).schema, None if is_file(spark, path) else path
 
+    def scan(schema: T.StructType, group: list[str]) -> DataFrame:
+        rows, source = spark.read.schema(schema).parquet(*group), ", ".join(group)
+        if keep_record:
+            return normalize_types(_with_source_record(rows), source, [SOURCE_RECORD])
+        return normalize_types(rows, source)
+
     groups = defaultdict(list)
     for path, found in zip(paths, concurrently(spark, *(partial(layout, path) for path in paths))):
         groups[found].append(path)
-    return union_trips(
-        [
-            normalize_types(spark.read.schema(schema).parquet(*group), ", ".join(group))
-            for (schema, _), group in groups.items()
-        ]
-    )
+    return union_trips([scan(schema, group) for (schema, _), group in groups.items()])

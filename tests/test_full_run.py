@@ -113,7 +113,9 @@ def test_stages_run_one_by_one_from_the_command_line(spark, data_dirs, tmp_path)
     cells = frame(workspace.table(PANEL))
     assert set(cells.pickup_hour.dt.month) == {1}
     assert cells.share_cash.isna().all()
-    assert cells.trips.sum() + workspace.table(QUARANTINE).count() == len(pd.read_parquet(legacy))
+    rejected = frame(workspace.table(QUARANTINE))
+    assert cells.trips.sum() + len(rejected) == len(pd.read_parquet(legacy))
+    assert list(rejected.reason[rejected.source_record.str.contains("2023-02-30")]) == ["period"]
 
     cli.main(["load", legacy, *options])
     assert_same_rows(workspace.table(PANEL), cells)
