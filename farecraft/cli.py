@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from farecraft.plans import stages
-from farecraft.plans.full_run import run_all_stages
+from farecraft.plans.full_run import forget_finished, run_all_stages
 from farecraft.plans.monthly_load import MonthlyLoader
 from farecraft.plans.workspace import PANEL, Workspace
 from farecraft.runtime import build_session
@@ -62,16 +62,23 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "run":
         figures = run_all_stages(spark, args.files, args.output, args.settings, not args.redo)
         figures.show(vertical=True, truncate=False)
-    elif args.command == "load":
+    elif args.command == "quarantine":
+        trips = union_files(spark, args.files, keep_record=True)
+        stages.run_quarantine(workspace, trips, args.settings)
+    else:
+        forget_finished(workspace)
+        _run_stage(workspace, args)
+
+
+def _run_stage(workspace: Workspace, args: argparse.Namespace) -> None:
+    spark = workspace.spark
+    if args.command == "load":
         loader = MonthlyLoader(spark, f"{args.output}/loaded", args.settings)
         history = loader.load_all({path: scan_tolerant(spark, path) for path in args.files})
         workspace.store(PANEL, loader.panel())
         history.show(truncate=False)
     elif args.command == "clean":
         stages.run_clean(workspace, union_files(spark, args.files), args.settings)
-    elif args.command == "quarantine":
-        trips = union_files(spark, args.files, keep_record=True)
-        stages.run_quarantine(workspace, trips, args.settings)
     else:
         run_stage, _ = STORED_STAGES[args.command]
         run_stage(workspace, args.settings)

@@ -168,7 +168,7 @@ class ZoneFit:
         return np.array([value, size * rise + np.sum((y - mu) / (1 + a * mu))])
 
     def goodness(self) -> dict[str, list]:
-        """One row of sums for judging a negative-binomial fit."""
+        """One row of sums that measure a negative-binomial fit."""
         y, mu, a = self.cells.trips, self.mu, self.objective.dispersion
         return {
             "train_cells": [len(y)],

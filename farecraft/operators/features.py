@@ -15,6 +15,7 @@ from farecraft.functions.numbers import at_least, sum_or_zero
 from farecraft.functions.times import wall_clock
 from farecraft.keys import LEVEL, ZONE
 from farecraft.operators.lookup import Lookup
+from farecraft.operators.panel import MEDIAN, PAYMENT_CODES
 from farecraft.operators.ranking import number_rows
 from farecraft.runtime import concurrently
 from farecraft.settings import DEFAULTS, Settings
@@ -85,9 +86,13 @@ def center_price(cells: DataFrame) -> DataFrame:
 
 
 def cell_features(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The training and holdout cells, with the features that depend on no other cell."""
+    """The training and holdout cells, with the features that depend on no other cell.
+
+    No model uses the median or the payment shares. Dropping them saves computing and storing them.
+    """
     return (
-        speed_proxy(panel)
+        panel.drop(MEDIAN, *PAYMENT_CODES)
+        .transform(speed_proxy)
         .transform(filter_speed, settings.min_speed_mph, settings.max_speed_mph)
         .transform(split_train_holdout, settings)
         .transform(log_features, settings.log_floor)

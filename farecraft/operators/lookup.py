@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farecraft.runtime import materialize
 
-# About 100 MB for the handful of numbers that a lookup row holds.
+# Up to about 200 MB, for the handful of numbers that a lookup row holds.
 MAX_BROADCAST_ROWS = 1_000_000
 
 

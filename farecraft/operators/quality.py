@@ -24,8 +24,8 @@ def trip_census(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     This small table yields both the trim bounds and the quality report, so the two share one
     pass over the trips. The censuses of several files add up to that of their union.
     """
-    judged = unit_price(trips).withColumn("reason", first_broken_rule(settings))
-    priced = judged.withColumn(PRICE, F.expr(f"if(reason IS NULL, {PRICE}, NULL)"))
+    checked = unit_price(trips).withColumn("reason", first_broken_rule(settings))
+    priced = checked.withColumn(PRICE, F.expr(f"if(reason IS NULL, {PRICE}, NULL)"))
     return value_counts(priced, PRICE, by=["reason"])
 
 

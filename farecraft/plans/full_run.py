@@ -14,7 +14,7 @@ from farecraft.plans import stages
 from farecraft.plans.workspace import CELL_POLICY, MODEL_METRICS, Workspace
 from farecraft.runtime import concurrently
 from farecraft.settings import DEFAULTS, Settings
-from farecraft.sources.files import list_files, read_record, write_record
+from farecraft.sources.files import read_record, write_record
 from farecraft.sources.trips import union_files
 
 log = logging.getLogger(__name__)
@@ -36,22 +36,19 @@ def run_all_stages(
     """
     trips = union_files(spark, inputs)
     workspace = Workspace(spark, output)
-    fingerprint = _fingerprint(spark, inputs, settings)
-
+    run_id = _fingerprint(spark, inputs, settings)
+    finished = [
+        stage for stage in STAGES if resume and read_record(spark, _mark(output, stage)) == run_id
+    ]
     # All stale marks go before anything is written: this run may itself stop half way.
-    marks = {stage: f"{output}/_finished/{stage}.json" for stage in STAGES}
-    found = {stage: read_record(spark, mark) for stage, mark in marks.items()}
-    finished = {stage for stage in STAGES if resume and found[stage] == fingerprint}
-    for stage in STAGES:
-        if found[stage] and stage not in finished:
-            write_record(spark, marks[stage], None)
+    forget_finished(workspace, keep=finished)
 
     def once(stage: str, run: Callable[..., DataFrame], *frames: DataFrame) -> None:
         if stage in finished:
             log.info("stage %s has finished before", stage)
             return
         run(workspace, *frames, settings)
-        write_record(spark, marks[stage], fingerprint)
+        write_record(spark, _mark(output, stage), run_id)
 
     once("clean", stages.run_clean, trips)
     once("panel", stages.run_panel)
@@ -64,10 +61,23 @@ def run_all_stages(
     return headline_figures(workspace)
 
 
+def _mark(output: str, stage: str) -> str:
+    return f"{output}/_finished/{stage}.json"
+
+
+def forget_finished(workspace: Workspace, keep: Sequence[str] = ()) -> None:
+    """Make the next full run repeat its stages, as it must once one has been run by hand."""
+    for mark in (_mark(workspace.root, stage) for stage in STAGES if stage not in keep):
+        if read_record(workspace.spark, mark):
+            write_record(workspace.spark, mark, None)
+
+
 def _fingerprint(spark: SparkSession, inputs: Sequence[str], settings: Settings) -> str:
     """A digest that changes with any setting, and when a file is added, removed or rewritten."""
-    files = sorted(found for path in inputs for found in list_files(spark, path))
-    return hashlib.sha256(repr((files, settings)).encode()).hexdigest()
+    # This source lists files in parallel, and reads none whose content is not selected.
+    files = spark.read.format("binaryFile").load(list(inputs), recursiveFileLookup=True)
+    listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return hashlib.sha256(repr((*listing.first(), settings)).encode()).hexdigest()
 
 
 def headline_figures(workspace: Workspace) -> DataFrame:

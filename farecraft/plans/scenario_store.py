@@ -41,8 +41,8 @@ class ScenarioStore:
     def merge(self, revisions: DataFrame) -> DataFrame:
         """Take in one delivery and return the current scenarios as stored.
 
-        The delivered segments are judged anew on their whole history. So an older revision never
-        replaces a newer one, and a merge that is repeated, or stopped and repeated, does no harm.
+        The delivered segments are worked out anew from their whole history. So an older revision
+        never replaces a newer one, and a merge may be repeated, or stopped and repeated.
         """
 
         def update_current() -> None:
@@ -53,8 +53,8 @@ class ScenarioStore:
             self.current.upsert(latest.join(delivered, STUDY_SEGMENT, "left_semi"))
 
         def set_aside() -> None:
-            judged = revisions.withColumn("fault", revision_fault())
-            _append_unseen(self.quarantine, judged.where("fault IS NOT NULL"))
+            checked = revisions.withColumn("fault", revision_fault())
+            _append_unseen(self.quarantine, checked.where("fault IS NOT NULL"))
 
         concurrently(revisions.sparkSession, update_current, set_aside)
         return self.current.read()

@@ -98,7 +98,7 @@ def run_explore(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFram
 
 def run_diagnose(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and store the negative-binomial model, score the holdout and export its errors."""
-    cells = _model_cells(workspace, settings)
+    cells = materialize(features.model_cells(workspace.table(PANEL), settings))
     fit = NegbinFit(features.training(cells), settings)
     summary, (metrics, predictions) = concurrently(
         workspace.spark,
@@ -109,11 +109,6 @@ def run_diagnose(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFra
     return metrics
 
 
-def _model_cells(workspace: Workspace, settings: Settings) -> DataFrame:
-    cells = workspace.table(PANEL).drop(panel.MEDIAN, *panel.PAYMENT_CODES)
-    return materialize(features.model_cells(cells, settings))
-
-
 def _store_negbin(workspace: Workspace, fit: NegbinFit) -> dict[str, Any]:
     """Store the model and the tests of all its coefficients, and return its summary."""
     tests, statistics, _ = concurrently(
@@ -126,7 +121,7 @@ def _store_negbin(workspace: Workspace, fit: NegbinFit) -> dict[str, Any]:
         **fit.model.convergence,
         "redundant_terms": REDUNDANT_TERMS,
         "fit_statistics": statistics,
-        "coefficients": records(tests.where("kind != 'level'")),
+        "coefficients": records(tests.where("kind != 'level'").sort("kind", "term")),
     }
 
 
@@ -150,7 +145,7 @@ def _score_holdout(
 
 def run_price(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and store the Poisson baseline; export the policy by cell, zone and segment."""
-    cells = _model_cells(workspace, settings)
+    cells = materialize(features.model_cells(workspace.table(PANEL), settings))
     model = fit_poisson(features.training(cells), settings)
     recommendations = policy.cell_recommendations(cells, settings)
     with_demand = baseline_demand(recommendations, model, settings.demand_floor)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farecraft.models.demand import DemandModel, baseline_demand, fit_poisson
 from farecraft.operators import cleaning, features, policy, studies
-from farecraft.operators.panel import PAYMENT_CODES, mean_panel
+from farecraft.operators.panel import mean_panel
 from farecraft.plans.workspace import PANEL, Workspace
 from farecraft.runtime import materialize, scratch_folder
 from farecraft.settings import DEFAULTS
@@ -50,7 +50,7 @@ class TripAnalysis:
     @cached_property
     def cells(self) -> DataFrame:
         """The training and holdout cells, materialized for repeated use."""
-        return materialize(features.model_cells(self.panel.drop(*PAYMENT_CODES)))
+        return materialize(features.model_cells(self.panel))
 
     @cached_property
     def recommendations(self) -> DataFrame:

@@ -11,7 +11,7 @@ from farecraft.queries.pricing_sql import (
 from farecraft.queries.studies_sql import RUNNABLE_SCENARIOS, SCENARIO_CURVES, choices_of
 from farecraft.queries.trips_sql import (
     CLEAN_TRIPS,
-    JUDGED_TRIPS,
+    CHECKED_TRIPS,
     LATE_TRIPS,
     LEGACY_TRIPS,
     RAW_TRIPS,
@@ -26,7 +26,7 @@ def _per_cell(columns: str, cells: str) -> str:
 
 def _per_pickup(columns: str) -> str:
     return f"""
-    SELECT tpep_pickup_datetime, {columns} FROM ({JUDGED_TRIPS}) WHERE pickup_hour IS NOT NULL"""
+    SELECT tpep_pickup_datetime, {columns} FROM ({CHECKED_TRIPS}) WHERE pickup_hour IS NOT NULL"""
 
 
 # Reading and writing
@@ -48,7 +48,7 @@ FILTER_VALID_TRIPS = f"""
           BETWEEN INTERVAL 1 MINUTE AND INTERVAL 180 MINUTE"""
 FILTER_MIN_DISTANCE = f"SELECT * FROM ({RAW_TRIPS}) WHERE trip_distance >= 0.5"
 TRIP_DURATION = f"""
-    SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_min FROM ({JUDGED_TRIPS})"""
+    SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_min FROM ({CHECKED_TRIPS})"""
 HOUR_BUCKET = _per_pickup("pickup_hour")
 CALENDAR_PARTS = _per_pickup("pickup_hour, hour, day_of_week")
 CALENDAR_FLAGS = _per_pickup("pickup_hour, hour, day_of_week, is_weekend, rush_hour")

@@ -4,7 +4,7 @@ from farecraft.queries.demand_sql import REFERENCE_PRICE
 from farecraft.queries.panel_sql import ZONE_HOUR_PANEL
 from farecraft.queries.pricing_sql import DEFAULT_SEGMENTS, ZONE_TIERS
 from farecraft.queries.studies_sql import CURRENT_SCENARIOS, choices_of
-from farecraft.queries.trips_sql import JUDGED_TRIPS, VALID_TRIPS, bounds_of, trimmed
+from farecraft.queries.trips_sql import CHECKED_TRIPS, VALID_TRIPS, bounds_of, trimmed
 
 STREAM_CLEAN_TRIPS = trimmed(
     VALID_TRIPS, bounds_of(f"FROM ({VALID_TRIPS}) WHERE pickup_datetime < '2023-03-01'")
@@ -16,7 +16,7 @@ STREAM_QUALITY_COUNTS = f"""
     SELECT file_month, coalesce(broken_rule, 'valid') AS outcome, count(*) AS row_count,
            count(*) FILTER (strftime(pickup_datetime, '%Y-%m') != file_month) AS off_month_rows,
            min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
-    FROM ({JUDGED_TRIPS}) GROUP BY 1, 2"""
+    FROM ({CHECKED_TRIPS}) GROUP BY 1, 2"""
 
 STREAM_RECOMMENDED_CELLS = f"""
     SELECT pickup_hour, pulocationid, zone_seg, rush_seg, factor_robust,

@@ -31,7 +31,7 @@ def quantile_of(values: str, p: float | str) -> str:
     return f"({a} + ({spot} - floor({spot})) * ({b} - {a}))"
 
 
-def judged_trips_of(trips: str) -> str:
+def checked_trips_of(trips: str) -> str:
     """Every trip with its derived columns and the first rule that it breaks."""
     return f"""
     SELECT *,
@@ -59,7 +59,7 @@ def judged_trips_of(trips: str) -> str:
 def valid_trips_of(trips: str) -> str:
     """The trips that break no rule."""
     return f"""
-    SELECT * EXCLUDE (broken_rule) FROM ({judged_trips_of(trips)}) WHERE broken_rule IS NULL"""
+    SELECT * EXCLUDE (broken_rule) FROM ({checked_trips_of(trips)}) WHERE broken_rule IS NULL"""
 
 
 def bounds_of(valid: str) -> str:
@@ -86,7 +86,7 @@ LEGACY_TRIPS = _normalized(f"""(
            NULL AS congestion_surcharge, NULL AS airport_fee
     FROM legacy_trips)""")
 
-JUDGED_TRIPS = judged_trips_of(RAW_TRIPS_BY_FILE)
+CHECKED_TRIPS = checked_trips_of(RAW_TRIPS_BY_FILE)
 VALID_TRIPS = valid_trips_of(RAW_TRIPS)
 TRIM_BOUNDS = bounds_of(VALID_TRIPS)
 CLEAN_TRIPS = trimmed(VALID_TRIPS)
@@ -97,11 +97,11 @@ UNION_TRIP_FILES = f"""
     UNION ALL SELECT 'legacy_trips', * FROM ({LEGACY_TRIPS})"""
 
 QUALITY_FUNNEL = f"""
-    WITH judged AS ({JUDGED_TRIPS})
-    SELECT 'rows_original' AS metric, count(*) AS value FROM judged
-    UNION ALL SELECT 'rows_after_base_rules', count(*) FROM judged
+    WITH checked AS ({CHECKED_TRIPS})
+    SELECT 'rows_original' AS metric, count(*) AS value FROM checked
+    UNION ALL SELECT 'rows_after_base_rules', count(*) FROM checked
               WHERE broken_rule IS NULL OR broken_rule = 'min_distance'
-    UNION ALL SELECT 'rows_after_min_dist', count(*) FROM judged WHERE broken_rule IS NULL
+    UNION ALL SELECT 'rows_after_min_dist', count(*) FROM checked WHERE broken_rule IS NULL
     UNION ALL SELECT 'rows_after_fpmile_clip', count(*) FROM ({CLEAN_TRIPS})"""
 
 PRICE_TRIM_BOUNDS = f"""
@@ -113,13 +113,13 @@ PRICE_TRIM_BOUNDS = f"""
 
 QUARANTINE_TRIPS = f"""
     WITH bounds AS ({TRIM_BOUNDS}),
-    judged AS (
+    checked AS (
         SELECT {REQUIRED}, file_month,
                CASE WHEN broken_rule IS NOT NULL THEN broken_rule
                     WHEN fare_per_mile < (SELECT p01 FROM bounds) THEN 'price_low'
                     WHEN fare_per_mile > (SELECT p99 FROM bounds) THEN 'price_high' END AS reason
-        FROM ({JUDGED_TRIPS}))
-    SELECT * FROM judged WHERE reason IS NOT NULL"""
+        FROM ({CHECKED_TRIPS}))
+    SELECT * FROM checked WHERE reason IS NOT NULL"""
 
 TRIM_SENSITIVITY = f"""
     WITH valid AS ({VALID_TRIPS}),

@@ -5,7 +5,7 @@ from farecraft.queries.panel_sql import panel_of
 from farecraft.queries.pricing_sql import POLICY_BY_ZONE, recommendations_of, zone_policy_of
 from farecraft.queries.trips_sql import (
     CLEAN_TRIPS,
-    JUDGED_TRIPS,
+    CHECKED_TRIPS,
     LATE_TRIPS,
     RAW_TRIPS,
     REQUIRED,
@@ -67,7 +67,7 @@ LOAD_MONTHS_INCREMENTALLY = f"""
     loaded AS (
         SELECT step, pickup_hour, pulocationid,
                if(broken_rule IS NULL, fare_per_mile, NULL) AS price
-        FROM loads JOIN ({JUDGED_TRIPS}) AS trips ON trips.file_month <= loads.file_month),
+        FROM loads JOIN ({CHECKED_TRIPS}) AS trips ON trips.file_month <= loads.file_month),
     bounds AS (
         SELECT step, rows_loaded, {quantile_of("prices", 0.01)} AS p01,
                {quantile_of("prices", 0.99)} AS p99

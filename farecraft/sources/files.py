@@ -1,4 +1,4 @@
-"""Small JSON records and file listings, on any file system that Spark itself can write to."""
+"""Small JSON records and staging folders, on any file system that Spark itself can write to."""
 
 import json
 import uuid
@@ -31,18 +31,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
-    """The name, size and modification time of every file at or under a path or pattern."""
-    file_system, location = _locate(spark, pattern)
-    pending = list(file_system.globStatus(location) or [])
-    while pending:
-        status = pending.pop()
-        if status.isDirectory():
-            pending.extend(file_system.listStatus(status.getPath()))
-        else:
-            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
-
-
 def _contents(file_system: JavaObject, location: JavaObject) -> bytes:
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())

@@ -24,7 +24,7 @@ from farecraft.streaming.trips import CalibratedJob
 
 
 class _HoldoutJob(CalibratedJob, AggregateJob):
-    """A stream of holdout cells, judged by what was learned from the training cells."""
+    """A stream of holdout cells, measured against what was learned from the training cells."""
 
     def _training_cells(self, clean: DataFrame) -> DataFrame:
         early = filter_period(clean, self.settings.period_start, self.settings.cutoff)

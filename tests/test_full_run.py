@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 
 from farecraft import Settings, cli
-from farecraft.plans import stages
+from farecraft.plans import full_run, stages
 from farecraft.plans.full_run import run_all_stages
 from farecraft.plans.workspace import PANEL, QUARANTINE, Workspace
 from farecraft.queries import inputs
 from farecraft.sources.trips import MissingColumnError
 from tests.compare import assert_same_rows, frame
+from tests.made_up import trip, trip_table
 from tests.stopping import stopped_at
 
 
@@ -71,7 +72,9 @@ def test_each_stage_reports_its_checks(whole_run):
     assert 0 < bounds["lo"] < bounds["hi"]
     assert panel["busiest_cells"][0]["trips"] == panel["maximum"]
     assert diagnosis["converged"] and pricing["converged"]
-    assert diagnosis["coefficients"][0]["coef"] == figures.coef_log_price_zh[0]
+    coefficients = {row["term"]: row["coef"] for row in diagnosis["coefficients"]}
+    assert list(coefficients)[:3] == ["log_distance", "log_duration", "log_price_zh"]
+    assert coefficients["log_price_zh"] == figures.coef_log_price_zh[0]
     assert diagnosis["predictions"][0]["minimum"] > 0
     assert pricing["untrained_cells_dropped"] == 2
     assert sum(entry["share"] for entry in pricing["factor_shares"]) == pytest.approx(1)
@@ -95,6 +98,26 @@ def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, files, whole_
         assert_same_rows(resumed[name], rows)
 
 
+def test_stages_are_repeated_only_if_input_or_output_has_changed(spark, tmp_path, monkeypatch):
+    ran = []
+    for stage in full_run.STAGES:
+        monkeypatch.setattr(stages, f"run_{stage}", lambda *_: ran.append(1))
+    monkeypatch.setattr(full_run, "headline_figures", lambda _: None)
+    inbox, more_trips = str(tmp_path / "inbox"), trip_table(spark, [trip()]).write.mode("append")
+
+    def stages_run(**options):
+        ran.clear()
+        run_all_stages(spark, [inbox], str(tmp_path / "output"), **options)
+        return len(ran)
+
+    more_trips.parquet(inbox)
+    assert [stages_run(), stages_run(), stages_run(resume=False)] == [5, 0, 5]
+    more_trips.parquet(inbox)
+    assert stages_run() == 5
+    cli.main(["clean", inbox, "--output", str(tmp_path / "output")])
+    assert stages_run() == 5
+
+
 def test_nothing_is_written_if_any_file_lacks_a_column(spark, data_dirs, files, tmp_path):
     not_trips = inputs.table_path(data_dirs["awkward"], "zone_lookup")
     with pytest.raises(MissingColumnError, match="zone_lookup"):

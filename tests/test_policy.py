@@ -2,7 +2,10 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -56,6 +59,18 @@ def test_a_strict_gain_beats_a_tie_and_a_tie_goes_toward_one(spark):
     assert [row.factor_robust for row in chosen] == [1.0, 1.2, 1.0]
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.floats(-5, 2), min_size=1), min_size=1))
+def test_no_factor_has_a_clearly_better_worst_case_than_the_chosen_one(spark, lists):
+    assumed = literal_table(spark, [[eps] for eps in lists], "eps array<double>")
+    grid = np.linspace(0.8, 1.2, 21)
+    for row in scenarios.robust_factor(scenarios.with_grid(assumed)).collect():
+        exponents = 1 + np.array(row.eps)
+        attainable = np.power.outer(grid, exponents).min(axis=1).max()
+        assert row.worst_case_multiplier == pytest.approx((row.factor_robust**exponents).min())
+        assert row.worst_case_multiplier >= max(1, attainable * (1 - len(grid) * 1e-5))
+
+
 def test_speeds_exactly_on_a_limit_are_dropped(spark):
     trips = [trip(seconds=seconds, pulocationid=seconds) for seconds in (120, 121, 7199, 7200)]
     cells = features.filter_speed(features.speed_proxy(panel_of(spark, trips)), 1, 60)
@@ -87,8 +102,8 @@ def test_tiers_and_recommendations_change_at_their_thresholds(spark):
     listed = {row.pulocationid: row[2:] for row in tiers.zone_tiers(panel).collect()}
     assert (listed[0], listed[30], listed[101]) == ((None, "outer"), (30, "core"), (101, "outer"))
 
-    def priced(settings):
-        cells = policy.cell_recommendations(features.model_cells(panel), settings)
+    def priced(rules):
+        cells = policy.cell_recommendations(features.model_cells(panel), rules)
         in_order = cells.sort("pulocationid")
         return in_order.select("zone_seg", "price_new", "recommend_flag").collect()
 
