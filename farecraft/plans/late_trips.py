@@ -3,12 +3,14 @@
 Update the panel first and merge the trips second. Either step may then be stopped or repeated.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.functions.times import month_label
 from farecraft.keys import CELL
-from farecraft.operators.cleaning import PriceBounds, trim_percentiles, valid_trips
+from farecraft.operators.cleaning import PriceBounds, filter_period, trim_percentiles, valid_trips
 from farecraft.operators.deliveries import merge_report, new_trips
 from farecraft.operators.lookup import Lookup
 from farecraft.operators.panel import PANEL_INPUTS, PANEL_TYPES, zone_hour_panel
@@ -54,7 +56,11 @@ def upsert_panel(
 
     added = materialize(clean(new_trips(delivery, stored)))
     touched = Lookup(added.groupBy(*CELL).agg(F.count("*").alias("added_trips")), CELL)
-    panel.upsert(zone_hour_panel(union_trips([touched.listed(clean(stored)), added]), settings))
+    if touched.size:
+        # Parquet can skip by a time range, so a delivery of a few days reads only those days.
+        first, last = touched.table.agg(F.min("pickup_hour"), F.max("pickup_hour")).first()
+        nearby = filter_period(stored, first, last + timedelta(hours=1))
+        panel.upsert(zone_hour_panel(union_trips([touched.listed(clean(nearby)), added]), settings))
     change = """
         CASE WHEN added_trips = 0 THEN 'unchanged'
              WHEN added_trips = trips THEN 'inserted'

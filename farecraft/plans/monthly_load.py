@@ -87,12 +87,13 @@ class MonthlyLoader:
             return
         if ledger.unfinished not in (None, name):
             raise RuntimeError(f"the load of {ledger.unfinished} was stopped; repeat it first")
-        ledger.unfinished = name
-        self._save(ledger)
-
         load = len(ledger.history)
         previous = ledger.history[-1] if load else {"cells": 0, "p01": None, "p99": None}
         census, bounds, settled = self._count_prices(load, trips)
+
+        # Up to here no table has changed, so a file that cannot be read does not block others.
+        ledger.unfinished = name
+        self._save(ledger)
         self._unsettle(ledger, bounds)
         funnel, *_ = concurrently(
             self._spark,

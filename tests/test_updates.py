@@ -56,6 +56,20 @@ def test_a_panel_upsert_can_be_stopped_and_repeated(spark, data_dir, delivery, t
     assert_same_rows(repeated, run_sql(UPSERT_PANEL_LATE_TRIPS, data_dir))
 
 
+def test_a_narrow_delivery_rewrites_only_its_month(spark, tmp_path):
+    times = ["2023-01-05 10:00", "2023-03-12 02:00", "2023-03-12 02:59:59.9", "2023-03-12 03:00"]
+    stored = trip_table(spark, [trip(time) for time in times])
+    panel = late_trips.panel_table(spark, str(tmp_path))
+    panel.replace(zone_hour_panel(cleaning.valid_trips(stored)))
+    january = set(tmp_path.glob("rows/part=2023-01/*"))
+
+    late = trip_table(spark, [trip(times[0]), trip("2023-03-12 02:30")])
+    cells = late_trips.upsert_panel(panel, stored, late, cleaning.PriceBounds(1.0, 9.0))
+    found = cells.sort("pickup_hour").select("trips", "change").collect()
+    assert found == [(1, "unchanged"), (3, "updated"), (1, "unchanged")]
+    assert january and all(path.exists() for path in january)
+
+
 def test_older_revisions_never_replace_newer_ones(spark, data_dir, tmp_path):
     revisions = inputs.table(spark, data_dir, "elasticity_scenarios")
     store = ScenarioStore(spark, str(tmp_path))
