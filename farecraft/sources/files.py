@@ -59,8 +59,7 @@ def write_record(spark: SparkSession, path: str, value: Any) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
-    context.rename(draft, location, options)
+    hadoop.FileUtil.rename(file_system, draft, location, options)
 
 
 @contextmanager
