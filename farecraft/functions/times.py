@@ -20,20 +20,21 @@ def hour_floor(time: str) -> Column:
     return F.window(time, "1 hour")["start"]
 
 
-def minutes_between(start: str, end: str) -> Column:
-    """Fractional minutes from ``start`` to ``end``, negative if ``end`` is earlier."""
-    return F.expr(f"double(try_cast(`{end}` - `{start}` AS DECIMAL(18, 6))) / 60")
+def _on_whole_second(time: str) -> str:
+    """A time hashes as its count of microseconds, and ``xxhash64`` is one-to-one on those."""
+    return f"xxhash64(`{time}`) = xxhash64(unix_timestamp(`{time}`) * 1000000)"
 
 
-def lasts_between(start: str, end: str, min_minutes: float, max_minutes: float) -> Column:
-    """Whether ``minutes_between`` lies within the inclusive bounds.
+def minutes_between(start: str, end: str) -> Column:
+    """Fractional minutes from ``start`` to ``end``, negative if ``end`` is earlier.
 
-    Whole seconds are far cheaper to subtract than timestamps, so the exact difference is only
-    taken for the few rows that whole seconds do not place safely inside the bounds.
+    Meters record whole seconds, which subtract as integers. Subtracting the timestamps themselves
+    makes a pass over the trips half as slow again, so it is kept for times with a fraction.
     """
-    seconds = F.expr(f"unix_timestamp(`{end}`) - unix_timestamp(`{start}`)")
-    safely_inside = seconds.between(60 * min_minutes + 2, 60 * max_minutes - 2)
-    return safely_inside | minutes_between(start, end).between(min_minutes, max_minutes)
+    whole = f"{_on_whole_second(start)} AND {_on_whole_second(end)}"
+    seconds = f"double(unix_timestamp(`{end}`) - unix_timestamp(`{start}`))"
+    with_fraction = f"double(try_cast(`{end}` - `{start}` AS DECIMAL(18, 6)))"
+    return F.expr(f"if({whole}, {seconds}, {with_fraction}) / 60")
 
 
 def month_label(time: str) -> Column:

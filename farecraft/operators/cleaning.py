@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farecraft.functions.times import hour_floor, lasts_between, minutes_between, wall_clock
+from farecraft.functions.times import hour_floor, minutes_between, wall_clock
 from farecraft.operators.quantiles import exact_quantiles
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.trips import DROPOFF, PICKUP, TRIP_SCHEMA
@@ -48,7 +48,7 @@ def _meter_rules(min_minutes: float, max_minutes: float) -> dict[str, Column]:
         "fare": F.expr("fare_amount > 0"),
         "total": F.expr("total_amount > 0"),
         "distance": F.expr("trip_distance > 0"),
-        "duration": lasts_between(PICKUP, DROPOFF, min_minutes, max_minutes),
+        "duration": minutes_between(PICKUP, DROPOFF).between(min_minutes, max_minutes),
         "zone": F.expr("pulocationid IS NOT NULL"),
     }
 

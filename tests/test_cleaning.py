@@ -52,6 +52,13 @@ def test_daylight_saving_does_not_touch_wall_clock_times(spark):
     assert cleaning.valid_trips(too_long).isEmpty()
 
 
+def test_fractions_of_a_second_count_in_a_duration(spark):
+    starts = ["2023-01-10 12:00", "2023-01-10 12:00:00.25", "1969-12-31 23:59:59.5"]
+    cases = [(start, seconds) for start in starts for seconds in (90, 90.75, 0.000001, -30)]
+    durations = cleaning.trip_duration(trip_table(spark, [trip(*case) for case in cases]))
+    assert [row.trip_duration_min for row in durations.collect()] == [s / 60 for _, s in cases]
+
+
 def test_rush_hours_apply_on_weekends(spark):
     sunday = cleaning.valid_trips(trip_table(spark, [trip("2023-01-01 08:00")])).first()
     assert (sunday.day_of_week, sunday.is_weekend, sunday.rush_hour) == (6, 1, 1)
