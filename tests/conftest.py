@@ -32,13 +32,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
+def given_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the data set sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def data_dirs(given_dir, tmp_path_factory) -> dict[str, str]:
     """A given data set, one made of awkward rows, and one without any rows."""
-    given = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
     return {
-        "given": str(given),
-        "awkward": made_up.awkward_folder(given, tmp_path_factory.mktemp("awkward")),
-        "empty": made_up.empty_folder(given, tmp_path_factory.mktemp("empty")),
+        "given": str(given_dir),
+        "awkward": made_up.awkward_folder(given_dir, tmp_path_factory.mktemp("awkward")),
+        "empty": made_up.empty_folder(given_dir, tmp_path_factory.mktemp("empty")),
     }
 
 
