@@ -56,6 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later scans skip columns and rows."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
