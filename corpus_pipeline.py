@@ -14,9 +14,9 @@ from farecraft.llm.jaccard_join import drop_near_duplicates
 from farecraft.llm.piece_model import read_piece_model
 from farecraft.llm.pieces import encode_pieces
 from farecraft.llm.queries import PIECE_MODEL, read_table, toxicity_model
-from farecraft.llm.tables import stored
 from farecraft.llm.texts import tokenizer_file
 from farecraft.llm.toxicity import drop_toxic
+from farecraft.runtime import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
