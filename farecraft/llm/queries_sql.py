@@ -5,6 +5,19 @@ _ASCII_LOWER = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 
+
+def _phrases(table: str, size: int) -> str:
+    """Per word of a table's ``words``: its ``place`` and up to ``size`` words from there."""
+    return f"""(
+    SELECT n, place, total, list(word) OVER (
+        PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    ) AS phrase
+    FROM (
+        SELECT n, len(words) AS total, unnest(words) AS word, unnest(range(len(words))) + 1 AS place
+        FROM {table}
+    ))"""
+
+
 EXACT_DEDUP = """
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,
@@ -21,10 +34,8 @@ WITH RECURSIVE docs AS MATERIALIZED (
            regexp_extract_all(lower(coalesce(text, '')), {_WORD}) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT n, unnest([
-        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
-    ]) AS shingle
-    FROM docs WHERE len(words) > 0
+    SELECT DISTINCT n, array_to_string(phrase, ' ') AS shingle
+    FROM {_phrases("docs", 5)} WHERE len(phrase) = least(total, 5)
 ), sized AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY n) AS size FROM shingles
 ), links AS MATERIALIZED (
@@ -51,22 +62,18 @@ DECONTAMINATION = f"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS n, doc_id, regexp_extract_all({_ASCII_LOWER}, {_WORD}) AS words
     FROM documents
-), items AS (
-    SELECT coalesce(item_id::VARCHAR, '') AS item,
+), items AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, coalesce(item_id::VARCHAR, '') AS item,
            regexp_extract_all({_ASCII_LOWER}, {_WORD}) AS words
     FROM benchmark
 ), windows AS MATERIALIZED (
-    SELECT item, least(len(words), 10) AS size, unnest([
-        array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))
-    ]) AS phrase
-    FROM items WHERE len(words) > 0
+    SELECT item, phrase, len(phrase) AS size
+    FROM {_phrases("items", 10)} JOIN items USING (n) WHERE len(phrase) = least(total, 10)
 ), phrases AS (
-    SELECT n, unnest(range(1, len(words) - size + 2)) AS start, unnest([
-        array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
-    ]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM windows)
+    SELECT n, place, phrase[:size] AS phrase
+    FROM {_phrases("docs", 10)}, (SELECT DISTINCT size FROM windows)
 ), hits AS MATERIALIZED (
-    SELECT n, item, unnest(range(start, start + size)) AS word
+    SELECT n, item, unnest(range(place, place + size)) AS word
     FROM phrases JOIN windows USING (phrase)
 ), totals AS (
     SELECT n, list(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS found
