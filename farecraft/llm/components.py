@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farecraft.llm.tables import stored, with_group
+from farecraft.llm.tables import with_group
+from farecraft.runtime import stored
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

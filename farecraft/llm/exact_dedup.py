@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farecraft.llm.tables import digest_of, keep_rows, row_key, stored, stored_with_tags, with_group
+from farecraft.llm.tables import digest_of, keep_rows, row_key, stored_with_tags, with_group
 from farecraft.llm.texts import text_of
+from farecraft.runtime import stored
 
 BLOCK_CHARS = 2048
 # The most frequent contents of a level are named through a broadcast table of at most this many

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farecraft.llm.arrays import as_lists
 from farecraft.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
-from farecraft.llm.tables import broadcast_if_small, stored
+from farecraft.llm.tables import broadcast_if_small
 from farecraft.llm.texts import annotate, text_of
 from farecraft.llm.toxicity_features import (
     FEATURES,
@@ -26,6 +26,7 @@ from farecraft.llm.toxicity_features import (
     dense_features,
     term_counts,
 )
+from farecraft.runtime import stored
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 30_000
