@@ -27,12 +27,16 @@ TRIE_BYTES = 16 << 20
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 _UNKNOWN_SURFACE = " ⁇ "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
+# A control piece leaves no text but ends a byte sequence, so it stands as a byte that UTF-8 lacks.
+_CONTROL_BYTE = b"\xfe"
 
 
 def _surface(piece: str, kind: int) -> bytes:
     if kind == BYTE:
-        return bytes([int(piece[1:-1], 16)])
-    return {CONTROL: "", UNKNOWN: _UNKNOWN_SURFACE}.get(kind, piece.replace(MARK, " ")).encode()
+        return bytes([int(piece[1:-1], 16)]).replace(_CONTROL_BYTE, b"\xff")
+    if kind == CONTROL:
+        return _CONTROL_BYTE
+    return (_UNKNOWN_SURFACE if kind == UNKNOWN else piece.replace(MARK, " ")).encode()
 
 
 def _as_text(data: bytes) -> str:
@@ -40,7 +44,8 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        parts = (part.decode(errors="surrogateescape") for part in data.split(_CONTROL_BYTE))
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", "".join(parts))
 
 
 class _Decoder:
@@ -61,7 +66,7 @@ class _Decoder:
         joined = pc.binary_join(as_lists(lengths, self._surfaces.take(ids)), b"").to_pylist()
         rows = zip(joined, np.split(ids, np.cumsum(lengths)[:-1]), strict=True)
         drop = self._model.drops_first_mark
-        return [[_as_text(data[drop and self._starts_with_mark(own) :]) for data, own in rows]]
+        return [[_as_text(data)[drop and self._starts_with_mark(own) :] for data, own in rows]]
 
 
 class _Encoder:
