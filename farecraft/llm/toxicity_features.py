@@ -12,11 +12,12 @@ from farecraft.llm.arrays import as_lists, as_numpy, tally
 from farecraft.llm.words import Words, split_at_spaces
 
 MILD, STRONG = 1, 2
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(4, 9)
 NEAR_WORDS = 5
 
 FEATURES = (
     "strong_density",
+    "hit_density",
     "strong_hits",
     "strong_word_density",
     "strong_stem_density",
@@ -40,6 +41,7 @@ SECOND_PERSON = (
     "tú tus usted ustedes vosotros"
 ).split()
 
+_TERMS_PER_WORD = 1 + len(STEM_LENGTHS)
 _EDGE_MARKS = string.punctuation + "«»“”‘’„¿¡…"
 # Characters that stand in for letters, and the letters.
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
@@ -74,18 +76,23 @@ def _unmasked(cores: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pc.replace_substring(pc.replace_with_mask(words, obfuscated, plain), "'", ""), obfuscated
 
 
-def _stems(words: pa.Array) -> list[pa.Array]:
-    return [pc.utf8_replace_slice(words, length, 2**31 - 1, "*") for length in STEM_LENGTHS]
+def _terms(words: pa.Array) -> pa.Array:
+    """All words, then all their stems of each length in turn; null where a word is too short."""
+    lengths = pc.utf8_length(words)
+    terms = {1: words} | {n: pc.utf8_replace_slice(words, n, 2**31 - 1, "*") for n in STEM_LENGTHS}
+    return pa.concat_arrays(
+        [pc.if_else(pc.greater_equal(lengths, n), found, None) for n, found in terms.items()]
+    )
 
 
 def term_counts(texts: pa.Array) -> list[pa.Array]:
     """Per text, a list of its distinct words and stems as ``term`` and ``uses``."""
     tokens = split_at_spaces(texts)
     words, _ = _unmasked(pc.utf8_trim(tokens.vocabulary, _EDGE_MARKS))
-    terms = pa.concat_arrays([words, *_stems(words)]).dictionary_encode()
-    numbers = terms.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), len(words))
-    filled = tokens.spread(pc.binary_length(words)) > 0
-    pairs, uses = tally((tokens.owners[filled] << 32 | numbers[:, tokens.ids[filled]]).ravel())
+    terms = _terms(words).dictionary_encode()
+    numbers = terms.indices.fill_null(-1).to_numpy().reshape(_TERMS_PER_WORD, len(words))
+    used = numbers[:, tokens.ids]
+    pairs, uses = tally((tokens.owners << 32 | used)[used >= 0])
     columns = terms.dictionary.take(pairs & 0xFFFFFFFF), pa.array(uses)
     sizes = np.bincount(pairs >> 32, minlength=len(texts))
     return [as_lists(sizes, pa.StructArray.from_arrays(columns, ["term", "uses"]))]
@@ -111,8 +118,9 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, editions: np.ndarray) -> n
     cores = pc.utf8_trim(tokens.vocabulary, _EDGE_MARKS)
     words, obfuscated = _unmasked(cores)
     edition = editions[tokens.owners]
-    word_tier = lexicon.lookup(words)[tokens.ids, edition]
-    stem_tier = np.max([lexicon.lookup(s) for s in _stems(words)], axis=0)[tokens.ids, edition]
+    by_word, *by_stem = np.split(lexicon.lookup(_terms(words)), _TERMS_PER_WORD)
+    word_tier = by_word[tokens.ids, edition]
+    stem_tier = np.max(by_stem, axis=0)[tokens.ids, edition]
     pronoun = tokens.spread(pc.is_in(words, pa.array(SECOND_PERSON)))
     tier = np.maximum(word_tier, stem_tier) * ~pronoun
     hit, disguised = tier > 0, tokens.spread(obfuscated)
@@ -123,6 +131,7 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, editions: np.ndarray) -> n
     marks = pc.subtract(pc.utf8_length(tokens.vocabulary), pc.utf8_length(cores))
     features = {
         "strong_density": tokens.mean(tier == STRONG),
+        "hit_density": tokens.mean(hit),
         "strong_hits": tokens.total(tier == STRONG),
         "strong_word_density": tokens.mean(word_tier == STRONG),
         "strong_stem_density": tokens.mean(stem_tier == STRONG),
