@@ -69,21 +69,23 @@ def _training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> Data
     )
 
 
-def _tier(edition: int, base_rate: float) -> Column:
+def _tier(edition: int, n_toxic: int, n_texts: int) -> Column:
     """A term's tier, judged without the fold ``edition`` by how far it raises the toxic share."""
     toxic, texts, uses = (
         F.expr(" + ".join(f"{name}_{fold}" for fold in range(FOLDS) if fold != edition))
         for name in ("toxic", "texts", "uses")
     )
+    base_rate = n_toxic / max(n_texts, 1)
     lift = F.try_divide(F.try_divide(toxic, texts) - base_rate, F.lit(1 - base_rate))
-    strong = (toxic >= 2) & (uses >= 5) & (lift >= 0.85)
+    # The more toxic texts there are, the more rare words fall into just a few of them by chance.
+    strong = (toxic >= max(2, round(n_toxic**0.25))) & (uses >= 5) & (lift >= 0.85)
     mild = (uses >= 3) & (lift >= 0.5)
     return F.when(strong, STRONG).when(mild, MILD).otherwise(0).cast("byte")
 
 
 def _learn_lexicon(sample: DataFrame, known_terms: Sequence[str], max_terms: int) -> Lexicon:
     """One edition without each fold, and a last one from all of them."""
-    base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    sizes = sample.agg(F.count_if("toxic"), F.count("*")).first()
     outputs = "terms array<struct<term: string, uses: long>>"
     listed = annotate(sample, [F.col("text")], outputs, lambda: term_counts)
     toxic_uses = f"IF(toxic, LEAST(uses, {_MAX_USES}), 0)"
@@ -97,7 +99,7 @@ def _learn_lexicon(sample: DataFrame, known_terms: Sequence[str], max_terms: int
         listed.select("toxic", "fold", F.inline("terms"))
         .groupBy("term")
         .agg(F.count_if("toxic").alias("support"), *sums)
-        .withColumn("tiers", F.array(*(_tier(edition, base_rate) for edition in range(FOLDS + 1))))
+        .withColumn("tiers", F.array(*(_tier(edition, *sizes) for edition in range(FOLDS + 1))))
         .where(F.array_max("tiers") > 0)
         .orderBy(F.desc("support"), "term")
         .limit(max_terms)
