@@ -31,13 +31,22 @@ def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.loc[keys.sort_values(list(keys.columns)).index].reset_index(drop=True)
 
 
+def _in_type_of(actual: pd.Series, expected: pd.Series) -> pd.Series:
+    """The expected values in the actual type, which must be able to hold them unchanged."""
+    converted = expected.astype(actual.dtype)
+    unchanged = (converted == expected) | (converted.isna() & expected.isna())
+    assert unchanged.all(), f"{actual.name} is {actual.dtype}, which loses the expected values"
+    return converted
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both tables have the same columns and, up to order and float noise, the same rows."""
     actual, expected = (frame(rows).reset_index(drop=True) for rows in (actual, expected))
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
     if len(actual):
-        expected = expected.astype(actual.dtypes.to_dict())
+        for name in actual.columns[actual.dtypes != expected.dtypes]:
+            expected[name] = _in_type_of(actual[name], expected[name])
         pd.testing.assert_frame_equal(
             _in_order(actual), _in_order(expected), rtol=tolerance, atol=tolerance
         )

@@ -16,6 +16,7 @@ from farecraft.queries.trips_sql import UNION_TRIP_FILES, trimmed, valid_trips_o
 from farecraft.settings import DEFAULTS
 from tests.compare import assert_same_rows, frame, run_sql
 from tests.dense import NEGBIN_FEATURES, DenseModel, errors
+from tests.schemas import assert_declared_columns
 
 
 class Expected:
@@ -98,6 +99,7 @@ def expected(data, data_dirs):
 
 @pytest.fixture
 def found(result_of, query, data):
+    assert_declared_columns(query, result_of(query, data))
     return frame(result_of(query, data))
 
 
@@ -415,4 +417,5 @@ def test_all_stages(found, expected):
     ],
 )
 def test_without_any_trips(result_of, query, rows):
+    assert_declared_columns(query, result_of(query, "empty"))
     assert sorted(tuple(row.values()) for row in result_of(query, "empty").to_pylist()) == rows

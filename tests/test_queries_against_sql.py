@@ -7,6 +7,7 @@ import pytest
 
 from farecraft import queries
 from tests.compare import assert_same_rows, run_sql
+from tests.schemas import assert_declared_columns
 
 
 def queries_with_sql():
@@ -23,4 +24,5 @@ def queries_with_sql():
 @pytest.mark.parametrize("data", ["given", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_its_sql(result_of, data_dirs, query, sql, data):
+    assert_declared_columns(query, result_of(query, data))
     assert_same_rows(result_of(query, data), run_sql(sql, data_dirs[data]))
