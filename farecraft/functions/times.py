@@ -12,16 +12,21 @@ def wall_clock(moment: date) -> Column:
 
 
 def hour_floor(time: str) -> Column:
-    """The start of the clock hour. Spark leaves out rows whose time is null.
+    """The start of the clock hour, or null for a null time.
 
     ``date_trunc`` would go through the session zone and move the hours that daylight saving
-    skips. A tumbling window is plain integer arithmetic, and several times faster too.
+    skips. A tumbling window is plain integer arithmetic, and several times faster too. It would
+    drop the rows without a time, so it is given a stand-in for those.
     """
-    return F.window(time, "1 hour")["start"]
+    never_null = F.coalesce(time, wall_clock(date(1970, 1, 1)))
+    return F.when(F.isnotnull(time), F.window(never_null, "1 hour")["start"])
 
 
 def _on_whole_second(time: str) -> str:
-    """A time hashes as its count of microseconds, and ``xxhash64`` is one-to-one on those."""
+    """A time hashes as its count of microseconds, and ``xxhash64`` is one-to-one on those.
+
+    Should Spark ever hash times another way, this is false and only the shortcut is lost.
+    """
     return f"xxhash64(`{time}`) = xxhash64(unix_timestamp(`{time}`) * 1000000)"
 
 

@@ -88,7 +88,7 @@ def trip_duration(trips: DataFrame) -> DataFrame:
 
 
 def hour_bucket(trips: DataFrame) -> DataFrame:
-    """Add ``pickup_hour``. Trips without a pickup time belong to no hour and are left out."""
+    """Add ``pickup_hour``, which is null for a trip without a pickup time."""
     return trips.withColumn("pickup_hour", hour_floor(PICKUP))
 
 

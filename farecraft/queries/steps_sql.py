@@ -25,8 +25,7 @@ def _per_cell(columns: str, cells: str) -> str:
 
 
 def _per_pickup(columns: str) -> str:
-    return f"""
-    SELECT tpep_pickup_datetime, {columns} FROM ({CHECKED_TRIPS}) WHERE pickup_hour IS NOT NULL"""
+    return f"SELECT tpep_pickup_datetime, {columns} FROM ({CHECKED_TRIPS})"
 
 
 # Reading and writing

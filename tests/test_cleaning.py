@@ -82,3 +82,10 @@ def test_the_trim_drops_prices_outside_inclusive_bounds(spark, prices, bounds, k
     assert cleaning.price_bounds(cleaning.valid_trips(trips)) == pytest.approx(bounds)
     assert quality.census_bounds(quality.trip_census(trips)) == pytest.approx(bounds)
     assert cleaning.clean_trips(trips).count() == kept
+
+
+def test_calendar_columns_keep_trips_without_a_pickup(spark):
+    trips = trip_table(spark, [trip("2023-01-07 08:30"), trip(**{PICKUP: None})]).select(PICKUP)
+    parts = cleaning.calendar_parts(cleaning.hour_bucket(trips))
+    found = cleaning.calendar_flags(parts, [5], [8]).sort(PICKUP).drop(PICKUP).collect()
+    assert found == [(None,) * 5, (datetime(2023, 1, 7, 8), 8, 5, 1, 1)]
