@@ -164,20 +164,23 @@ class _Search:
         if np.isfinite(terms).all() and loss <= self._best_loss + settings.tolerance * scale:
             self._best, self._best_loss = point, loss
             downhill = terms[1 : 1 + width] - self._ridge * point
-            curvature = terms[1 + width :].reshape(width, width) + np.diag(self._ridge)
+            curvature = terms[1 + width : -1].reshape(width, width) + np.diag(self._ridge)
             invert = np.linalg.inv if estimate.objective.ridge else self._data.invert
             step = invert(curvature) @ downhill
             estimate.shared = point + step
             # The gain that the step promises is about the squared change in all log predictions.
             promised = step @ downhill
-            estimate.converged = bool(promised <= settings.tolerance**2 * (self._data.cells + loss))
+            settled = bool(promised <= settings.tolerance**2 * (self._data.cells + loss))
         else:
-            estimate.shared = (self._best + point) / 2
+            estimate.shared, settled = (self._best + point) / 2, False
 
+        unfinished_zones = int(terms[-1])
+        estimate.converged = settled and not unfinished_zones
         stuck = np.array_equal(estimate.shared, point)
-        if not (estimate.converged or stuck or estimate.iterations >= settings.max_iterations):
+        if not (settled or stuck or estimate.iterations >= settings.max_iterations):
             return True
         if not estimate.converged:
             estimate.shared = self._best
-            log.warning("a fit stopped unconverged after %d iterations", estimate.iterations)
+            message = "a fit stopped unconverged after %d iterations, with %d zones unfinished"
+            log.warning(message, estimate.iterations, unfinished_zones)
         return False

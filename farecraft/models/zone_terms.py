@@ -74,7 +74,10 @@ class ZoneBatch:
 
 
 class ZoneFit:
-    """A batch with its level ``effects`` and zone ``slopes`` optimal for given shared ones."""
+    """A batch with its level ``effects`` and zone ``slopes`` optimal for given shared ones.
+
+    ``unfinished_zones`` counts the zones that were still moving when the steps ran out.
+    """
 
     def __init__(self, cells: ZoneBatch, objective: Objective, shared: np.ndarray) -> None:
         self.cells, self.objective = cells, objective
@@ -93,7 +96,8 @@ class ZoneFit:
             self.effects += damping[cells.level_zone] * effect_step
             self.slopes += damping * slope_step
             log_mu += damping[cells.zone] * change
-            if not reach.max() > _LOCAL_TOLERANCE:
+            self.unfinished_zones = np.count_nonzero(reach > _LOCAL_TOLERANCE)
+            if not self.unfinished_zones:
                 break
         self.mu = np.exp(log_mu)
 
@@ -144,14 +148,15 @@ class ZoneFit:
         return 2 * np.sum(y * np.log(y / mu) - excess)
 
     def newton_terms(self) -> np.ndarray:
-        """The penalised loss, then its negated gradient and its Hessian, in one flat array."""
+        """The penalised loss, its negated gradient, its Hessian and the unfinished zones, flat."""
         _, ridge, slope_ridge = self.objective
         penalty = ridge * self.effects @ self.effects
         if slope_ridge < math.inf:
             penalty += slope_ridge * self.slopes @ self.slopes
         score, weight = self._score_and_curvature()
         loss = (self.deviance() + penalty) / 2
-        return np.r_[loss, score @ self.cells.regressors, self._shared_curvature(weight).ravel()]
+        downhill, curvature = score @ self.cells.regressors, self._shared_curvature(weight)
+        return np.r_[loss, downhill, curvature.ravel(), self.unfinished_zones]
 
     def information(self) -> np.ndarray:
         """The expected information of the shared coefficients, allowing for the level effects."""

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
 from farecraft import Settings
-from farecraft.models import demand
+from farecraft.models import demand, zone_terms
 from farecraft.models.demand import DemandModel, fit_negbin, fit_poisson, predict_demand
 from farecraft.models.dispersion import estimate_dispersion
 from tests.compare import assert_same_rows, frame
@@ -116,6 +116,13 @@ def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
     assert "unconverged" in caplog.text
 
 
+def test_a_fit_whose_zones_run_out_of_steps_says_so(spark, monkeypatch):
+    cells, few_rounds = table(spark, made_up_cells(2, 2, 20)), Settings(max_iterations=12)
+    assert fit_negbin(cells, few_rounds).converged
+    monkeypatch.setattr(zone_terms, "_MAX_LOCAL_STEPS", 1)
+    assert not fit_negbin(cells, few_rounds).converged
+
+
 def test_a_stored_model_is_whole_or_absent(spark, tmp_path):
     cells = table(spark, made_up_cells(zones=3, hours=2, days=5))
     model = fit_poisson(cells)
