@@ -1,8 +1,12 @@
 """CSV exports for spreadsheets and dashboards, and reading them back unchanged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farecraft.sources.files import publish_only_part, staging_folder
+
 # RFC 4180 quoting with a header. Spark's defaults would escape by backslash and trim labels.
 _DIALECT = {
     "header": True,
@@ -18,6 +22,14 @@ def export_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+def export_csv_file(rows: DataFrame, folder: str, name: str, order: Sequence[str] = ()) -> None:
+    """Replace the single file ``folder/name``. One task writes it, so its rows must be bounded."""
+    single = rows.coalesce(1)
+    with staging_folder(rows.sparkSession, folder) as staged:
+        export_csv(single.sortWithinPartitions(*order) if order else single, staged)
+        publish_only_part(rows.sparkSession, staged, f"{folder}/{name}")
+
+
 def read_export(
     spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = False
 ) -> DataFrame:

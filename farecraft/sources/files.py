@@ -1,10 +1,13 @@
-"""Small JSON records and staging folders, on any file system that Spark itself can write to."""
+"""Paths, small JSON records and staging folders, on any file system that Spark can reach."""
 
 import json
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,6 +34,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def literal_pattern(uri: str) -> str:
+    """The path by which Spark reads exactly this URI, whatever characters it holds."""
+    return _escaped(unquote(uri))
+
+
+def _matches(spark: SparkSession, pattern: str) -> tuple[JavaObject, list[JavaObject]]:
+    file_system, location = _locate(spark, pattern)
+    return file_system, [status.getPath() for status in file_system.globStatus(location) or ()]
+
+
+def canonical_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """One absolute spelling for each file or folder that a path or pattern names."""
+    found = []
+    for path in _matches(spark, pattern)[1]:
+        scheme, _, rest = path.toString().partition(":")
+        found.append(_escaped(f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}"))
+    if not found:
+        raise FileNotFoundError(f"nothing at {pattern}")
+    return found
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files that a path or pattern names, with those inside folders."""
+    file_system, paths = _matches(spark, pattern)
+    return sum(file_system.getContentSummary(path).getLength() for path in paths)
+
+
+def _rename_over(spark: SparkSession, source: JavaObject, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, source, location, options)
+
+
+def publish_only_part(spark: SparkSession, folder: str, target: str) -> None:
+    """Give the single part file that Spark wrote into a folder its lasting name."""
+    (part,) = _matches(spark, f"{_escaped(folder)}/part-*")[1]
+    _rename_over(spark, part, target)
+
+
 def _contents(file_system: JavaObject, location: JavaObject) -> bytes:
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
@@ -56,16 +110,13 @@ def write_record(spark: SparkSession, path: str, value: Any) -> None:
     draft = location.suffix(_DRAFT)
     with closing(file_system.create(draft, True)) as stream:
         stream.write(json.dumps(value, indent=2, default=str).encode())
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, draft, location, options)
+    _rename_over(spark, draft, path)
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder inside ``parent``. It is removed on success and kept after a failure."""
-    path = f"{parent}/{uuid.uuid4().hex}"
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
     yield path
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)

@@ -1,15 +1,13 @@
 """Read trip files of differing layouts into one declared schema."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farecraft.runtime import concurrently
-from farecraft.sources.files import is_file
+from farecraft.sources.layouts import Scan, scan_layouts
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -106,8 +104,8 @@ def has_payment_type(trips: DataFrame) -> bool:
 
 
 def union_trips(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables of normalized trips, repeats included."""
-    stacked = reduce(DataFrame.unionByName, tables)
+    """Stack tables of normalized trips, repeats included. Extra columns are null where absent."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
     recorded = any(map(has_payment_type, tables))
     return stacked.withMetadata("payment_type", {} if recorded else _NOT_RECORDED)
 
@@ -117,38 +115,41 @@ def _with_source_record(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SOURCE_RECORD, F.to_json(F.struct("*"), options))
 
 
+def _as_trips(scan: Scan, extras: Sequence[str], keep_record: bool) -> DataFrame:
+    """One layout's trips, followed by those of the ``extras`` that it has in any case."""
+    present = {name.lower(): name for name in scan.rows.columns if name.lower() not in TRIP_TYPES}
+    kept = {present[name.lower()]: name for name in extras if name.lower() in present}
+    rows = _with_source_record(scan.rows) if keep_record else scan.rows
+    keep = [*kept, SOURCE_RECORD] if keep_record else list(kept)
+    return normalize_types(rows, scan.source, keep).withColumnsRenamed(kept)
+
+
 def scan_tolerant(spark: SparkSession, path: str, keep_extras: bool = False) -> DataFrame:
-    """Read one Parquet file, or a folder of files with one layout, as trips.
+    """Read a Parquet file, folder or pattern as trips, checking each file's columns first.
 
-    With ``keep_extras``, the file's other columns and the ``SOURCE_RECORD`` follow.
+    With ``keep_extras``, all other columns of any file and the ``SOURCE_RECORD`` follow.
     """
-    rows = spark.read.parquet(path)
-    if not keep_extras:
-        return normalize_types(rows, path)
-    extras = [name for name in rows.columns if name.lower() not in TRIP_TYPES]
-    return normalize_types(_with_source_record(rows), path, [*extras, SOURCE_RECORD])
+    return union_trips(
+        [
+            _as_trips(scan, scan.rows.columns if keep_extras else (), keep_record=keep_extras)
+            for scan in scan_layouts(spark, [path])
+        ]
+    )
 
 
-def union_files(spark: SparkSession, paths: Sequence[str], keep_record: bool = False) -> DataFrame:
-    """Read any list of trip files or folders as one table, with the ``SOURCE_RECORD`` if asked.
+def union_files(
+    spark: SparkSession, paths: Sequence[str], keep: Sequence[str] = (), keep_record: bool = False
+) -> DataFrame:
+    """Read any list of trip files, folders and patterns as one table.
 
-    Every path is checked for the required columns before any data is read. Files with the same
+    The ``keep`` columns follow, null for files without them, and the ``SOURCE_RECORD`` if asked.
+    Every file is checked for the required columns before any data is read. Files with the same
     layout share a scan, so the plan grows with the number of layouts, not of files.
     """
     if not paths:
         raise ValueError("no trip files given")
-
-    def layout(path: str) -> tuple[T.StructType, str | None]:
-        # A folder may be partitioned in its own way, so it gets a scan to itself.
-        return spark.read.parquet(path).schema, None if is_file(spark, path) else path
-
-    def scan(schema: T.StructType, group: list[str]) -> DataFrame:
-        rows, source = spark.read.schema(schema).parquet(*group), ", ".join(group)
-        if keep_record:
-            return normalize_types(_with_source_record(rows), source, [SOURCE_RECORD])
-        return normalize_types(rows, source)
-
-    groups = defaultdict(list)
-    for path, found in zip(paths, concurrently(spark, *(partial(layout, path) for path in paths))):
-        groups[found].append(path)
-    return union_trips([scan(schema, group) for (schema, _), group in groups.items()])
+    trips = union_trips([_as_trips(scan, keep, keep_record) for scan in scan_layouts(spark, paths)])
+    if absent := [name for name in keep if name not in trips.columns]:
+        raise MissingColumnError(f"no file has the column {', '.join(absent)}")
+    order = dict.fromkeys([*TRIP_COLUMNS, *keep, *trips.columns])
+    return trips.select(*(f"`{name}`" for name in order))
