@@ -1,51 +1,62 @@
 """Exact medians of very many groups, some of which may be far too large for one task.
 
-An ordinary group has its values gathered and sorted. For a crowded one, histograms first narrow
-down the *bracket* of values that holds its middle, and only that bracket is gathered. A histogram
-pass shuffles bin counts, not values, and shrinks a bracket about a thousandfold.
+The input lists each value with its count, so repeats cost nothing. An ordinary group has its
+listings sorted by one task. For a crowded one, histograms first narrow down the *bracket* of values
+that holds its middle, and only that bracket is sorted. A histogram pass reads only the crowded
+groups, shuffles bin counts, and shrinks a bracket about a thousandfold.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farecraft.operators.lookup import Lookup
+from farecraft.runtime import materialize
 
-# The most values of one group that a task is asked to hold and sort.
+# The most listings of one group that a task is asked to sort.
 MAX_GATHERED = 100_000
 BINS = 1024
 
-# The zero-based positions of a group's two middle values, which are the same for an odd size.
-_LOWER, _UPPER = "((size - 1) div 2)", "(size div 2)"
+# Whether ``n`` sorted values from position ``start`` on include one of the two middle ones.
+_HOLDS_MIDDLE = "start <= size div 2 AND (size - 1) div 2 < start + n"
 
 
 def value_span(column: str) -> list[Column]:
-    """Aggregates: a group's ``size``, ``lo`` and ``hi``, which ``exact_medians`` starts from."""
-    return [F.count(column).alias("size"), F.min(column).alias("lo"), F.max(column).alias("hi")]
+    """Aggregates over value counts: a group's ``size``, ``listings``, ``lo`` and ``hi``."""
+    return [
+        F.sum("n").alias("size"),
+        F.count("*").alias("listings"),
+        F.min(column).alias("lo"),
+        F.max(column).alias("hi"),
+    ]
 
 
-def exact_medians(rows: DataFrame, column: str, keys: list[str], spans: DataFrame) -> DataFrame:
-    """The ``median`` of a column without nulls, for each group of ``keys``.
+def exact_medians(counts: DataFrame, column: str, keys: list[str], spans: DataFrame) -> DataFrame:
+    """The ``median`` for each group of ``keys``, from stored counts (``n``) of non-null values.
 
-    ``spans`` holds each group's ``value_span``, so that it can come from an aggregation that the
-    caller needs anyway.
+    A value may be listed repeatedly. ``spans`` holds each group's ``value_span``, so that it can
+    come from an aggregation that the caller needs anyway.
     """
-    values = rows.select(*keys, F.col(column).alias("x"))
-    crowded = spans.where(F.col("size") > MAX_GATHERED)
+    values = counts.select(*keys, F.col(column).alias("x"), "n")
+    crowded = spans.where(F.col("listings") > MAX_GATHERED)
     if crowded.isEmpty():
-        return _middle_of_sorted(values, keys, size="count(x)", below="0")
+        return _middle_of_sorted(values, keys)
 
     brackets = Lookup(
-        crowded.selectExpr(*keys, "size", "lo", "hi", "0L AS below", "size AS inside"), keys
+        crowded.selectExpr(*keys, "size", "lo", "hi", "0L AS below", "listings AS inside"), keys
     )
+    ordinary, values = brackets.unlisted(values), materialize(brackets.listed(values))
     too_wide = F.col("inside") > MAX_GATHERED
     while not brackets.table.where(too_wide).isEmpty():
         inside = brackets.attach(values).where(too_wide).where("x BETWEEN lo AND hi")
         brackets = Lookup(brackets.table.where(~too_wide).unionByName(_narrow(inside, keys)), keys)
 
-    gathered = brackets.attach(values).where("size IS NULL OR inside > 0 AND x BETWEEN lo AND hi")
-    found = brackets.table.where("inside = 0").selectExpr(*keys, "(lo + hi) / 2 AS median")
-    size, below = "coalesce(max(size), count(x))", "coalesce(max(below), 0)"
-    return found.unionByName(_middle_of_sorted(gathered, keys, size, below))
+    narrowed = brackets.attach(values).where("inside > 0 AND x BETWEEN lo AND hi")
+    return (
+        brackets.table.where("inside = 0")
+        .selectExpr(*keys, "(lo + hi) / 2 AS median")
+        .unionByName(_middle_of_sorted(narrowed, keys, bracketed=True))
+        .unionByName(_middle_of_sorted(ordinary, keys))
+    )
 
 
 def _narrow(inside: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,28 +67,39 @@ def _narrow(inside: DataFrame, keys: list[str]) -> DataFrame:
     """
     slot = F.expr(f"if(x = hi, {BINS}, floor((x - lo) / (hi - lo) * {BINS - 1})) AS slot")
     bins = inside.groupBy(*keys, "size", "below", slot).agg(
-        F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("greatest")
+        F.sum("n").alias("n"),
+        F.count("*").alias("listings"),
+        F.min("x").alias("least"),
+        F.max("x").alias("greatest"),
     )
     through_here = F.sum("n").over(Window.partitionBy(*keys).orderBy("slot"))
     return (
         bins.withColumn("start", F.col("below") + through_here - F.col("n"))
-        .where(f"start <= {_UPPER} AND {_LOWER} < start + n")
+        .where(_HOLDS_MIDDLE)
         .groupBy(*keys, "size")
         .agg(
             F.expr("if(count(*) = 1, min(least), min(greatest)) AS lo"),
             F.expr("if(count(*) = 1, max(greatest), max(least)) AS hi"),
             F.expr("min(start) AS below"),
-            F.expr("if(count(*) = 1 AND min(least) < max(greatest), sum(n), 0) AS inside"),
+            F.expr("if(count(*) = 1 AND min(least) < max(greatest), sum(listings), 0) AS inside"),
         )
     )
 
 
-def _middle_of_sorted(values: DataFrame, keys: list[str], size: str, below: str) -> DataFrame:
-    """Sort each group's values, of which the ``below`` smallest are absent, and take the middle."""
-    groups = values.groupBy(*keys).agg(
-        F.sort_array(F.collect_list("x")).alias("xs"),
-        F.expr(size).alias("size"),
-        F.expr(below).alias("below"),
+def _middle_of_sorted(values: DataFrame, keys: list[str], bracketed: bool = False) -> DataFrame:
+    """Sort each group's listings and take the middle.
+
+    A ``bracketed`` group states its ``size``, and how many absent values lie ``below`` these.
+    """
+    ascending = Window.partitionBy(*keys).orderBy("x")
+    through_here, whole_group = (
+        F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    size, below = (F.col("size"), F.col("below")) if bracketed else (whole_group, F.lit(0))
+    return (
+        values.withColumns({"size": size, "start": below + through_here - F.col("n")})
+        .where(_HOLDS_MIDDLE)
+        .groupBy(*keys)
+        .agg(F.expr("(min(x) + max(x)) / 2 AS median"))
     )
-    middle = f"(xs[int({_LOWER} - below)] + xs[int({_UPPER} - below)]) / 2"
-    return groups.selectExpr(*keys, f"{middle} AS median")

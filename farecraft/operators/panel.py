@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farecraft.keys import CELL
 from farecraft.operators.cleaning import PRICE, calendar_flags, calendar_parts
 from farecraft.operators.medians import exact_medians, value_span
-from farecraft.runtime import materialize
+from farecraft.runtime import materialize, stored
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.trips import has_payment_type
 
@@ -29,6 +29,10 @@ PANEL_TYPES = {
     "low_trips_flag": "int",
 }
 PANEL_INPUTS = [*CELL, PRICE, "trip_distance", "trip_duration_min", "payment_type"]
+PRICE_SUMS_SCHEMA = (
+    f"pickup_hour timestamp_ntz, pulocationid bigint, {PRICE} double, n bigint, miles double, "
+    "minutes double, n_share_cash bigint, n_share_card bigint"
+)
 
 # The meter's payment_type code behind each share.
 PAYMENT_CODES = {"share_cash": 2, "share_card": 1}
@@ -49,24 +53,28 @@ def low_volume_flag(cells: DataFrame, threshold: int) -> DataFrame:
     return cells.withColumn("low_trips_flag", (F.col("trips") < threshold).cast("int"))
 
 
-def _cells(trips: DataFrame, settings: Settings, *further: Column) -> DataFrame:
-    """Every panel column but the median. Calendar columns are derived per cell, not per trip."""
+def _with_flags(cells: DataFrame, settings: Settings) -> DataFrame:
+    """Add the calendar columns, per cell and not per trip, and the low-volume flag."""
     return (
-        trips.groupBy(*CELL)
-        .agg(
-            F.avg(PRICE).alias("avg_fare_per_mile"),
-            F.avg("trip_distance").alias("avg_distance"),
-            F.avg("trip_duration_min").alias("avg_duration_min"),
-            F.count("*").alias("trips"),
-            *payment_mix(trips),
-            *further,
-        )
-        .transform(calendar_parts)
+        cells.transform(calendar_parts)
         .transform(calendar_flags, settings.weekend_days, settings.rush_hours)
         .transform(low_volume_flag, settings.low_volume_trips)
     )
 
 
+def _cells(trips: DataFrame, settings: Settings, *further: Column) -> DataFrame:
+    """Every panel column but the median."""
+    cells = trips.groupBy(*CELL).agg(
+        F.avg(PRICE).alias("avg_fare_per_mile"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("trip_duration_min").alias("avg_duration_min"),
+        F.count("*").alias("trips"),
+        *payment_mix(trips),
+        *further,
+    )
+    return _with_flags(cells, settings)
+
+
 def mean_panel(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel without its median, which is all that the models and the policy need.
 
@@ -83,8 +91,32 @@ def approx_median_panel(
     return _cells(trips, settings, median.alias(MEDIAN)).select(*PANEL_TYPES)
 
 
+def price_sums(trips: DataFrame) -> DataFrame:
+    """Counts and sums per cell and price: all that the full panel needs to know of the trips.
+
+    They can still be trimmed by price, and those of several deliveries stack to their union's.
+    """
+    sums = ["count(*) AS n", "sum(trip_distance) AS miles", "sum(trip_duration_min) AS minutes"]
+    paid = "payment_type" if has_payment_type(trips) else "NULL"
+    sums += [f"count_if({paid} = {code}) AS n_{share}" for share, code in PAYMENT_CODES.items()]
+    return trips.groupBy(*CELL, PRICE).agg(*map(F.expr, sums))
+
+
+def panel_of_sums(sums: DataFrame, records_payments: bool, settings: Settings) -> DataFrame:
+    """The full panel from stored ``price_sums``, with medians that are exact for any cell size."""
+    payers = "sum(n)" if records_payments else "double(NULL)"
+    means = [
+        f"sum({PRICE} * n) / sum(n) AS avg_fare_per_mile",
+        "sum(miles) / sum(n) AS avg_distance",
+        "sum(minutes) / sum(n) AS avg_duration_min",
+        "sum(n) AS trips",
+        *(f"sum(n_{share}) / {payers} AS {share}" for share in PAYMENT_CODES),
+    ]
+    cells = materialize(sums.groupBy(*CELL).agg(*map(F.expr, means), *value_span(PRICE)))
+    medians = exact_medians(sums, PRICE, CELL, cells).withColumnRenamed("median", MEDIAN)
+    return _with_flags(cells.join(medians, CELL), settings).select(*PANEL_TYPES)
+
+
 def zone_hour_panel(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The full panel, with medians that are exact however many trips a cell has."""
-    cells = materialize(_cells(trips, settings, *value_span(PRICE)))
-    medians = exact_medians(trips, PRICE, CELL, cells).withColumnRenamed("median", MEDIAN)
-    return cells.join(medians, CELL).select(*PANEL_TYPES)
+    """The full panel, from a single scan of the trips."""
+    return panel_of_sums(stored(price_sums(trips)), has_payment_type(trips), settings)

@@ -14,7 +14,7 @@ from farecraft.operators import lookup, medians, quantiles
 from farecraft.operators.profiling import describe_columns
 from farecraft.operators.quantiles import exact_quantiles
 from farecraft.operators.ranking import number_rows
-from farecraft.runtime import literal_table
+from farecraft.runtime import literal_table, materialize
 from tests.compare import assert_same_rows
 
 PROBS = [0, 0.01, 0.25, 0.5, 0.99, 1]
@@ -67,8 +67,11 @@ def test_quantiles_of_values_that_crowd_one_bin(samples, monkeypatch, name, bins
 def test_medians_whether_or_not_groups_are_crowded(samples, monkeypatch, gathered, broadcast):
     monkeypatch.setattr(medians, "MAX_GATHERED", gathered)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast)
-    spans = samples.groupBy("name").agg(*medians.value_span("x"))
-    found = medians.exact_medians(samples, "x", ["name"], spans).collect()
+    # Counted in four parts, so that values come with counts and are also listed repeatedly.
+    parts = samples.repartition(4).withColumn("part", F.spark_partition_id())
+    counts = materialize(quantiles.value_counts(parts, "x", by=["name", "part"]))
+    spans = counts.groupBy("name").agg(*medians.value_span("x"))
+    found = medians.exact_medians(counts, "x", ["name"], spans).collect()
     assert sorted(found) == sorted((k, statistics.median(v)) for k, v in hard_samples().items())
 
 

@@ -2,11 +2,12 @@
 
 import pytest
 
-from farecraft.operators import profiling
+from farecraft.operators import medians, profiling
 from farecraft.operators.cleaning import valid_trips
 from farecraft.operators.panel import zone_hour_panel
 from farecraft.runtime import literal_table
 from tests.made_up import trip, trip_table
+from tests.scans import counting_scans
 
 
 def cells_of(spark, trips):
@@ -18,6 +19,16 @@ def test_price_is_a_mean_of_ratios(spark):
     assert (cell.avg_fare_per_mile, cell.median_fare_per_mile) == (6.25, 6.25)
 
 
+@pytest.mark.parametrize("gathered", [medians.MAX_GATHERED, 2])
+def test_trips_are_read_once_even_if_a_cell_is_crowded(spark, monkeypatch, gathered):
+    monkeypatch.setattr(medians, "MAX_GATHERED", gathered)
+    rows = [trip(fare_amount=fare) for fare in (2.0, 2.0, 2.0, 4.0, 6.0, 8.0)]
+    trips, scans = counting_scans(trip_table(spark, [*rows, trip(pulocationid=2)]))
+    cells = zone_hour_panel(valid_trips(trips)).collect()
+    assert sorted(cell.median_fare_per_mile for cell in cells) == [1.5, 5]
+    assert scans() == 1
+
+
 def test_other_and_unknown_payments_stay_in_the_denominator(spark):
     (cell,) = cells_of(spark, [trip(payment_type=kind) for kind in (1, 2, 3, None)])
     assert (cell.share_cash, cell.share_card) == (0.25, 0.25)
