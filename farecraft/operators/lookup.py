@@ -19,7 +19,9 @@ class Lookup:
     is shared between tasks; adaptive execution splits whatever skew is left. Null keys match.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], salts: int = 16) -> None:
+    SALTS = 16
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], salts: int = SALTS) -> None:
         self.table = materialize(table)
         self.size = self.table.count()
         self._keys = list(keys)
@@ -43,8 +45,10 @@ class Lookup:
         else:
             keys = [*self._keys, "_salt"]
             table = self.table.withColumn("_salt", F.explode(F.lit(list(range(self._salts)))))
-            # A hash of the row, unlike a random number, is the same when a task is retried.
-            rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(self._salts)))
+            # Unlike a random number, this hash is the same when a task is retried. The task's own
+            # number spreads even rows that are alike in every column.
+            spread = F.hash(F.spark_partition_id(), *rows.columns)
+            rows = rows.withColumn("_salt", F.pmod(spread, F.lit(self._salts)))
         aliases = {key: f"_lookup_{key}" for key in keys}
         same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
         joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
