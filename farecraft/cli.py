@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 from farecraft.plans import stages
 from farecraft.plans.full_run import forget_finished, run_all_stages
-from farecraft.plans.monthly_load import MonthlyLoader
+from farecraft.plans.monthly_load import LoadRefusedError, MonthlyLoader
 from farecraft.plans.workspace import PANEL, Workspace
 from farecraft.runtime import build_session
 from farecraft.settings import DEFAULTS, Settings
-from farecraft.sources.trips import MissingColumnError, scan_tolerant, union_files
+from farecraft.sources.trips import MissingColumnError, union_files
 
 COMMANDS_WITH_FILES = {
     "run": "run all five stages, going on from where an earlier run stopped",
@@ -74,7 +74,7 @@ def _run_stage(workspace: Workspace, args: argparse.Namespace) -> None:
     spark = workspace.spark
     if args.command == "load":
         loader = MonthlyLoader(spark, f"{args.output}/loaded", args.settings)
-        history = loader.load_all({path: scan_tolerant(spark, path) for path in args.files})
+        history = loader.load_paths(args.files)
         workspace.store(PANEL, loader.panel())
         history.show(truncate=False)
     elif args.command == "clean":
@@ -92,5 +92,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("farecraft").setLevel(logging.INFO)
     try:
         _execute(build_session(args.master), args)
-    except MissingColumnError as error:
+    except (FileNotFoundError, LoadRefusedError, MissingColumnError) as error:
         parser.error(str(error))

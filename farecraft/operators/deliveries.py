@@ -3,23 +3,33 @@
 Trips have no key. Two rows are the same trip if they agree in the required columns, nulls too.
 """
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.operators.lookup import MAX_BROADCAST_ROWS, Lookup
+from farecraft.runtime import materialize
+from farecraft.sources.tables import BATCH, DAY, day_label
 from farecraft.sources.trips import PICKUP, REQUIRED_COLUMNS
 
+# Trips per word of the Bloom filter. It passes 1% of other rows at the first, 50% at the second.
+TRIPS_PER_WORD, MAX_TRIPS_PER_WORD = 4, 32
+# How many copies of one delivered trip a single task may have to look up.
+COPIES_PER_SALT = 1_000_000
 
-def _possibly_delivered(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored rows that a Bloom filter of the delivery cannot rule out.
 
-    The filter is a table of at most ``MAX_BROADCAST_ROWS`` 64-bit words, in which each delivered
-    trip sets three bits. A delivery of hundreds of millions fills it, and lets every row through.
+def _possibly_delivered(stored: DataFrame, delivered: DataFrame, count: int) -> DataFrame:
+    """The stored rows that a Bloom filter of ``count`` delivered trips cannot rule out.
+
+    The filter is a table of 64-bit words, in which each trip sets three bits. It grows with the
+    delivery while it can be broadcast, and is not built once it would rule out too little.
     """
+    size = min(count // TRIPS_PER_WORD + 1, MAX_BROADCAST_ROWS)
+    if count > size * MAX_TRIPS_PER_WORD:
+        return stored
     digest = f"xxhash64({', '.join(REQUIRED_COLUMNS)})"
-    word = F.expr(f"pmod({digest}, {MAX_BROADCAST_ROWS}) AS word")
+    word = F.expr(f"pmod({digest}, {size}) AS word")
     bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (40, 46, 52))
     words = delivered.groupBy(word).agg(F.expr(f"bit_or({bits}) AS marked"))
     probed = stored.select("*", word).join(F.broadcast(words), "word")
@@ -29,40 +39,39 @@ def _possibly_delivered(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def new_trips(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered rows, repeats included, that are not among the stored trips.
 
-    Few stored trips are shuffled while the delivery is moderate, and none is shuffled twice. Both
-    sides collapse their copies first, so a trip that is repeated very often causes no skew.
+    The stored trips are read once, and few of them are shuffled while the delivery is moderate.
+    Both sides collapse their copies first, so a trip that is repeated very often causes no skew.
     """
-    delivered = delivery.select(*REQUIRED_COLUMNS)
-    suspects = _possibly_delivered(stored.select(*REQUIRED_COLUMNS), delivered)
+    delivered = materialize(delivery.groupBy(*REQUIRED_COLUMNS).count())
+    count, most_copies = delivered.agg(F.count("*"), F.max("count")).first()
+    suspects = _possibly_delivered(stored.select(*REQUIRED_COLUMNS), delivered, count)
     sent_again = (
-        delivered.selectExpr("*", "true AS late")
+        delivered.selectExpr(*REQUIRED_COLUMNS, "true AS late")
         .unionByName(suspects.selectExpr("*", "false AS late"))
         .groupBy(*REQUIRED_COLUMNS)
         .agg(F.expr("min(late) != max(late) AS in_both"))
         .where("in_both")
     )
-    # These can be nearly as many as the delivery's rows, so salting would only multiply them.
-    return Lookup(sent_again, REQUIRED_COLUMNS, salts=1).unlisted(delivery)
+    # These can be nearly as many as the delivery's rows, so they are salted only for a hot trip.
+    salts = min(math.ceil((most_copies or 1) / COPIES_PER_SALT), Lookup.SALTS)
+    return Lookup(sent_again, REQUIRED_COLUMNS, salts).unlisted(delivery)
 
 
-def merge_report(
-    before: DataFrame, delivery: DataFrame, inserted: DataFrame, after: DataFrame
-) -> DataFrame:
-    """Per ``pickup_date``: the rows stored before and after a merge, inserted and skipped."""
-    sides = {"rows_before": before, "sent": delivery, "inserted": inserted, "rows_after": after}
-    tagged = [
-        rows.selectExpr(f"date({PICKUP}) AS day", f"'{side}' AS side")
-        for side, rows in sides.items()
-    ]
-    counts = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("day")
-        .agg(*(F.expr(f"count_if(side = '{side}') AS {side}") for side in sides))
-    )
-    return counts.selectExpr(
-        "coalesce(string(day), 'unknown') AS pickup_date",
-        "rows_before",
-        "inserted",
-        "sent - inserted AS skipped",
-        "rows_after",
+def merge_report(row_counts: DataFrame, batch: int, delivery: DataFrame) -> DataFrame:
+    """Per ``pickup_date``: the rows stored before and after a merge, inserted and skipped.
+
+    ``row_counts`` are those of the table in which the merge became the last ``batch``.
+    """
+    sent = delivery.groupBy(day_label(PICKUP).alias(DAY)).agg(F.count("*").alias("sent"))
+    figures = {
+        "rows_before": f"sum(if({BATCH} < {batch}, count, 0))",
+        "inserted": f"sum(if({BATCH} = {batch}, count, 0))",
+        "skipped": f"sum(sent) - sum(if({BATCH} = {batch}, count, 0))",
+        "rows_after": "sum(count)",
+    }
+    return (
+        row_counts.unionByName(sent, allowMissingColumns=True)
+        .fillna(0, ["count", "sent"])
+        .groupBy(F.col(DAY).alias("pickup_date"))
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )

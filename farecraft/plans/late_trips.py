@@ -3,26 +3,29 @@
 Update the panel first and merge the trips second. Either step may then be stopped or repeated.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.functions.times import month_label
 from farecraft.keys import CELL
-from farecraft.operators.cleaning import PriceBounds, filter_period, trim_percentiles, valid_trips
+from farecraft.operators.cleaning import PriceBounds, trim_percentiles, valid_trips
 from farecraft.operators.deliveries import merge_report, new_trips
 from farecraft.operators.lookup import Lookup
-from farecraft.operators.panel import PANEL_INPUTS, PANEL_TYPES, zone_hour_panel
+from farecraft.operators.panel import PANEL_INPUTS, PANEL_TYPES, panel_of_sums, price_sums
 from farecraft.runtime import materialize
 from farecraft.settings import DEFAULTS, Settings
-from farecraft.sources.tables import AppendTable, KeyedTable
-from farecraft.sources.trips import TRIP_SCHEMA, union_trips
+from farecraft.sources.tables import AppendTable, KeyedTable, days_in
+from farecraft.sources.trips import PICKUP, TRIP_SCHEMA, has_payment_type
 
 
 def trip_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table of uncleaned trips, with one batch per delivery."""
-    return AppendTable(spark, path, TRIP_SCHEMA)
+    """The table of uncleaned trips, with one batch per delivery and a folder per pickup date."""
+    return AppendTable(spark, path, TRIP_SCHEMA, by_day_of=PICKUP)
+
+
+def trips_on_delivered_days(table: AppendTable, delivery: DataFrame) -> DataFrame:
+    """All stored trips that a delivery can repeat or share a cell with. No other day is read."""
+    return table.read(days_in(delivery, PICKUP))
 
 
 def panel_table(spark: SparkSession, path: str, without: tuple[str, ...] = ()) -> KeyedTable:
@@ -33,9 +36,8 @@ def panel_table(spark: SparkSession, path: str, without: tuple[str, ...] = ()) -
 
 def merge_delivery(table: AppendTable, delivery: DataFrame) -> DataFrame:
     """Append the delivery's new trips, and account for the merge by pickup date."""
-    before = table.read()
-    inserted = table.append(new_trips(delivery, before))
-    return merge_report(before, delivery, inserted, table.read())
+    batch = table.append(new_trips(delivery, trips_on_delivered_days(table, delivery)))
+    return merge_report(table.row_counts(), batch, delivery)
 
 
 def upsert_panel(
@@ -44,23 +46,27 @@ def upsert_panel(
     delivery: DataFrame,
     bounds: PriceBounds,
     settings: Settings = DEFAULTS,
+    stored_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the panel of the ``stored`` trips up to date with a delivery, under fixed ``bounds``.
 
-    Touched cells are rebuilt from their trips, not adjusted, which keeps medians exact and makes
-    a repeat harmless. Returns the stored panel with each cell's ``added_trips`` and ``change``.
+    The ``trips_on_delivered_days`` are enough as ``stored``. They are read twice, or once if their
+    ``price_sums`` are at hand. Touched cells are rebuilt, not adjusted, which keeps medians exact
+    and makes a repeat harmless. Returns the stored panel with ``added_trips`` and ``change``.
     """
 
     def clean(trips: DataFrame) -> DataFrame:
-        return trim_percentiles(valid_trips(trips, settings), bounds).select(*PANEL_INPUTS)
+        return trim_percentiles(valid_trips(trips, settings), bounds)
 
-    added = materialize(clean(new_trips(delivery, stored)))
-    touched = Lookup(added.groupBy(*CELL).agg(F.count("*").alias("added_trips")), CELL)
+    added = materialize(price_sums(clean(new_trips(delivery, stored))))
+    touched = Lookup(added.groupBy(*CELL).agg(F.sum("n").alias("added_trips")), CELL)
     if touched.size:
-        # Parquet can skip by a time range, so a delivery of a few days reads only those days.
-        first, last = touched.table.agg(F.min("pickup_hour"), F.max("pickup_hour")).first()
-        nearby = filter_period(stored, first, last + timedelta(hours=1))
-        panel.upsert(zone_hour_panel(union_trips([touched.listed(clean(nearby)), added]), settings))
+        if stored_sums is None:
+            earlier = materialize(price_sums(touched.listed(clean(stored).select(*PANEL_INPUTS))))
+        else:
+            earlier = touched.listed(trim_percentiles(stored_sums, bounds))
+        records_payments = has_payment_type(stored) or has_payment_type(delivery)
+        panel.upsert(panel_of_sums(earlier.unionByName(added), records_payments, settings))
     change = """
         CASE WHEN added_trips = 0 THEN 'unchanged'
              WHEN added_trips = trips THEN 'inserted'

@@ -8,10 +8,11 @@ the bounds are at risk, so each file's valid trips are split by price:
   cut anew after every load.
 
 Should the bounds ever cut into a file's settled range, those trips join the reserve too. The
-bounds themselves come from stored counts by price, so no earlier file is read again.
+bounds come from stored counts by price, and the panel from stored sums by cell and price, of
+which only the touched days are read. Neither needs an earlier file or its settled trips again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -21,15 +22,23 @@ from pyspark.sql import functions as F
 from farecraft.keys import CELL
 from farecraft.operators.cleaning import CLEAN_TRIP_SCHEMA, PRICE, PriceBounds, valid_trips
 from farecraft.operators.lookup import Lookup
-from farecraft.operators.panel import zone_hour_panel
+from farecraft.operators.panel import PRICE_SUMS_SCHEMA, panel_of_sums, price_sums
 from farecraft.operators.quality import quality_funnel, trip_census
 from farecraft.operators.quantiles import quantiles_of_counts
 from farecraft.plans.late_trips import panel_table
-from farecraft.runtime import concurrently, literal_table
+from farecraft.runtime import concurrently, literal_table, stored
 from farecraft.settings import DEFAULTS, Settings
-from farecraft.sources.files import read_record, write_record
-from farecraft.sources.tables import scan_parts, write_table
-from farecraft.sources.trips import has_payment_type
+from farecraft.sources.files import canonical_paths, read_record, write_record
+from farecraft.sources.tables import (
+    BATCH,
+    DAY,
+    days_in,
+    scan_batches,
+    scan_parts,
+    write_batch,
+    write_table,
+)
+from farecraft.sources.trips import has_payment_type, scan_tolerant
 
 # How far inside each trim quantile the settled range starts, as a share of the range between them.
 SAFETY_MARGIN = 0.02
@@ -39,6 +48,15 @@ HISTORY_SCHEMA = (
     "p99 double, cells_added bigint, cells_removed bigint, cells_recounted bigint"
 )
 _CENSUS_SCHEMA = f"reason string, {PRICE} double, n bigint"
+# The settings that decide what is stored, and so must not change from one load to the next.
+_RULES = (
+    "period_start period_end min_minutes max_minutes min_miles trim_lo trim_hi weekend_days "
+    "rush_hours low_volume_trips"
+).split()
+
+
+class LoadRefusedError(RuntimeError):
+    """A load would leave the stored tables different from a full rebuild."""
 
 
 @dataclass
@@ -52,6 +70,7 @@ class _Ledger:
     unsettled: list[int] = field(default_factory=list)
     unfinished: str | None = None
     records_payments: bool = False
+    rules: dict = field(default_factory=dict)
 
 
 class MonthlyLoader:
@@ -60,6 +79,7 @@ class MonthlyLoader:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self._spark, self._folder, self._settings = spark, folder, settings
         self._panel = panel_table(spark, f"{folder}/panel")
+        self._sums_path = f"{folder}/price_sums"
 
     def cleaned_trips(self) -> DataFrame:
         """The stored clean trips."""
@@ -74,6 +94,20 @@ class MonthlyLoader:
         entries = [list(entry.values()) for entry in self._ledger().history]
         return literal_table(self._spark, entries, HISTORY_SCHEMA)
 
+    def load_paths(self, patterns: Sequence[str]) -> DataFrame:
+        """Load the files and folders that are new, however they are spelt; return the ``history``.
+
+        A folder is one load, so a path inside a loaded one, or around it, is refused.
+        """
+        paths = {path for pattern in patterns for path in canonical_paths(self._spark, pattern)}
+        known = paths | {entry["file_month"] for entry in self._ledger().history}
+        for path in known:
+            outer = path
+            while outer := outer.rpartition("/")[0]:
+                if outer in known:
+                    raise LoadRefusedError(f"{path} is also loaded as a part of {outer}")
+        return self.load_all({path: scan_tolerant(self._spark, path) for path in paths})
+
     def load_all(self, files: Mapping[str, DataFrame]) -> DataFrame:
         """Load the named files in order of name, and return the ``history``."""
         for name in sorted(files):
@@ -83,10 +117,11 @@ class MonthlyLoader:
     def load(self, name: str, trips: DataFrame) -> None:
         """Load one file's normalized trips, unless a file of that name is loaded already."""
         ledger = self._ledger()
+        self._agree_on_rules(ledger)
         if any(entry["file_month"] == name for entry in ledger.history):
             return
         if ledger.unfinished not in (None, name):
-            raise RuntimeError(f"the load of {ledger.unfinished} was stopped; repeat it first")
+            raise LoadRefusedError(f"the load of {ledger.unfinished} was stopped; repeat it first")
         load = len(ledger.history)
         previous = ledger.history[-1] if load else {"cells": 0, "p01": None, "p99": None}
         census, bounds, settled = self._count_prices(load, trips)
@@ -104,7 +139,7 @@ class MonthlyLoader:
         shares_appear = has_payment_type(trips) and not ledger.records_payments
         ledger.records_payments |= shares_appear
         moves = self._moves(ledger, PriceBounds(previous["p01"], previous["p99"]), bounds)
-        changes = self._update_panel(ledger, moves, rebuild=shares_appear or not previous["cells"])
+        changes = self._update_panel(ledger, moves, bounds, shares_appear or not previous["cells"])
 
         ledger.history.append(
             {
@@ -121,6 +156,14 @@ class MonthlyLoader:
         ledger.unfinished = None
         self._save(ledger)
 
+    def _agree_on_rules(self, ledger: _Ledger) -> None:
+        """Note the settings of the first load, and refuse others from then on."""
+        ours = {name: getattr(self._settings, name) for name in _RULES}
+        earlier = Settings.from_dict(ledger.rules) if ledger.rules else self._settings
+        if changed := [name for name, value in ours.items() if getattr(earlier, name) != value]:
+            raise LoadRefusedError(f"earlier loads used another {', '.join(changed)}")
+        ledger.rules = ours
+
     def _count_prices(
         self, load: int, trips: DataFrame
     ) -> tuple[DataFrame, PriceBounds, PriceBounds]:
@@ -148,7 +191,7 @@ class MonthlyLoader:
     def _trip_writes(
         self, ledger: _Ledger, valid: DataFrame, settled: PriceBounds, bounds: PriceBounds
     ) -> list[Callable[[], None]]:
-        """Two independent actions that bring the cleaned table up to date."""
+        """Independent actions that bring the cleaned table and the price sums up to date."""
         load, is_settled = len(ledger.history), settled.contain_price()
 
         def cut_tails() -> None:
@@ -156,30 +199,37 @@ class MonthlyLoader:
             reserve = self._trips([*self._earlier_reserve(ledger), self._reserve_part(load)])
             write_table(reserve.where(bounds.contain_price()), self._cleaned_part("tails"))
 
-        return [partial(write_table, valid.where(is_settled), self._cleaned_part(load)), cut_tails]
+        return [
+            partial(write_table, valid.where(is_settled), self._cleaned_part(load)),
+            partial(write_batch, price_sums(valid), self._sums_path, load, "pickup_hour"),
+            cut_tails,
+        ]
 
     def _moves(self, ledger: _Ledger, old: PriceBounds, new: PriceBounds) -> DataFrame:
         """Each cell that trips enter or leave in this load, with its net ``gain`` in trips."""
         load = len(ledger.history)
         was_in, is_in = (bounds.contain_price().cast("int") for bounds in (old, new))
-        arrived = self._trips([self._cleaned_part(load), self._reserve_part(load)])
+        arrived = self._sums(range(load, load + 1))
         earlier = self._trips(self._earlier_reserve(ledger))
-        moves = arrived.select(*CELL, is_in.alias("gain")).unionByName(
+        moves = arrived.select(*CELL, (is_in * F.col("n")).alias("gain")).unionByName(
             earlier.select(*CELL, (is_in - was_in).alias("gain"))
         )
         return moves.where("gain != 0").groupBy(*CELL).agg(F.sum("gain").alias("gain"))
 
-    def _update_panel(self, ledger: _Ledger, moves: DataFrame, rebuild: bool) -> dict[str, int]:
+    def _update_panel(
+        self, ledger: _Ledger, moves: DataFrame, bounds: PriceBounds, rebuild: bool
+    ) -> dict[str, int]:
         """Rebuild the touched cells, or all, and count the changes.
 
         A cell's earlier size is its new size less its gain. The panel as it was stored would not
         tell, since a stopped attempt at this load may have updated it already.
         """
         touched = Lookup(moves, CELL)
-        trips = self._cleaned(len(ledger.history) + 1)
-        if not ledger.records_payments:
-            trips = trips.drop("payment_type")
-        cells = zone_hour_panel(trips if rebuild else touched.listed(trips), self._settings)
+        sums = self._sums(range(len(ledger.history) + 1)).where(bounds.contain_price())
+        if not rebuild:
+            on_touched_days = F.col(DAY).isin(days_in(touched.table, "pickup_hour"))
+            sums = stored(touched.listed(sums.where(on_touched_days).drop(BATCH, DAY)))
+        cells = panel_of_sums(sums, ledger.records_payments, self._settings)
         self._panel.upsert(cells, outdated=touched.table)
         changes = touched.table.join(self._panel.read(), CELL, "left").selectExpr(
             "count_if(trips = gain) AS cells_added",
@@ -205,6 +255,9 @@ class MonthlyLoader:
     def _trips(self, folders: list[str]) -> DataFrame:
         return scan_parts(self._spark, folders, CLEAN_TRIP_SCHEMA)
 
+    def _sums(self, loads: range) -> DataFrame:
+        return scan_batches(self._spark, self._sums_path, loads, PRICE_SUMS_SCHEMA)
+
     def _ledger(self) -> _Ledger:
         return _Ledger(**read_record(self._spark, f"{self._folder}/_ledger.json", {}))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.keys import STUDY_SEGMENT
+from farecraft.operators.lookup import Lookup
 from farecraft.operators.studies import (
     REVISION_SCHEMA,
     current_scenarios,
@@ -11,20 +12,23 @@ from farecraft.operators.studies import (
     usable_revisions,
 )
 from farecraft.runtime import concurrently
+from farecraft.settings import DEFAULTS, Settings
+from farecraft.sources.files import read_record, write_record
 from farecraft.sources.tables import AppendTable, KeyedTable
 
-STUDY_BUCKETS = 8
 
-
-def study_bucket() -> Column:
-    """The partition of a table that is keyed by study."""
-    return F.pmod(F.xxhash64("study_id"), F.lit(STUDY_BUCKETS))
+def study_bucket(spark: SparkSession, table_path: str, settings: Settings) -> Column:
+    """The partition of a table that is keyed by study. Its first use fixes how many there are."""
+    record = f"{table_path}/buckets.json"
+    if (buckets := read_record(spark, record)) is None:
+        write_record(spark, record, buckets := settings.study_buckets)
+    return F.pmod(F.xxhash64("study_id"), F.lit(buckets))
 
 
 class ScenarioStore:
     """Three tables: the ``current`` scenarios, the usable ``history`` and a ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.history = AppendTable(spark, f"{folder}/history", REVISION_SCHEMA)
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{REVISION_SCHEMA}, fault string"
@@ -35,7 +39,7 @@ class ScenarioStore:
             "study_id bigint, zone_seg string, rush_seg int, scenario_id bigint, "
             "eps array<double>, revised_at timestamp_ntz, revisions bigint",
             STUDY_SEGMENT,
-            study_bucket(),
+            study_bucket(spark, f"{folder}/current", settings),
         )
 
     def merge(self, revisions: DataFrame) -> DataFrame:
@@ -49,8 +53,10 @@ class ScenarioStore:
             usable = usable_revisions(revisions)
             _append_unseen(self.history, usable)
             delivered = usable.select(*STUDY_SEGMENT).distinct()
-            latest = current_scenarios(self.history.read())
-            self.current.upsert(latest.join(delivered, STUDY_SEGMENT, "left_semi"))
+            history = self.history.read()
+            if self.history.batch_count() > 1:
+                history = Lookup(delivered, STUDY_SEGMENT).listed(history)
+            self.current.upsert(current_scenarios(history))
 
         def set_aside() -> None:
             checked = revisions.withColumn("fault", revision_fault())

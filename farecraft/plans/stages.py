@@ -50,7 +50,7 @@ def run_clean(workspace: Workspace, trips: DataFrame, settings: Settings = DEFAU
 
     def report_quality() -> None:
         funnel = quality.quality_funnel(census, bounds)
-        workspace.export("quality_report", funnel)
+        workspace.export_file("quality_report", funnel)
         workspace.report("clean", {**dict(funnel.collect()), "trim_bounds": bounds._asdict()})
 
     return concurrently(workspace.spark, store_trips, report_quality)[0]
@@ -134,7 +134,7 @@ def _score_holdout(
 
     def store_metrics() -> DataFrame:
         metrics = workspace.store(MODEL_METRICS, diagnosis(holdout, scored, model, NEGBIN_NAME))
-        workspace.export(MODEL_METRICS, metrics)
+        workspace.export_file(MODEL_METRICS, metrics)
         return metrics
 
     def profile() -> list[dict[str, Any]]:
@@ -180,7 +180,7 @@ def run_price(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
 def export_zone_policy(workspace: Workspace, cell_policy: DataFrame) -> DataFrame:
     """Export the policy per zone, busiest first, and return it in that order."""
     zones = materialize(policy.top_policy_zones(policy.policy_by_zone(cell_policy)))
-    workspace.export("zone_policy", zones)
+    workspace.export_file("zone_policy", zones, order=["volume_rank"])
     return zones
 
 
@@ -189,7 +189,7 @@ def _export_assumptions(workspace: Workspace, settings: Settings) -> None:
     assumed = scenarios.scenario_table(workspace.spark, settings)
     curves = scenarios.scenario_curves(assumed, partitions=1)
     positions = ["eps_position", "factor_position"]
-    workspace.export("segment_policy", scenarios.policy_segments(assumed).coalesce(1))
-    workspace.export(
+    workspace.export_file("segment_policy", scenarios.policy_segments(assumed))
+    workspace.export_file(
         "scenario_curves", curves.sortWithinPartitions(*SEGMENT, *positions).drop(*positions)
     )

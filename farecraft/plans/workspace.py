@@ -2,12 +2,13 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farecraft.sources.exports import export_csv
+from farecraft.sources.exports import export_csv, export_csv_file
 from farecraft.sources.files import read_record, write_record
 from farecraft.sources.tables import scan_table, write_table
 
@@ -45,9 +46,13 @@ class Workspace:
         return f"{self.root}/exports/{name}"
 
     def export(self, name: str, rows: DataFrame) -> None:
-        """Replace an export."""
+        """Replace an export that grows with the data, as a folder of parts."""
         export_csv(rows, self.export_path(name))
 
+    def export_file(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Replace an export whose size the settings bound, as ``exports/<name>.csv``."""
+        export_csv_file(rows, f"{self.root}/exports", f"{name}.csv", order)
+
     def model_path(self, name: str) -> str:
         """The folder of a stored model."""
         return f"{self.root}/models/{name}"

@@ -1,8 +1,9 @@
 """Ready-made queries over a data folder, with the default settings.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame; ``inputs`` lists the folder's tables.
-Queries that store or export something do so in a new folder under ``spark.checkpoint.dir``. For
-an output folder or settings of your own, call the jobs in ``plans`` and ``streaming`` directly.
+Queries that store or export something also take an ``output`` folder, and log where they write:
+by default to a new folder under ``spark.checkpoint.dir``. For settings of your own, call the jobs
+in ``plans`` and ``streaming`` directly.
 
 Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, which the tests compare.
 """

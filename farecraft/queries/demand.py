@@ -73,18 +73,18 @@ def scale_and_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_poisson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every coefficient of the ridge-penalised Poisson baseline."""
     model = demand.fit_poisson(inputs.analysis(spark, data_dir).train)
-    inputs.new_workspace(spark).report("poisson", model.convergence)
+    inputs.workspace(spark, output).report("poisson", model.convergence)
     return model.coefficients()
 
 
-def fit_negbin(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_negbin(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every coefficient of the unpenalised negative-binomial model."""
     model = demand.fit_negbin(inputs.analysis(spark, data_dir).train)
     outcome = {**model.convergence, "redundant_terms": demand.REDUNDANT_TERMS}
-    inputs.new_workspace(spark).report("negbin", outcome)
+    inputs.workspace(spark, output).report("negbin", outcome)
     return model.coefficients().drop("divisor")
 
 
@@ -98,26 +98,30 @@ def negbin_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.NegbinFit(inputs.analysis(spark, data_dir).train).fit_statistics()
 
 
-def estimate_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_dispersion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dispersion that fits the training cells best, beside the assumed value of 1."""
     found = dispersion.estimate_dispersion(inputs.analysis(spark, data_dir).train)
-    inputs.new_workspace(spark).report("dispersion", {"estimate": records(found)})
+    inputs.workspace(spark, output).report("dispersion", {"estimate": records(found)})
     return found.drop("steps", "converged")
 
 
-def predict_holdout_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_holdout_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each holdout cell's demand by the negative-binomial model, stored and loaded again."""
     cells = inputs.analysis(spark, data_dir).cells
-    folder = inputs.new_workspace(spark).model_path("negbin")
+    folder = inputs.workspace(spark, output).model_path("negbin")
     demand.fit_negbin(features.training(cells)).save(folder)
     model = demand.DemandModel.load(spark, folder)
     scored = demand.predict_demand(features.holdout(cells), model, zone_fallback=True)
     return scored.select(*CELL, "trips", "predicted_trips", "fallback_flag")
 
 
-def diagnose_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnose_demand_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The diagnosis job: the negative-binomial model's holdout errors and price slope."""
-    return stages.run_diagnose(inputs.workspace_with_panel(spark, data_dir))
+    return stages.run_diagnose(inputs.workspace_with_panel(spark, data_dir, output))
 
 
 def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:

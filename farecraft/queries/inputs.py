@@ -1,5 +1,6 @@
 """The tables of a data folder, and the intermediate results that many queries start from."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,16 @@ from farecraft.runtime import materialize, scratch_folder
 from farecraft.settings import DEFAULTS
 from farecraft.sources.trips import scan_tolerant
 
+log = logging.getLogger(__name__)
+
 TRIP_TABLES = ("raw_trips", "late_trips", "legacy_trips")
 
 
 class TripAnalysis:
     """The steps from trips to the cell policy, each set up once and only if it is asked for."""
 
-    def __init__(self, trips: DataFrame) -> None:
-        self.trips = trips
+    def __init__(self, trips: DataFrame, known_bounds: cleaning.PriceBounds | None = None) -> None:
+        self.trips, self._known_bounds = trips, known_bounds
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -29,7 +32,7 @@ class TripAnalysis:
     @cached_property
     def bounds(self) -> cleaning.PriceBounds:
         """The trim bounds."""
-        return cleaning.price_bounds(self.valid)
+        return self._known_bounds or cleaning.price_bounds(self.valid)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -106,13 +109,20 @@ def study_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.runnable_scenarios(table(spark, data_dir, "pricing_studies"), current)
 
 
-def new_workspace(spark: SparkSession) -> Workspace:
-    """An empty workspace in shared scratch space."""
-    return Workspace(spark, scratch_folder(spark, "workspace"))
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that a query writes to: the caller's, or a new one in shared scratch space."""
+    folder = output or scratch_folder(spark, "output")
+    log.info("writing to %s", folder)
+    return folder
+
+
+def workspace(spark: SparkSession, output: str | None) -> Workspace:
+    """The workspace in the ``output_folder``."""
+    return Workspace(spark, output_folder(spark, output))
 
 
-def workspace_with_panel(spark: SparkSession, data_dir: str) -> Workspace:
-    """A new workspace that holds the panel of ``raw_trips``, as the later stages expect."""
-    workspace = new_workspace(spark)
-    workspace.store(PANEL, analysis(spark, data_dir).panel)
-    return workspace
+def workspace_with_panel(spark: SparkSession, data_dir: str, output: str | None) -> Workspace:
+    """A workspace that holds the panel of ``raw_trips``, as the later stages expect."""
+    prepared = workspace(spark, output)
+    prepared.store(PANEL, analysis(spark, data_dir).panel)
+    return prepared

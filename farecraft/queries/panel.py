@@ -9,9 +9,9 @@ from farecraft.queries import inputs
 from farecraft.settings import DEFAULTS
 
 
-def zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_hour_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The panel job: prices, trip mix and payment shares per cell, from stored clean trips."""
-    workspace, clean = inputs.new_workspace(spark), inputs.analysis(spark, data_dir).clean
+    workspace, clean = inputs.workspace(spark, output), inputs.analysis(spark, data_dir).clean
     workspace.store(CLEANED_TRIPS, clean.select(panel.PANEL_INPUTS))
     return stages.run_panel(workspace)
 
@@ -32,9 +32,9 @@ def approx_panel_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_panel_size(inputs.analysis(spark, data_dir).valid)
 
 
-def explore_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The exploration job: two histograms, the weekday-by-hour heat map and the top zones."""
-    return stages.run_explore(inputs.workspace_with_panel(spark, data_dir))
+    return stages.run_explore(inputs.workspace_with_panel(spark, data_dir, output))
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:

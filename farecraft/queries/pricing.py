@@ -13,15 +13,15 @@ from farecraft.settings import DEFAULTS
 from farecraft.sources.exports import read_export
 
 
-def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every stage over all three trip tables together, summed up in one row."""
-    output = inputs.new_workspace(spark).root
-    return full_run.run_all_stages(spark, inputs.trip_files(data_dir), output)
+    folder = inputs.output_folder(spark, output)
+    return full_run.run_all_stages(spark, inputs.trip_files(data_dir), folder)
 
 
-def robust_price_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_price_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pricing job: each holdout cell's baseline, factor, new price and worst-case revenue."""
-    return stages.run_price(inputs.workspace_with_panel(spark, data_dir))
+    return stages.run_price(inputs.workspace_with_panel(spark, data_dir, output))
 
 
 def zone_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ def cell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_by_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each zone's trip-weighted factor and worst-case uplift, exported busiest first."""
-    workspace = inputs.new_workspace(spark)
+    workspace = inputs.workspace(spark, output)
     zones = stages.export_zone_policy(workspace, inputs.analysis(spark, data_dir).recommendations)
     workspace.report("zone_policy", {"top_zones": records(zones.limit(DEFAULTS.report_rows))})
     return zones
@@ -62,9 +62,9 @@ def factor_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.factor_distribution(inputs.analysis(spark, data_dir).recommendations)
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Coverage, worst-case uplift and top zones, taken from the cell policy as it was exported."""
-    workspace = inputs.new_workspace(spark)
+    workspace = inputs.workspace(spark, output)
     workspace.export(CELL_POLICY, inputs.analysis(spark, data_dir).policy)
     exported = read_export(spark, workspace.export_path(CELL_POLICY), policy.CELL_POLICY_SCHEMA)
     return policy.executive_summary(exported, DEFAULTS.report_rows)
@@ -81,12 +81,12 @@ def reprice_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.reprice_trips(analysis.clean, analysis.recommendations)
 
 
-def label_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The zone policy with borough, zone name and service zone, also exported as CSV."""
     zones = policy.policy_by_zone(inputs.analysis(spark, data_dir).recommendations)
     lookup = inputs.table(spark, data_dir, "zone_lookup")
     labelled = materialize(feeds.label_zones(policy.top_policy_zones(zones), lookup))
-    inputs.new_workspace(spark).export("labelled_zone_policy", labelled)
+    inputs.workspace(spark, output).export("labelled_zone_policy", labelled)
     return labelled
 
 

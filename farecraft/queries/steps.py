@@ -23,7 +23,7 @@ from farecraft.operators import (
 from farecraft.plans.workspace import PANEL
 from farecraft.queries import inputs
 from farecraft.queries.demand import INDEXED_CATEGORIES, SCALED_FEATURES
-from farecraft.runtime import literal_table, scratch_folder
+from farecraft.runtime import literal_table
 from farecraft.settings import DEFAULTS
 from farecraft.sources import exports, tables, trips
 from farecraft.sources.trips import DROPOFF, PICKUP
@@ -49,23 +49,24 @@ def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.union_files(spark, inputs.trip_files(data_dir))
 
 
-def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The clean trips, stored in a folder per ``pickup_month`` and read back."""
-    path = scratch_folder(spark, "cleaned_trips")
+    path = f"{inputs.output_folder(spark, output)}/cleaned_trips"
     clean = inputs.analysis(spark, data_dir).clean
     by_month = clean.withColumn("pickup_month", month_label(PICKUP))
     tables.write_table(by_month, path, partition_by=["pickup_month"])
     return spark.read.schema(by_month.schema).parquet(path)
 
 
-def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The trips of each cell, read from the stored panel without its other columns."""
-    return inputs.workspace_with_panel(spark, data_dir).table(PANEL, [*CELL, "trips"])
+    return inputs.workspace_with_panel(spark, data_dir, output).table(PANEL, [*CELL, "trips"])
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The panel without medians, as it reads back from a CSV export."""
-    path, cells = scratch_folder(spark, "panel"), inputs.analysis(spark, data_dir).panel
+    path = inputs.workspace(spark, output).export_path(PANEL)
+    cells = inputs.analysis(spark, data_dir).panel
     exports.export_csv(cells, path)
     return exports.read_export(spark, path, cells.schema)
 

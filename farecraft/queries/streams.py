@@ -4,49 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farecraft.operators.cleaning import filter_period
 from farecraft.queries import inputs
-from farecraft.runtime import scratch_folder
 from farecraft.settings import DEFAULTS
-from farecraft.streaming.job import revision_stream, trip_stream
+from farecraft.streaming.job import backlog_pace, revision_stream, trip_stream
 from farecraft.streaming.pricing import AnnouncementStream, ForecastErrorStream, SegmentPolicyStream
 from farecraft.streaming.trips import CleanTripStream, PanelStream, QualityCountStream
 
 
 def _arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_stream(spark, inputs.table_path(data_dir, "raw_trips"))
+    path = inputs.table_path(data_dir, "raw_trips")
+    return trip_stream(spark, path, **backlog_pace(spark, path))
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean trips as they arrive, within price bounds fixed from the training months."""
     history = filter_period(inputs.trips(spark, data_dir), DEFAULTS.period_start, DEFAULTS.cutoff)
-    job = CleanTripStream(spark, scratch_folder(spark, "stream")).calibrate(history)
+    job = CleanTripStream(spark, inputs.output_folder(spark, output)).calibrate(history)
     return job.catch_up(_arriving_trips(spark, data_dir))
 
 
-def stream_zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_hour_panel(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The panel without medians, kept current from a stream of trips."""
-    job = PanelStream(spark, scratch_folder(spark, "stream"))
+    job = PanelStream(spark, inputs.output_folder(spark, output))
     return job.calibrate(inputs.trips(spark, data_dir)).catch_up(_arriving_trips(spark, data_dir))
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Running counts per monthly file of each broken rule and of rows from another month."""
-    job = QualityCountStream(spark, scratch_folder(spark, "stream"))
+    job = QualityCountStream(spark, inputs.output_folder(spark, output))
     return job.catch_up(_arriving_trips(spark, data_dir))
 
 
-def stream_recommended_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommended_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The log of price announcements, one per cell as it reaches the recommendation threshold."""
-    job = AnnouncementStream(spark, scratch_folder(spark, "stream"))
+    job = AnnouncementStream(spark, inputs.output_folder(spark, output))
     return job.calibrate(inputs.trips(spark, data_dir)).catch_up(_arriving_trips(spark, data_dir))
 
 
-def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_error(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored Poisson baseline's error per day and tier, kept current as trips arrive."""
-    job = ForecastErrorStream(spark, scratch_folder(spark, "stream"))
+    job = ForecastErrorStream(spark, inputs.output_folder(spark, output))
     return job.calibrate(inputs.trips(spark, data_dir)).catch_up(_arriving_trips(spark, data_dir))
 
 
-def stream_policy_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_policy_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each study's segment factors, kept current while revisions arrive late or twice."""
-    job = SegmentPolicyStream(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(revision_stream(spark, inputs.table_path(data_dir, "elasticity_scenarios")))
+    job = SegmentPolicyStream(spark, inputs.output_folder(spark, output))
+    path = inputs.table_path(data_dir, "elasticity_scenarios")
+    return job.catch_up(revision_stream(spark, path, **backlog_pace(spark, path)))

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from farecraft.operators import features, scenarios, studies, sweeps, tiers
 from farecraft.plans.scenario_store import ScenarioStore
 from farecraft.queries import inputs
-from farecraft.runtime import materialize, scratch_folder
+from farecraft.runtime import materialize
 
 
-def current_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_scenarios(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each study's current elasticities, merged from the revision log into a stored table."""
-    store = ScenarioStore(spark, scratch_folder(spark, "scenarios"))
+    store = ScenarioStore(spark, inputs.output_folder(spark, output))
     return store.merge(inputs.table(spark, data_dir, "elasticity_scenarios"))
 
 
@@ -20,19 +20,19 @@ def validate_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.validate_studies(inputs.table(spark, data_dir, "pricing_studies"), current)
 
 
-def scenario_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_curves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The revenue multiplier by study, segment, elasticity and factor, also exported as CSV."""
     assumed = materialize(inputs.study_scenarios(spark, data_dir).drop(*studies.THRESHOLDS))
     curves = scenarios.scenario_curves(assumed)
-    inputs.new_workspace(spark).export("scenario_curves", curves)
+    inputs.workspace(spark, output).export("scenario_curves", curves)
     return curves
 
 
-def policy_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The factor with the best worst case for each study and segment, also exported as CSV."""
     assumed = inputs.study_scenarios(spark, data_dir).drop(*studies.THRESHOLDS)
     policies = materialize(scenarios.policy_segments(assumed))
-    inputs.new_workspace(spark).export("segment_policy", policies)
+    inputs.workspace(spark, output).export("segment_policy", policies)
     return policies
 
 

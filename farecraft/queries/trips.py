@@ -31,16 +31,16 @@ def union_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job: valid trips without price outliers, stored with a quality report."""
-    return stages.run_clean(inputs.new_workspace(spark), inputs.trips(spark, data_dir))
+    return stages.run_clean(inputs.workspace(spark, output), inputs.trips(spark, data_dir))
 
 
-def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows left after each stage of cleaning, also exported as CSV."""
     census = materialize(quality.trip_census(inputs.trips(spark, data_dir)))
     funnel = quality.quality_funnel(census, quality.census_bounds(census))
-    inputs.new_workspace(spark).export("quality_report", funnel)
+    inputs.workspace(spark, output).export_file("quality_report", funnel)
     return funnel
 
 
@@ -50,10 +50,10 @@ def price_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trim_summary(census, quality.census_bounds(census))
 
 
-def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The trips that cleaning rejects, each with the first rule it breaks."""
     trips = inputs.trips(spark, data_dir, keep_extras=True)
-    stored = stages.run_quarantine(inputs.new_workspace(spark), trips)
+    stored = stages.run_quarantine(inputs.workspace(spark, output), trips)
     return stored.select(*REQUIRED_COLUMNS, "file_month", "reason")
 
 
@@ -86,8 +86,10 @@ def approx_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_trim_bounds(inputs.analysis(spark, data_dir).valid)
 
 
-def approx_zone_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_zone_price_quantiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Price quantiles per zone and month, and for the quarter from the stored monthly sketches."""
     monthly = sketches.price_sketches(inputs.analysis(spark, data_dir).valid)
-    stored = inputs.new_workspace(spark).store("price_sketches", monthly)
+    stored = inputs.workspace(spark, output).store("price_sketches", monthly)
     return sketches.sketched_price_quantiles(stored)

@@ -6,48 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.operators import policy
+from farecraft.operators.cleaning import trim_percentiles, valid_trips
 from farecraft.operators.deliveries import new_trips
-from farecraft.operators.panel import zone_hour_panel
+from farecraft.operators.panel import panel_of_sums, price_sums
+from farecraft.operators.quality import census_bounds, trip_census
 from farecraft.plans import late_trips
 from farecraft.plans.monthly_load import MonthlyLoader
 from farecraft.queries import inputs
-from farecraft.runtime import concurrently, scratch_folder
-from farecraft.sources.trips import TRIP_COLUMNS, union_trips
+from farecraft.runtime import concurrently, materialize, stored
+from farecraft.settings import DEFAULTS
+from farecraft.sources.trips import TRIP_COLUMNS, has_payment_type, union_trips
 
 
-def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the late delivery into the stored raw trips; count its effect by pickup date."""
-    table = late_trips.trip_table(spark, scratch_folder(spark, "trips"))
-    table.append(inputs.trips(spark, data_dir))
+    table = late_trips.trip_table(spark, inputs.output_folder(spark, output))
+    if not table.batch_count():
+        table.append(inputs.trips(spark, data_dir))
     return late_trips.merge_delivery(table, inputs.trips(spark, data_dir, "late_trips"))
 
 
-def upsert_panel_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_panel_late_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored panel after the late delivery's new trips were added to the cells they touch."""
-    analysis = inputs.analysis(spark, data_dir)
-    panel = late_trips.panel_table(spark, scratch_folder(spark, "panel"))
-    panel.replace(zone_hour_panel(analysis.clean))
-    delivery = inputs.trips(spark, data_dir, "late_trips")
-    return late_trips.upsert_panel(panel, analysis.trips, delivery, analysis.bounds)
+    raw, late = (inputs.trips(spark, data_dir, name) for name in ("raw_trips", "late_trips"))
+    sums = stored(price_sums(valid_trips(raw)))
+    bounds = census_bounds(sums)
+    panel = late_trips.panel_table(spark, inputs.output_folder(spark, output))
+    panel.replace(panel_of_sums(trim_percentiles(sums, bounds), has_payment_type(raw), DEFAULTS))
+    return late_trips.upsert_panel(panel, raw, late, bounds, stored_sums=sums)
 
 
 def policy_change_after_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that gain, lose or change their recommendation once the late delivery counts."""
     raw, late = (inputs.trips(spark, data_dir, name) for name in ("raw_trips", "late_trips"))
+    census, new = concurrently(
+        spark, lambda: materialize(trip_census(raw)), lambda: stored(new_trips(late, raw))
+    )
 
-    def zone_policy(with_late: bool) -> DataFrame:
-        trips = union_trips([raw, new_trips(late, raw)]) if with_late else raw
-        return policy.policy_by_zone(inputs.TripAnalysis(trips).recommendations)
+    def zone_policy(trips: DataFrame, counts: DataFrame) -> DataFrame:
+        analysis = inputs.TripAnalysis(trips, census_bounds(counts))
+        return policy.policy_by_zone(analysis.recommendations)
 
-    before, after = concurrently(spark, partial(zone_policy, False), partial(zone_policy, True))
+    before, after = concurrently(
+        spark,
+        partial(zone_policy, raw, census),
+        lambda: zone_policy(union_trips([raw, new]), census.union(materialize(trip_census(new)))),
+    )
     return policy.zone_policy_changes(before, after)
 
 
-def load_months_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_months_incrementally(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load each ``file_month`` in turn; describe the stored trips and panel after each load."""
     trips = inputs.trips(spark, data_dir, keep_extras=True)
     files = {
         month: trips.where(F.col("file_month") == month).select(*TRIP_COLUMNS)
         for (month,) in trips.select("file_month").distinct().collect()
     }
-    return MonthlyLoader(spark, scratch_folder(spark, "monthly")).load_all(files)
+    return MonthlyLoader(spark, inputs.output_folder(spark, output)).load_all(files)

@@ -72,6 +72,10 @@ class Settings:
     demand_floor: float = 1e-6
     scenarios: tuple[Scenario, ...] = DEFAULT_SCENARIOS
 
+    # The partitions of a new table that is keyed by study. An upsert rewrites those that it
+    # touches, so choose about one for every 100,000 studies. A stored table keeps its own number.
+    study_buckets: int = 8
+
     def __post_init__(self) -> None:
         segments = sorted((scenario.zone_seg, scenario.rush_seg) for scenario in self.scenarios)
         requirements = {
@@ -79,6 +83,7 @@ class Settings:
             "0 < min_minutes <= max_minutes": 0 < self.min_minutes <= self.max_minutes,
             "0 <= trim_lo <= trim_hi <= 1": 0 <= self.trim_lo <= self.trim_hi <= 1,
             "histogram_bins >= 1": self.histogram_bins >= 1,
+            "study_buckets >= 1": self.study_buckets >= 1,
             "log_floor > 0": self.log_floor > 0,
             "alpha > 0": self.alpha > 0,
             "dispersion > 0": self.dispersion > 0,

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.runtime import literal_table, materialize
-from farecraft.sources.files import exists, read_record, staging_folder, write_record
+from farecraft.sources.files import read_record, write_record
 
-_PART = "part"
+BATCH, DAY = "batch", "day"
+_PART, _COPY = "part", "copy"
+# The copy of a partition that has lost all its rows.
+_NO_COPY = -1
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -34,9 +37,36 @@ def scan_parts(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
 
 
+def day_label(time: str) -> Column:
+    """The date of a wall-clock time, written ``yyyy-MM-dd``, or ``unknown`` for null."""
+    return F.expr(f"coalesce(string(date(`{time}`)), 'unknown')")
+
+
+def days_in(rows: DataFrame, time: str) -> list[str]:
+    """The distinct ``day_label`` values of some rows. The calendar bounds their number."""
+    return [day for (day,) in rows.select(day_label(time)).distinct().collect()]
+
+
+def write_batch(rows: DataFrame, path: str, number: int, by_day_of: str | None = None) -> None:
+    """Replace one numbered batch of a table, with a folder per day of a time column if named."""
+    if by_day_of:
+        # Rebalancing gives a small day one file and splits a large one between tasks.
+        rows = rows.withColumn(DAY, day_label(by_day_of)).hint("rebalance", DAY)
+    write_table(rows, f"{path}/{BATCH}={number}", [DAY] if by_day_of else [])
+
+
+def scan_batches(spark: SparkSession, path: str, numbers: range, schema: str) -> DataFrame:
+    """Some batches' rows with their ``batch`` and ``day``; filters on those skip folders."""
+    schema = f"{schema}, {BATCH} int, {DAY} string"
+    if not numbers:
+        return literal_table(spark, [], schema)
+    folders = (f"{path}/{BATCH}={number}" for number in numbers)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by whole batches, one folder each.
+    """A table that grows by whole batches, each split by the day of ``by_day_of`` if that is set.
 
     A batch counts once it is recorded. The next append overwrites what a stopped one left behind.
     """
@@ -44,33 +74,40 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: str
+    by_day_of: str | None = None
 
     def batch_count(self) -> int:
         """How many batches have been appended in full."""
         return read_record(self.spark, f"{self.path}/_batches.json", 0)
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later appends do not show in the returned frame."""
-        folders = [f"{self.path}/batch={number}" for number in range(self.batch_count())]
-        return scan_parts(self.spark, folders, self.schema)
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored now, or only those of some days. Later appends do not show in them."""
+        rows = self._scan() if days is None else self._scan().where(F.col(DAY).isin(list(days)))
+        return rows.drop(BATCH, DAY)
+
+    def row_counts(self) -> DataFrame:
+        """The stored rows (``count``) per ``batch`` and ``day``, for which no column is read."""
+        return self._scan().groupBy(BATCH, DAY).count()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Store one more batch and return it as stored."""
+    def append(self, rows: DataFrame) -> int:
+        """Store one more batch and return its number."""
         number = self.batch_count()
-        folder = f"{self.path}/batch={number}"
-        write_table(rows, folder)
+        write_batch(rows, self.path, number, self.by_day_of)
         write_record(self.spark, f"{self.path}/_batches.json", number + 1)
-        return scan_parts(self.spark, [folder], self.schema)
+        return number
+
+    def _scan(self) -> DataFrame:
+        return scan_batches(self.spark, self.path, range(self.batch_count()), self.schema)
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per non-null key. An upsert rewrites only the partitions it touches.
+    """A table with one row per non-null key. An upsert writes each partition it touches, once.
 
-    The rows lie under ``path/rows``. ``partition`` derives a row's folder from its keys and has a
-    few plain values, such as months or hash buckets. New partition contents are staged before
-    they replace the old, so a stop at any point loses nothing: reads use the staged partitions
-    until the next upsert has finished the replacement.
+    ``partition`` derives a row's folder from its keys and has plain values, such as months or
+    hash buckets. A partition has room for two copies under ``path/rows``. An upsert overwrites the
+    spare one, and then a single record makes all new copies current. So a stop at any point loses
+    nothing, and a reader that began before the upsert is not disturbed by it.
     """
 
     spark: SparkSession
@@ -81,68 +118,69 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write."""
-        state = self._state()
-        if state is None:
+        copies = self._copies()
+        if copies is None:
             return literal_table(self.spark, [], self.schema)
-        rows = self._scan(self._rows_path)
-        if "staged" in state:
-            rows = rows.where(~F.col(_PART).isin(state["touched"]))
-            rows = rows.unionByName(self._scan(state["staged"]))
-        return rows.drop(_PART)
+        return self._scan(copies).drop(_PART)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        if self._state() is not None:
-            self._set_state(None)
-        write_table(self._placed(rows), self._rows_path, [_PART])
-        self._set_state({})
+        if self._copies() is not None:
+            self._publish(None)
+        first_copies = self._placed(rows).withColumn(_COPY, F.lit(0))
+        write_table(first_copies, self._rows_path, [_PART, _COPY])
+        self._publish({})
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys in ``outdated`` that get no row."""
-        state = self._state()
-        if state is None:
+        copies = self._copies()
+        if copies is None:
             self.replace(rows)
             return
-        if "staged" in state:
-            self._publish(**state)
 
         fresh = materialize(self._placed(rows))
-        leaving = fresh.select(*self.keys, _PART)
+        leaving = fresh.select(*self.keys, _PART, F.lit(True).alias("replaced"))
         if outdated is not None:
-            leaving = leaving.unionByName(self._placed(outdated.select(*self.keys)))
-        touched = [row[_PART] for row in leaving.select(_PART).distinct().collect()]
-        if not touched:
+            dropped = self._placed(outdated.select(*self.keys))
+            leaving = leaving.unionByName(dropped.withColumn("replaced", F.lit(False)))
+        gets_rows = dict(leaving.groupBy(_PART).agg(F.bool_or("replaced")).collect())
+        if not gets_rows:
             return
-        stored = self._scan(self._rows_path).where(F.col(_PART).isin(touched))
-        merged = fresh.unionByName(stored.join(leaving, self.keys, "left_anti"))
-        with staging_folder(self.spark, f"{self.path}/staging") as staged:
-            write_table(merged, staged, [_PART])
-            self._set_state({"staged": staged, "touched": touched})
-            self._publish(staged, touched)
-
-    def _publish(self, staged: str, touched: list[str]) -> None:
-        writer = self._scan(staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._rows_path, mode="overwrite", partitionBy=_PART)
-        # A dynamic overwrite passes over partitions that have lost all their rows.
-        for folder in (f"{_PART}={part}" for part in touched):
-            if not exists(self.spark, f"{staged}/{folder}"):
-                no_rows = literal_table(self.spark, [], self.schema)
-                write_table(no_rows, f"{self._rows_path}/{folder}")
-        self._set_state({})
+        touched = self._scan(copies).where(F.col(_PART).isin(list(gets_rows)))
+        staying = touched.join(leaving, self.keys, "left_anti")
+
+        spare = {part: 0 if copies.get(part) else 1 for part in gets_rows}
+        # An overwrite passes over partitions without rows, so those must be marked as empty.
+        if at_risk := {part for part, filled in gets_rows.items() if not filled}:
+            left = staying.where(F.col(_PART).isin(list(at_risk))).select(_PART).distinct()
+            spare |= dict.fromkeys(at_risk - {part for (part,) in left.collect()}, _NO_COPY)
+        merged = fresh.unionByName(staying).withColumn(_COPY, _copy_of(spare))
+        writer = merged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._rows_path, mode="overwrite", partitionBy=[_PART, _COPY])
+        self._publish(copies | spare)
 
     @property
     def _rows_path(self) -> str:
         return f"{self.path}/rows"
 
-    def _state(self) -> dict | None:
-        """None until the table is written; then empty, or the upsert that is still staged."""
-        return read_record(self.spark, f"{self.path}/state.json")
+    def _copies(self) -> dict[str, int] | None:
+        """The current copy of each partition that was ever upserted; None without a table."""
+        return read_record(self.spark, f"{self.path}/copies.json")
 
-    def _set_state(self, state: dict | None) -> None:
-        write_record(self.spark, f"{self.path}/state.json", state)
+    def _publish(self, copies: dict[str, int] | None) -> None:
+        write_record(self.spark, f"{self.path}/copies.json", copies)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, self.partition.cast("string"))
 
-    def _scan(self, path: str) -> DataFrame:
-        return scan_parts(self.spark, [path], f"{self.schema}, {_PART} string")
+    def _scan(self, copies: dict[str, int]) -> DataFrame:
+        schema = f"{self.schema}, {_PART} string, {_COPY} int"
+        rows = scan_parts(self.spark, [self._rows_path], schema)
+        return rows.where(F.col(_COPY) == _copy_of(copies)).drop(_COPY)
+
+
+def _copy_of(copies: dict[str, int]) -> Column:
+    """The copy listed for a row's partition, and the first for any other."""
+    second, none = ([part for part in copies if copies[part] == n] for n in (1, _NO_COPY))
+    part = F.col(_PART)
+    return F.when(part.isin(second), 1).when(part.isin(none), _NO_COPY).otherwise(0)

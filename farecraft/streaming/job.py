@@ -10,28 +10,62 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from farecraft.operators.studies import REVISION_SCHEMA
 from farecraft.settings import DEFAULTS, Settings
-from farecraft.sources.files import is_file
-from farecraft.sources.trips import TRIP_SCHEMA, normalize_types
+from farecraft.sources.files import is_file, total_bytes
+from farecraft.sources.trips import REQUIRED_COLUMNS, TRIP_SCHEMA, TRIP_TYPES, normalize_types
 
+# A micro-batch takes files up to this size in all, but always at least one. None is skipped.
+MAX_BYTES_PER_TRIGGER = 64 << 30
+MIN_BACKLOG_BATCHES = 4
 
-def _file_stream(spark: SparkSession, path: str, schema: str, **options: Any) -> DataFrame:
+# What a required column reads as in a file that lacks it: arbitrary values that no meter records.
+_ABSENT = {
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06.789012'",
+    "bigint": "-8642097531864209753L",
+    "double": "-8.642097531E299D",
+}
+
+
+def backlog_pace(spark: SparkSession, path: str) -> dict[str, int]:
+    """Source options that work off the files now at ``path`` in several micro-batches."""
+    share = max(total_bytes(spark, path) // MIN_BACKLOG_BATCHES, 1)
+    return {"maxBytesPerTrigger": min(share, MAX_BYTES_PER_TRIGGER)}
+
+
+def _file_stream(
+    spark: SparkSession, path: str, schema: StructType | str, **options: Any
+) -> DataFrame:
     if is_file(spark, path):
         # Spark streams folders and patterns only, so name the file by a pattern of one choice.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def trip_stream(spark: SparkSession, path: str, **options: Any) -> DataFrame:
     """Stream Parquet files in the trip schema, with their ``file_month``, as normalized trips.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    A file without a required column fails its micro-batch, whenever it arrives, and is read again
+    once it has been replaced. ``options`` go to Spark's file source, like ``maxBytesPerTrigger``.
     """
-    rows = _file_stream(spark, path, f"{TRIP_SCHEMA}, file_month string", **options)
-    return normalize_types(rows, path, keep=["file_month"])
+    schema = StructType.fromDDL(f"{TRIP_SCHEMA}, file_month string")
+    absent = {name: _ABSENT[TRIP_TYPES[name]] for name in REQUIRED_COLUMNS}
+    for name, value in absent.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": value}
+    refusals = (
+        f"WHEN {name} = {value} "
+        f"THEN raise_error(_metadata.file_path || ' lacks required column {name}')"
+        for name, value in absent.items()
+    )
+    rows = _file_stream(spark, path, schema, **options)
+    checked = rows.where(F.expr(f"CASE {' '.join(refusals)} ELSE true END"))
+    return normalize_types(checked, path, keep=["file_month"])
 
 
 def revision_stream(spark: SparkSession, path: str, **options: Any) -> DataFrame:

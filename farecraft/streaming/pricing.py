@@ -71,7 +71,7 @@ class AnnouncementStream(_HoldoutJob):
     def _store(self, changed: DataFrame) -> None:
         threshold = self.settings.min_recommend_trips
         busy = materialize(changed.where(F.col("trips") >= threshold))
-        due = (
+        due = materialize(
             busy.join(scan_table(self.spark, f"{self.folder}/rates"), LEVEL)
             .transform(policy.recommend_flag, threshold)
             .transform(policy.filter_recommended)
@@ -145,7 +145,8 @@ class SegmentPolicyStream(AggregateJob):
             "factor_robust double, worst_case_multiplier double"
         )
         path = f"{self.folder}/segment_policies"
-        return KeyedTable(self.spark, path, schema, STUDY_SEGMENT, study_bucket())
+        bucket = study_bucket(self.spark, path, self.settings)
+        return KeyedTable(self.spark, path, schema, STUDY_SEGMENT, bucket)
 
     def result(self) -> DataFrame:
         return self._policies.read()

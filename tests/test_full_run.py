@@ -10,7 +10,7 @@ from farecraft import Settings, cli
 from farecraft.plans import full_run, stages
 from farecraft.plans.full_run import run_all_stages
 from farecraft.plans.workspace import PANEL, QUARANTINE, Workspace
-from farecraft.queries import inputs
+from farecraft.queries import inputs, trips
 from farecraft.sources.trips import MissingColumnError
 from tests.compare import assert_same_rows, frame
 from tests.made_up import trip, trip_table
@@ -18,10 +18,12 @@ from tests.stopping import stopped_at
 
 
 def exports_in(output: Path) -> dict[str, pd.DataFrame]:
-    return {
+    in_parts = {
         folder.name: pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
-        for folder in (output / "exports").iterdir()
+        for folder in output.glob("exports/*/")
     }
+    assert set(in_parts) == {"panel", "cell_policy"}
+    return in_parts | {file.stem: pd.read_csv(file) for file in output.glob("exports/*.csv")}
 
 
 def report(output: Path, name: str) -> dict:
@@ -144,6 +146,33 @@ def test_stages_run_one_by_one_from_the_command_line(spark, data_dirs, tmp_path)
     assert_same_rows(workspace.table(PANEL), cells)
 
 
+def test_a_file_is_loaded_once_and_under_one_set_of_rules(spark, tmp_path, capsys):
+    january, output = tmp_path / "inbox" / "january", ["--output", str(tmp_path / "output")]
+    trip_table(spark, [trip()] * 3).write.parquet(str(january))
+    (tmp_path / "link").symlink_to(january)
+    cli.main(["load", str(january), f"file://{january}/", *output])
+    respelt = [f"{january}/../january", f"{january.parent}/jan*", str(tmp_path / "link")]
+    cli.main(["load", *respelt, *output])
+    assert frame(Workspace(spark, output[1]).table(PANEL)).trips.sum() == 3
+
+    (tmp_path / "settings.json").write_text('{"min_miles": 3}')
+    refused = {
+        "also loaded": [str(january.parent)],
+        "another min_miles": [str(january), "--settings", str(tmp_path / "settings.json")],
+    }
+    for reason, arguments in refused.items():
+        with pytest.raises(SystemExit):
+            cli.main(["load", *arguments, *output])
+        assert reason in capsys.readouterr().err
+
+
+def test_a_query_writes_where_it_is_told(spark, data_dirs, tmp_path, caplog):
+    caplog.set_level("INFO", "farecraft")
+    funnel = trips.quality_funnel(spark, data_dirs["awkward"], output=str(tmp_path))
+    assert_same_rows(funnel, pd.read_csv(tmp_path / "exports" / "quality_report.csv"))
+    assert str(tmp_path) in caplog.text
+
+
 def test_the_command_line_refuses_unknown_settings(tmp_path, capsys):
     misspelt = tmp_path / "settings.json"
     misspelt.write_text('{"cutof": "2023-02-01"}')

@@ -75,6 +75,28 @@ def test_each_cell_is_announced_once(new_job, feed, history, data_dir):
     assert_same_rows(found, run_sql(streams_sql.STREAM_RECOMMENDED_CELLS, data_dir))
 
 
+def test_a_backlog_is_announced_batch_by_batch(spark, data_dir, tmp_path):
+    rows = pq.read_table(inputs.table_path(data_dir, "raw_trips")).sort_by("pulocationid")
+    (backlog := tmp_path / "raw_trips.parquet").mkdir()
+    for number, part in enumerate(np.array_split(np.arange(len(rows)), 3)):
+        pq.write_table(rows.take(part), backlog / f"{number}.parquet")
+    found = streams.stream_recommended_cells(spark, str(tmp_path), str(tmp_path / "state"))
+    assert_same_rows(found, run_sql(streams_sql.STREAM_RECOMMENDED_CELLS, data_dir))
+    assert len(list(tmp_path.glob("state/announcements/batch=*"))) > 1
+
+
+@pytest.mark.parametrize("column", ["tpep_pickup_datetime", "pulocationid", "fare_amount"])
+def test_a_late_file_without_a_required_column_stops_the_stream(spark, new_job, tmp_path, column):
+    trips = trip_table(spark, [trip()])
+    (inbox := tmp_path / "inbox").mkdir()
+    job, source = new_job(CleanTripStream).calibrate(trips), trip_stream(spark, str(inbox))
+    pq.write_table(trips.drop(column).toArrow(), inbox / "late.parquet")
+    with pytest.raises(Exception, match=rf"late\.parquet lacks required column {column}"):
+        job.catch_up(source)
+    pq.write_table(trips.toArrow(), inbox / "late.parquet")
+    assert job.catch_up(source).count() == 1
+
+
 def test_segment_policies(new_job, feed, data_dir):
     found = feed(new_job(SegmentPolicyStream), "elasticity_scenarios", revision_stream)
     assert_same_rows(found, run_sql(streams_sql.STREAM_POLICY_SEGMENTS, data_dir))

@@ -1,6 +1,7 @@
 """Stored tables end up the same whether or not a change to them was stopped on the way."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farecraft.runtime import literal_table
@@ -25,33 +26,45 @@ def keyed(spark, tmp_path, rows):
     return table
 
 
-def test_an_upsert_leaves_other_partitions_alone(spark, tmp_path, keyed, rows):
-    untouched = set((tmp_path / "table/rows/part=1").iterdir())
+def test_an_upsert_writes_touched_partitions_once_and_no_others(tmp_path, keyed, rows, monkeypatch):
+    before, writes, write = set(tmp_path.rglob("*.parquet")), [], DataFrameWriter.parquet
+
+    def counted(*args, **options):
+        writes.append(write(*args, **options))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     keyed.upsert(rows({2: "B", 31: "e"}))
     assert dict(keyed.read().collect()) == {1: "a", 2: "B", 11: "c", 21: "d", 31: "e"}
-    assert set((tmp_path / "table/rows/part=1").iterdir()) == untouched
-    assert spark.read.parquet(f"{keyed.path}/rows").count() == 5
-    assert not any((tmp_path / "table/staging").iterdir())
+    after = set(tmp_path.rglob("*.parquet"))
+    assert len(writes) == 1 and before <= after
+    assert {file.parts[-3] for file in after - before} == {"part=0", "part=3"}
+
+
+def test_replaced_rows_never_come_back(keyed, rows):
+    for label in "xyz":
+        keyed.upsert(rows({2: label}))
+        assert sorted(keyed.read().collect()) == [(1, "a"), (2, label), (11, "c"), (21, "d")]
 
 
 def test_outdated_keys_go_even_if_their_partition_empties(keyed, rows):
     keyed.upsert(rows({}), outdated=rows({2: "", 21: ""}))
     assert dict(keyed.read().collect()) == {1: "a", 11: "c"}
+    keyed.upsert(rows({22: "f"}))
+    assert dict(keyed.read().collect()) == {1: "a", 11: "c", 22: "f"}
 
 
-def test_an_upsert_stopped_before_it_is_staged_changes_nothing(keyed, rows):
-    with stopped_at(tables, "write_record"):
-        keyed.upsert(rows({2: "B"}))
+def test_an_upsert_stopped_before_it_is_published_changes_nothing(keyed, rows):
+    with stopped_at(KeyedTable, "_publish"):
+        keyed.upsert(rows({2: "B", 31: "e"}))
     assert dict(keyed.read().collect()) == {1: "a", 2: "b", 11: "c", 21: "d"}
+    keyed.upsert(rows({1: "A"}))
+    assert sorted(keyed.read().collect()) == [(1, "A"), (2, "b"), (11, "c"), (21, "d")]
 
 
-def test_a_partition_lost_while_being_replaced_is_restored(keyed, rows):
-    with stopped_at(KeyedTable, "_publish"):
-        keyed.upsert(rows({2: "B"}))
-    tables.write_table(rows({}), f"{keyed.path}/rows/part=0")
-    assert dict(keyed.read().collect()) == {1: "a", 2: "B", 11: "c", 21: "d"}
-    keyed.upsert(rows({11: "C"}))
-    assert dict(keyed.read().collect()) == {1: "a", 2: "B", 11: "C", 21: "d"}
+def test_a_reader_is_not_disturbed_by_an_upsert(keyed, rows):
+    earlier = keyed.read()
+    keyed.upsert(rows({2: "B"}))
+    assert dict(earlier.collect()) == {1: "a", 2: "b", 11: "c", 21: "d"}
 
 
 def test_a_stopped_append_is_neither_seen_nor_doubled(spark, tmp_path, rows):

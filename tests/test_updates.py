@@ -2,20 +2,22 @@
 
 import pytest
 
+from farecraft import Settings
 from farecraft.keys import CELL
 from farecraft.operators import cleaning, deliveries, lookup
 from farecraft.operators.panel import zone_hour_panel
 from farecraft.plans import late_trips
 from farecraft.plans.monthly_load import MonthlyLoader
 from farecraft.plans.scenario_store import ScenarioStore
-from farecraft.queries import inputs
+from farecraft.queries import inputs, updates
 from farecraft.queries.studies_sql import CURRENT_SCENARIOS
 from farecraft.queries.updates_sql import MERGED_TRIPS, NEW_LATE_TRIPS, UPSERT_PANEL_LATE_TRIPS
 from farecraft.sources import tables
 from farecraft.sources.tables import KeyedTable
-from farecraft.sources.trips import normalize_types, union_trips
+from farecraft.sources.trips import PICKUP, normalize_types, union_trips
 from tests.compare import assert_same_rows, frame, run_sql
 from tests.made_up import trip, trip_table
+from tests.scans import counting_scans, unreadable
 from tests.stopping import stopped_at
 
 
@@ -41,11 +43,35 @@ def test_a_merge_never_doubles_a_delivery(spark, data_dir, delivery, tmp_path):
 
 def test_a_delivery_too_large_to_filter_by_or_broadcast(spark, data_dir, delivery, monkeypatch):
     monkeypatch.setattr(deliveries, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(deliveries, "COPIES_PER_SALT", 1)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
     found = deliveries.new_trips(delivery, inputs.trips(spark, data_dir))
     assert_same_rows(found, run_sql(NEW_LATE_TRIPS, data_dir))
 
 
+def test_a_delivery_is_matched_against_its_own_days_only(spark, tmp_path):
+    undated, times = trip(**{PICKUP: None}), ["2023-01-05 10:00", "2023-01-06 10:00"]
+    table = late_trips.trip_table(spark, str(tmp_path))
+    table.append(trip_table(spark, [undated, *map(trip, times)]))
+    new = [trip("2023-01-05 11:00"), undated | {"fare_amount": 1.0}]
+    late = trip_table(spark, [undated, trip(times[0]), *new])
+    with unreadable(tmp_path.glob("*/day=2023-01-06/*.parquet")):
+        found = deliveries.new_trips(late, late_trips.trips_on_delivered_days(table, late))
+        assert_same_rows(found, trip_table(spark, new))
+
+
+@pytest.mark.parametrize(
+    ("update", "times"),
+    [(updates.upsert_panel_late_trips, 2), (updates.policy_change_after_late_trips, 4)],
+)
+def test_how_often_the_raw_trips_are_read(spark, data_dir, delivery, monkeypatch, update, times):
+    raw, scans = counting_scans(inputs.trips(spark, data_dir))
+    by_name = {"raw_trips": raw, "late_trips": delivery}
+    monkeypatch.setattr(inputs, "trips", lambda spark, data_dir, name: by_name[name])
+    assert update(spark, data_dir).collect()
+    assert scans() == times
+
+
 def test_a_panel_upsert_can_be_stopped_and_repeated(spark, data_dir, delivery, tmp_path):
     analysis = inputs.analysis(spark, data_dir)
     panel = late_trips.panel_table(spark, str(tmp_path))
@@ -61,19 +87,21 @@ def test_a_narrow_delivery_rewrites_only_its_month(spark, tmp_path):
     stored = trip_table(spark, [trip(time) for time in times])
     panel = late_trips.panel_table(spark, str(tmp_path))
     panel.replace(zone_hour_panel(cleaning.valid_trips(stored)))
-    january = set(tmp_path.glob("rows/part=2023-01/*"))
+    january = set(tmp_path.glob("rows/part=2023-01/*/*"))
 
     late = trip_table(spark, [trip(times[0]), trip("2023-03-12 02:30")])
     cells = late_trips.upsert_panel(panel, stored, late, cleaning.PriceBounds(1.0, 9.0))
     found = cells.sort("pickup_hour").select("trips", "change").collect()
     assert found == [(1, "unchanged"), (3, "updated"), (1, "unchanged")]
-    assert january and all(path.exists() for path in january)
+    assert january and set(tmp_path.glob("rows/part=2023-01/*/*")) == january
 
 
 def test_older_revisions_never_replace_newer_ones(spark, data_dir, tmp_path):
     revisions = inputs.table(spark, data_dir, "elasticity_scenarios")
+    newer = revisions.where("date(revised_at) >= '2023-04-02'")
+    ScenarioStore(spark, str(tmp_path), Settings(study_buckets=3)).merge(newer)
+    # The table keeps its three buckets under other settings.
     store = ScenarioStore(spark, str(tmp_path))
-    store.merge(revisions.where("date(revised_at) >= '2023-04-02'"))
     older = revisions.where("(date(revised_at) >= '2023-04-03') IS NOT TRUE")
     with stopped_at(KeyedTable, "upsert"):
         store.merge(older)
@@ -118,3 +146,18 @@ def test_monthly_loads_equal_a_rebuild_even_if_prices_jump(spark, tmp_path):
         assert state.cells_recounted == sum(previous.get(k, n) != n for k, n in cells.items())
         previous = cells
     assert loader.history().where("cells_removed > 0").count() == 1
+
+
+def test_monthly_loads_never_read_earlier_settled_trips(spark, tmp_path):
+    # The cheapest and dearest prices are so common that the bounds stay where they are.
+    fares = [2.0] * 5 + [4.0, 6.0, 6.0, 8.0] + [20.0] * 5
+    days = [f"2023-01-{day:02d}" for day in (*range(1, 12), 3)]
+    files = [trip_table(spark, [trip(day, fare_amount=fare) for fare in fares]) for day in days]
+    loader = MonthlyLoader(spark, str(tmp_path))
+    loader.load("0", files[0])
+    for number, day in list(enumerate(days))[1:]:
+        settled = tmp_path.glob("cleaned_trips/part=[0-9]*/*.parquet")
+        sums = tmp_path.glob("price_sums/*/*/*.parquet")
+        with unreadable([*settled, *(file for file in sums if day not in file.parent.name)]):
+            loader.load(str(number), files[number])
+    assert_same_rows(loader.panel(), zone_hour_panel(cleaning.clean_trips(union_trips(files))))
