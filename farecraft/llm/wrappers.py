@@ -5,6 +5,7 @@ article is the region whose slots vary most. Menus and adverts often vary as wel
 the markup declares as such never count as content.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -126,15 +127,16 @@ class Wrapper:
             bodies.add(max(sizes, key=sizes.get))
         for slot in filled:
             slot.settle(MIN_PAGES)
-        page_varies = max((slot.varying_chars for slot in filled), default=0)
-        for slot in filled:
-            if slot.label.startswith("h1."):
-                slot.settle(float("inf"))
-            elif slot in bodies and (slot.varying_chars or not page_varies):
+        headlines = {slot for slot in filled if slot.label.startswith("h1.")}
+        text_varies = any(slot.varying_chars for slot in filled - headlines)
+        for slot in bodies:
+            if slot.varying_chars or not text_varies:
                 slot.settle(MIN_PAGES_IN_BODY)
                 # A body that is mostly constant belongs to versions of one article.
                 if 2 * slot.varying_chars * slot.pages < slot.chars():
-                    slot.settle(float("inf"))
+                    slot.settle(math.inf)
+        for slot in headlines:
+            slot.settle(math.inf)
 
     def _region(self, page: Page) -> Block:
         """Step down to the only declared article, or to the block that dominates its siblings."""

@@ -65,8 +65,9 @@ def test_only_alignment_reveals_an_undeclared_template():
 
 @pytest.mark.parametrize("versions", [2, 20])
 def test_copies_and_versions_of_one_article_are_not_a_template(versions):
-    for extra in (lambda n: []), (lambda n: [f"Update {n}."]):
-        texts = [article(4) + extra(n) for n in range(versions)]
+    same = article(4)
+    for version in (lambda n: same), (lambda n: [*same, f"More {n}"]), (lambda n: [str(n), *same]):
+        texts = list(map(version, range(versions)))
         found = extracted(*(page("declared", n, lines) for n, lines in enumerate(texts)))
         assert found == ["\n".join(lines) for lines in texts]
 
