@@ -5,6 +5,7 @@ than a short one, and a stretch that a task has met before is not encoded again.
 to the library in batches of equal bytes, and only their lengths are kept.
 """
 
+import os
 import re
 from collections.abc import Callable, Sequence
 from itertools import chain
@@ -76,6 +77,8 @@ class _Counter:
     """One task's tokenizer, and the counts of the stretches that it has met."""
 
     def __init__(self, lengths: Lengths, boundary: re.Pattern[str], batch_bytes: int) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._lengths = lengths
         self._boundary = boundary
         self._batch_bytes = batch_bytes
