@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from farecraft.llm.arrays import as_lists
+from farecraft.llm.arrays import as_lists, offsets_of
 from farecraft.llm.piece_model import BYTE, CONTROL, MARK, NORMAL, UNKNOWN, PieceModel
 from farecraft.llm.texts import SLICE_BYTES, annotate, balanced_slices, text_of
 from farecraft.llm.viterbi import Segmenter
 
 # The more text shares a trie, the less of it is new; a task needs about ten times this in memory.
 TRIE_BYTES = 16 << 20
+# A task forgets the words that it has segmented once they take this much memory.
+MEMO_BYTES = 32 << 20
 
-_MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 _UNKNOWN_SURFACE = " ⁇ "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # A control piece leaves no text but ends a byte sequence, so it stands as a byte that UTF-8 lacks.
@@ -69,20 +70,58 @@ class _Decoder:
         return [[_as_text(data)[drop and self._starts_with_mark(own) :] for data, own in rows]]
 
 
+def _cut_table(model: PieceModel) -> np.ndarray:
+    """For each two bytes, whether a word ends between them because no piece holds them in a row.
+
+    That is so before each mark, and mostly beside punctuation. The mark counts as a space here.
+    """
+    pieces = [piece.replace(MARK, " ").encode() for piece in model.ids_of(NORMAL)]
+    may_start = np.arange(256) & 0xC0 != 0x80
+    if BYTE not in model.types:
+        # A run of unknown characters is one piece, so only a known character may start a word.
+        may_start = np.isin(np.arange(256), [piece[0] for piece in pieces if len(piece) == 1])
+    cuts = np.tile(may_start, (256, 1))
+    joined = np.frombuffer(b"\xff".join(pieces), np.uint8)
+    cuts[joined[:-1], joined[1:]] = False
+    return cuts
+
+
 class _Encoder:
+    """One task's segmenter, and the ids of the words that it has met."""
+
     def __init__(self, model: PieceModel) -> None:
         self._normalize = SentencePieceProcessor(model_proto=model.file).normalize
+        self._cuts = _cut_table(model)
         self._segmenter = Segmenter(model)
         self._decode = _Decoder(model)
-
-    def _marked_words(self, texts: pa.Array) -> pa.ListArray:
-        words = [_MARKED_WORD.findall(self._normalize(text)) for text in texts.to_pylist()]
-        return pa.array(words, pa.list_(pa.string()))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def _words_of(self, texts: pa.Array) -> pa.ListArray:
+        """Each normalised text's words, with spaces for their marks."""
+        marked = [self._normalize(text).replace(MARK, " ").encode() for text in texts.to_pylist()]
+        data = np.frombuffer(b"".join(marked), np.uint8)
+        text_starts = offsets_of(np.array(list(map(len, marked))))
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = self._cuts[data[:-1], data[1:]]
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+        return as_lists(np.diff(np.searchsorted(starts, text_starts)), words)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words. Only those that are new are segmented."""
+        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        places = pc.index_in(words, self._words)
+        new = words.filter(places.is_null())
+        appended = pa.array(np.arange(len(new), dtype=np.int32) + len(self._words))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._segmented(new)])
+        return self._ids.take(pc.replace_with_mask(places, places.is_null(), appended))
 
     def _segmented(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words."""
         order = pc.sort_indices(words)
-        ordered = words.take(order)
+        ordered = pc.replace_substring(words.take(order), " ", MARK)
         parts = (ordered[part].to_pylist() for part in balanced_slices(ordered, SLICE_BYTES))
         ids, lengths = array("i"), array("i")
         for own in self._segmenter.segment(chain.from_iterable(parts)):
@@ -92,10 +131,10 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
         parts = list(balanced_slices(texts, SLICE_BYTES))
-        words = pa.concat_arrays([self._marked_words(texts[part]) for part in parts])
+        words = pa.concat_arrays([self._words_of(texts[part]) for part in parts])
         distinct = words.values.dictionary_encode()
         words = pa.ListArray.from_arrays(words.offsets, distinct.indices)
-        segmented = self._segmented(distinct.dictionary)
+        segmented = self._ids_of(distinct.dictionary)
 
         encoded, restored = [], []
         for part in parts:

@@ -19,9 +19,12 @@ from farecraft.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 MAX_REMEMBERED_TRANSITIONS = 600_000
 # How much less than the rarest piece a character outside a unigram vocabulary scores.
 _UNKNOWN_PENALTY = 10.0
+# Stands for the id of a text that starts a piece without being one.
+_PARTIAL = -1
 
-# A prefix's forward score, its last piece, and the length of the prefix before that piece.
-State = tuple[float, int, int]
+# A prefix's forward score, its last piece, where that piece starts, and the earliest place from
+# which a piece could still reach past the prefix.
+State = tuple[float, int, int, int]
 
 
 class Segmenter:
@@ -33,13 +36,14 @@ class Segmenter:
         self._unknown = model.types.index(UNKNOWN)
         self._unknown_score = min(self._scores[i] for i in self._ids.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [number for _, number in sorted(model.ids_of(BYTE).items())]
-        self._longest = max(map(len, self._ids))
+        partial = (piece[:end] for piece in self._ids for end in range(1, len(piece)))
+        self._beginnings = dict.fromkeys(partial, _PARTIAL) | self._ids
         self._transitions: dict[int, bool] = {}
         self._extend = self._extend_bpe if model.is_bpe else self._extend_unigram
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order gives the same ids; sorted order shares the most."""
-        path: list[State] = [(0.0, self._unknown, 0)]
+        path: list[State] = [(0.0, self._unknown, 0, 0)]
         previous, extend = "", self._extend
         for word in sorted_words:
             shared = 0
@@ -54,32 +58,40 @@ class Segmenter:
             previous = word
 
     def _extend_unigram(self, word: str, end: int, path: list[State]) -> State:
-        best = -math.inf, self._unknown, end - 1
-        for start in range(max(end - self._longest, 0), end):
+        reach = path[-1][3]
+        while reach < end - 1 and word[reach:end] not in self._beginnings:
+            reach += 1
+        best = -math.inf, self._unknown, end - 1, reach
+        for start in range(reach, end):
             piece = self._ids.get(word[start:end], self._unknown)
             if piece != self._unknown or start == end - 1:
                 own = self._unknown_score if piece == self._unknown else self._scores[piece]
                 if path[start][0] + own > best[0]:
-                    best = path[start][0] + own, piece, start
+                    best = path[start][0] + own, piece, start, reach
         return best
 
     def _extend_bpe(self, word: str, end: int, path: list[State]) -> State:
-        ids = self._ids
-        for start in range(end - self._longest if end > self._longest else 0, end - 1):
-            if (piece := ids.get(word[start:end])) is not None:
+        start = reach = path[-1][3]
+        while start < end - 1:
+            piece = self._beginnings.get(word[start:end])
+            if piece is None:
+                reach += start == reach
+            elif piece != _PARTIAL:
                 before = path[start][1]
-                allowed = self._transitions.get(before << 32 | piece)
+                allowed = self._transitions.get(before * len(self._pieces) + piece)
                 if allowed or (allowed is None and self._try_transition(before, piece)):
-                    return 0.0, piece, start
+                    return 0.0, piece, start, reach
+            start += 1
         # Some path always exists, so it ends in the last character alone.
-        return 0.0, ids.get(word[end - 1], self._unknown), end - 1
+        return 0.0, self._ids.get(word[start], self._unknown), start, reach
 
     def _try_transition(self, before: int, piece: int) -> bool:
         """Whether BPE leaves two pieces as they are. The unknown id also starts a word."""
         pair = [self._pieces[i] for i in (before, piece) if i != self._unknown]
         if len(self._transitions) >= MAX_REMEMBERED_TRANSITIONS:
             self._transitions.clear()
-        allowed = self._transitions[before << 32 | piece] = self._merged("".join(pair)) == pair
+        allowed = self._merged("".join(pair)) == pair
+        self._transitions[before * len(self._pieces) + piece] = allowed
         return allowed
 
     def _rank(self, text: str) -> float:
@@ -102,7 +114,7 @@ class Segmenter:
     def _trace_back(self, word: str, path: list[State]) -> list[int]:
         ids, at = [], len(word)
         while at:
-            _, piece, at = path[at]
+            _, piece, at, _ = path[at]
             if piece == self._unknown and self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in reversed(word[at].encode()))
             elif piece != self._unknown or ids[-1:] != [piece]:
