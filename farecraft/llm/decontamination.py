@@ -134,7 +134,8 @@ def find_contamination(
     ``spans`` are the maximal runs of hit words, in code points from 0 with the end excluded.
     ``item_ids`` are distinct strings in sorted order, with a null id as the empty string. A text
     without words, or an empty benchmark, gives no hits. Every shard is searched for every window,
-    so raise ``shard_bytes`` along with the benchmark; a task needs about 25 times that in memory.
+    so raise ``shard_bytes`` along with the benchmark, and the session's Arrow batch size with it.
+    A task needs about 25 times ``shard_bytes`` in memory.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farecraft.llm.arrays import offsets_of, tally
-from farecraft.llm.texts import annotate, balanced_slices, text_of
+from farecraft.llm.texts import annotate, balanced_slices, bound_arrow_batches, text_of
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -93,6 +93,7 @@ def learn_profiles(
     Of equally frequent n-grams the shorter comes first, then the one of lower code points.
     More than ``MAX_LANGUAGES`` languages are an error.
     """
+    bound_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.isnotnull(language_column)).select(
         text_of(language_column).alias("lang"), text_of(text_column).alias("text")
     )

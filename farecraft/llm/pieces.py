@@ -7,7 +7,6 @@ only applies the model's normalisation rules.
 
 import re
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +17,11 @@ from sentencepiece import SentencePieceProcessor
 
 from farecraft.llm.arrays import as_lists, offsets_of
 from farecraft.llm.piece_model import BYTE, CONTROL, MARK, NORMAL, UNKNOWN, PieceModel
-from farecraft.llm.texts import SLICE_BYTES, annotate, balanced_slices, text_of
+from farecraft.llm.texts import SLICE_BYTES, annotate, text_of
 from farecraft.llm.viterbi import Segmenter
 
-# The more text shares a trie, the less of it is new; a task needs about ten times this in memory.
-TRIE_BYTES = 16 << 20
 # A task forgets the words that it has segmented once they take this much memory.
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 16 << 20
 
 _UNKNOWN_SURFACE = " ⁇ "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -112,43 +109,36 @@ class _Encoder:
         """The ids of each of some distinct words. Only those that are new are segmented."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.index_in(words, self._words)
-        new = words.filter(places.is_null())
-        appended = pa.array(np.arange(len(new), dtype=np.int32) + len(self._words))
+        # Looking up the remembered words among these keeps the hash table as small as the slice.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._segmented(new)])
-        return self._ids.take(pc.replace_with_mask(places, places.is_null(), appended))
+        return self._ids.take(places)
 
     def _segmented(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words)
         ordered = pc.replace_substring(words.take(order), " ", MARK)
-        parts = (ordered[part].to_pylist() for part in balanced_slices(ordered, SLICE_BYTES))
         ids, lengths = array("i"), array("i")
-        for own in self._segmenter.segment(chain.from_iterable(parts)):
+        for own in self._segmenter.segment(ordered.to_pylist()):
             ids.extend(own)
             lengths.append(len(own))
         return as_lists(np.asarray(lengths), np.asarray(ids)).take(pc.sort_indices(order))
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
-        parts = list(balanced_slices(texts, SLICE_BYTES))
-        words = pa.concat_arrays([self._words_of(texts[part]) for part in parts])
+        words = self._words_of(texts)
         distinct = words.values.dictionary_encode()
-        words = pa.ListArray.from_arrays(words.offsets, distinct.indices)
-        segmented = self._ids_of(distinct.dictionary)
-
-        encoded, restored = [], []
-        for part in parts:
-            by_word = segmented.take(words[part].flatten())
-            first_words = words[part].offsets.to_numpy()
-            offsets = by_word.offsets.take(first_words - first_words[0])
-            encoded.append(pa.ListArray.from_arrays(offsets, by_word.values))
-            restored.append(pc.equal(pa.array(*self._decode(encoded[-1]), texts.type), texts[part]))
-        ids = pa.concat_arrays(encoded)
-        return ids, pc.list_value_length(ids), pa.concat_arrays(restored)
+        by_word = self._ids_of(distinct.dictionary).take(distinct.indices)
+        ids = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        decoded = pa.array(*self._decode(ids), texts.type)
+        return ids, pc.list_value_length(ids), pc.equal(decoded, texts)
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, text_column: str = "text", trie_bytes: int = TRIE_BYTES
+    docs: DataFrame, model: PieceModel, text_column: str = "text", trie_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``docs`` with ``piece_ids``, ``n_pieces`` and ``round_trip``.
 

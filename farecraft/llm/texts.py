@@ -1,5 +1,6 @@
 """Run a vectorised function over a text column, a bounded number of bytes at a time."""
 
+import gc
 import math
 import os
 import uuid
@@ -10,12 +11,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+ARROW_BATCH_BYTES = 4 << 20
 # Every row counts this much besides its contents, which also bounds the rows of a slice.
 ROW_BYTES = 64
 
@@ -52,6 +54,16 @@ def balanced_slices(values: pa.Array, target_bytes: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size of its own.
+
+    Spark's default of 64 MB is held several times over per task, all of it outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -64,6 +76,7 @@ def annotate(
     Each task calls ``start_kernel`` once. The kernel takes one Arrow array per input, sliced by
     the bytes of the first, and returns one sequence per field of the schema ``outputs``.
     """
+    bound_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
 
@@ -76,6 +89,10 @@ def annotate(
                 results = kernel(*(column[part] for column in columns))
                 arrays = [pa.array(r, field.type) for r, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker process lives on, and would keep this memory through all later stages.
+        del kernel
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     # Otherwise a later filter on one of the outputs would run the kernel a second time.
     function = F.arrow_udf(run_kernel, schema).asNondeterministic()

@@ -34,6 +34,8 @@ MAX_TERMS = 20_000
 FOLDS = 5
 # A text that repeats a term gives at most this much evidence for it.
 _MAX_USES = 3
+# Lists of words and stems are several times as large as their texts.
+_TERM_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def _learn_lexicon(sample: DataFrame, known_terms: Sequence[str], max_terms: int
     """One edition without each fold, and a last one from all of them."""
     sizes = sample.agg(F.count_if("toxic"), F.count("*")).first()
     outputs = "terms array<struct<term: string, uses: long>>"
-    listed = annotate(sample, [F.col("text")], outputs, lambda: term_counts)
+    listed = annotate(sample, [F.col("text")], outputs, lambda: term_counts, _TERM_SLICE_BYTES)
     toxic_uses = f"IF(toxic, LEAST(uses, {_MAX_USES}), 0)"
     evidence = {"texts": "1", "toxic": "INT(toxic)", "uses": toxic_uses}
     sums = [

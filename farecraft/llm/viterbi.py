@@ -16,7 +16,7 @@ from itertools import pairwise
 
 from farecraft.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
-MAX_REMEMBERED_TRANSITIONS = 600_000
+MAX_REMEMBERED_TRANSITIONS = 300_000
 # How much less than the rarest piece a character outside a unigram vocabulary scores.
 _UNKNOWN_PENALTY = 10.0
 # Stands for the id of a text that starts a piece without being one.
