@@ -23,6 +23,8 @@ MAX_LANGUAGES = 1000
 
 # Small enough that a slice's rows times the cube of its alphabet fit into 63 bits.
 _SLICE_BYTES = 128 << 10
+# A longer text is counted in windows of so many characters, whose counts are then added.
+_WINDOW_CHARS = 256 << 10
 # An n-gram is packed into one number: three code points of 21 bits, with leading zeros.
 _SHIFTS = (42, 21, 0)
 
@@ -44,27 +46,40 @@ def _folded(code_point: int) -> int:
     return ord(character.lower()[0] if unicodedata.category(character)[0] in "LM" else " ")
 
 
+def _gram_keys(digits: np.ndarray, groups: np.ndarray, base: int) -> np.ndarray:
+    """The group and three digits of each n-gram that ends from the third character on.
+
+    Digit 0 pads short n-grams, and digit 1 is the space.
+    """
+    letter = digits > 1
+    singles = groups.astype(np.int64) * base**3 + digits[2:]
+    pairs = singles + digits[1:-1] * base
+    triples = pairs + digits[:-2] * base**2
+    return np.r_[singles[letter[2:]], pairs[letter[1:-1] | letter[2:]], triples[letter[1:-1]]]
+
+
 class _GramCounts:
     """How often each n-gram occurs in each group of texts, ordered by group and then n-gram."""
 
     def __init__(self, texts: pa.Array, groups: np.ndarray) -> None:
         joined = "  " + " ".join(texts.to_pylist()) + " "
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
+        points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
         digit_of = np.bincount(points)
         present = np.flatnonzero(digit_of)
         folded = [0, *map(_folded, present.tolist())]
         self._alphabet, digits = np.unique(folded, return_inverse=True)
         digit_of[present] = digits[1:]
 
-        # Digit 0 pads short n-grams, and digit 1 is the space.
-        symbols, base = digit_of[points], len(self._alphabet)
-        letter = symbols > 1
-        lengths = pc.utf8_length(texts).to_numpy() + 1
-        singles = np.repeat(groups.astype(np.int64) * base**3, lengths) + symbols[2:]
-        pairs = singles + symbols[1:-1] * base
-        triples = pairs + symbols[:-2] * base**2
-        wanted = singles[letter[2:]], pairs[letter[1:-1] | letter[2:]], triples[letter[1:-1]]
-        keys, self.counts = tally(np.concatenate(wanted))
+        base, offsets = len(self._alphabet), offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+        keys = self.counts = np.zeros(0, np.int64)
+        for start in range(0, offsets[-1], _WINDOW_CHARS):
+            stop = start + _WINDOW_CHARS
+            owners = np.repeat(groups, np.diff(offsets.clip(start, stop)))
+            more, counts = tally(_gram_keys(digit_of[points[start : stop + 2]], owners, base))
+            if start:
+                more, places = np.unique(np.r_[keys, more], return_inverse=True)
+                counts = np.bincount(places, np.r_[self.counts, counts]).astype(np.int64)
+            keys, self.counts = more, counts
         self.groups, self._numbers = np.divmod(keys, base**3)
 
     def grams(self, entries: np.ndarray | slice = slice(None)) -> np.ndarray:
