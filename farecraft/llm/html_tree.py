@@ -109,7 +109,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.page = Page(Block("", ""), [])
         self._stack = [_Open("", self.page.root, False)]
-        self._open = Counter()
+        self._open, self._flattened = Counter(), Counter()
         self._pending: list[str] = []
         self._linked = 0
 
@@ -137,7 +137,10 @@ class _TreeBuilder:
         elif tag == "a":
             self.end("a")
         empty = tag in _VOID or (tag in _INVISIBLE and attributes.endswith("/"))
-        if empty or tag in _IGNORED or len(self._stack) > MAX_DEPTH:
+        if empty or tag in _IGNORED:
+            return
+        if len(self._stack) > MAX_DEPTH:
+            self._flattened[tag] += 1
             return
         name, words, hidden = _describe(attributes) if attributes else ("", set(), False)
         chrome, outer = self._is_chrome(tag, words), self._stack[-1]
@@ -145,16 +148,23 @@ class _TreeBuilder:
             block = self._add_block(tag, name, chrome)
         else:
             block, hidden = outer.block, hidden or chrome or tag in _INVISIBLE
+            # Mere formatting is not tracked, so it does no harm if it is never closed.
+            if not (hidden or tag in ("a", "code") or self._open[tag]):
+                return
         self._stack.append(_Open(tag, block, hidden or outer.hidden))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
+        if self._flattened[tag]:
+            self._flattened[tag] -= 1
+            return
         # An inline end tag does not reach out of the block that it stands in.
         while self._open[tag] and (tag in _BLOCKS or self._may_close(tag)):
             closed = self._stack.pop().tag
             self._open[closed] -= 1
+            self._flattened.clear()
             if closed == tag:
                 break
 

@@ -90,6 +90,8 @@ def test_a_sentence_that_a_few_articles_share_is_kept():
         ("<p title='a > b'>x<!-- <p>no -->y<style>p{}</style><svg><text>no</text></svg>z", "xyz"),
         ("<p>before<script>never closed <p>after", "before"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div class=ad>" + "<div>" * 500 + "</div>" * 500 + "no</div>yes", "yes"),
+        ("<font>" * 500 + "<p>text<footer>no", "text"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("".join(f"<div>{n}</div>" for n in range(3000)), "\n".join(map(str, range(3000)))),
     ],
