@@ -46,7 +46,7 @@ def extract_main_text(
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds; ``<br>`` also ends a block. Null HTML and pages without an article give
     an empty text. Pages without a URL count as one host. A page that is alone on its host, or has
-    only copies there, has no template and is judged by its structure.
+    only copies there, has no template, and its own structure decides.
     """
     host = F.regexp_extract(F.lower(text_of(url_column)), _HOST, 1)
     rows = pages.select(

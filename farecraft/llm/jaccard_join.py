@@ -108,7 +108,10 @@ def _blocks(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> Data
 
 
 def _tiles(texts: DataFrame, blocks: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each node's text, once for every pair of blocks (``low``, ``high``) that needs it."""
+    """Each node's text, once for every pair of blocks (``low``, ``high``) that needs it.
+
+    What is gathered here is one number for each block that a node must visit, never its mates.
+    """
     with_mates = with_group(
         shared.join(blocks, "node").select("node", "bucket", "block"),
         ["bucket"],

@@ -72,7 +72,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> Data
 
 
 def _tier(edition: int, n_toxic: int, n_texts: int) -> Column:
-    """A term's tier, judged without the fold ``edition`` by how far it raises the toxic share."""
+    """A term's tier without the fold ``edition``, by how far it raises the toxic share."""
     toxic, texts, uses = (
         F.expr(" + ".join(f"{name}_{fold}" for fold in range(FOLDS) if fold != edition))
         for name in ("toxic", "texts", "uses")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from farecraft.llm.arrays import as_lists, as_numpy, tally
+from farecraft.llm.arrays import as_lists, tally
 from farecraft.llm.words import Words, split_at_spaces
 
 MILD, STRONG = 1, 2

@@ -28,6 +28,14 @@ def prose(seed: object, count: int = 120) -> str:
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
+def insulting(seed: int, insults=("zorblat", "snivelwit", "grotling", "grotface")) -> str:
+    """Prose with four invented insults in it."""
+    draw, own = random.Random(seed), prose(seed).split()
+    for _ in range(4):
+        own.insert(draw.randrange(len(own)), draw.choice(insults))
+    return " ".join(own)
+
+
 ODD_TEXTS = [
     None,
     "",

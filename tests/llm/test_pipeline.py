@@ -7,8 +7,7 @@ import corpus_pipeline
 from farecraft.llm.queries import PIECE_MODEL, read_table
 from farecraft.llm.texts import tokenizer_file
 from farecraft.runtime import stored
-from tests.llm.made_up import corpus_folder, prose
-from tests.llm.test_toxicity import insulting
+from tests.llm.made_up import corpus_folder, insulting, prose
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):

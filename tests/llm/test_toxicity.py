@@ -1,7 +1,5 @@
 """Features, trees, calibration and the whole model, on insults that are made up for the test."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,16 +11,7 @@ from farecraft.llm.boosting import fit_isotonic, fit_trees
 from farecraft.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from farecraft.llm.toxicity_features import FEATURES, MILD, STRONG, Lexicon, dense_features
 from farecraft.runtime import literal_table
-from tests.llm.made_up import corpus_folder, documents, in_order, prose, repeatable
-
-INSULTS = ["zorblat", "snivelwit", "grotling", "grotface"]
-
-
-def insulting(seed, insults=INSULTS):
-    draw, own = random.Random(seed), prose(seed).split()
-    for _ in range(4):
-        own.insert(draw.randrange(len(own)), draw.choice(insults))
-    return " ".join(own)
+from tests.llm.made_up import corpus_folder, documents, in_order, insulting, prose, repeatable
 
 
 def corpus(seeds):
