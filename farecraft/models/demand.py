@@ -4,7 +4,7 @@ Expected trips are the exponential of an intercept, feature slopes, a weekday ef
 effect. A model keeps its few shared numbers as Python values and its levels as a table.
 """
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from farecraft.keys import LEVEL, ZONE
 from farecraft.models.training import Estimate, TrainingSet
 from farecraft.models.zone_terms import Objective, ZoneFit
 from farecraft.operators.features import center_price, zone_hour_key
-from farecraft.runtime import literal_table
+from farecraft.runtime import literal_table, materialize
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.files import read_record, write_record
 from farecraft.sources.tables import scan_parts, write_table
@@ -80,6 +80,10 @@ class DemandModel:
             raise FileNotFoundError(f"no complete model in {folder}")
         return cls(levels=scan_parts(spark, [f"{folder}/levels"], LEVEL_SCHEMA), **shared)
 
+    def materialized(self) -> Self:
+        """The same model with its levels solved once, for a caller that reads them repeatedly."""
+        return replace(self, levels=materialize(self.levels))
+
     def save(self, folder: str) -> None:
         """Store the level table and the shared numbers. A half-stored model will not load."""
         spark, record = self.levels.sparkSession, f"{folder}/shared.json"

@@ -100,6 +100,7 @@ def run_diagnose(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFra
     """Fit and store the negative-binomial model, score the holdout and export its errors."""
     cells = materialize(features.model_cells(workspace.table(PANEL), settings))
     fit = NegbinFit(features.training(cells), settings)
+    fit.model = fit.model.materialized()
     summary, (metrics, predictions) = concurrently(
         workspace.spark,
         partial(_store_negbin, workspace, fit),
@@ -146,7 +147,7 @@ def _score_holdout(
 def run_price(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and store the Poisson baseline; export the policy by cell, zone and segment."""
     cells = materialize(features.model_cells(workspace.table(PANEL), settings))
-    model = fit_poisson(features.training(cells), settings)
+    model = fit_poisson(features.training(cells), settings).materialized()
     recommendations = policy.cell_recommendations(cells, settings)
     with_demand = baseline_demand(recommendations, model, settings.demand_floor)
 

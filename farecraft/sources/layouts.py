@@ -52,7 +52,10 @@ def _footer(spark: SparkSession, uri: str) -> str:
 
 
 def _grouped_in_tasks(spark: SparkSession, files: list[str]) -> dict[str | None, list[str]]:
-    """Files by layout. Those in a store that Arrow cannot open are listed under None."""
+    """Files by layout. Those in a store that Arrow cannot open are listed under None.
+
+    Only the distinct layouts come back, with the names that were sent out.
+    """
 
     def layout(uri: str) -> str | None:
         try:
