@@ -71,6 +71,7 @@ class Block:
     tag: str
     label: str
     chrome: bool = False
+    article_prose: bool = False
     children: list["Block"] = field(default_factory=list)
 
 
@@ -190,7 +191,7 @@ class _TreeBuilder:
             if parent.tag == PROSE:
                 return parent
             if not parent.children or parent.children[-1].tag != PROSE:
-                parent.children.append(Block(PROSE, PROSE))
+                parent.children.append(Block(PROSE, PROSE, article_prose=self._open["article"] > 0))
             return parent.children[-1]
         if tag == "main" or (tag == "h1" and self._open["article"]):
             # Whatever encloses the article is its frame, be it a form or a "sidebar-layout".

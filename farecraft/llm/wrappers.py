@@ -2,7 +2,8 @@
 
 Aligned blocks share a *slot*. Text that a slot holds on nearly every page is template; the
 article is the region whose slots vary most. Menus and adverts often vary as well, so blocks that
-the markup declares as such never count as content.
+the markup declares as such never count as content. Likewise, a headline and the body of a
+declared ``<article>`` never count as template.
 """
 
 import math
@@ -114,13 +115,15 @@ class Wrapper:
         return self._slot_of[block]
 
     def _find_template(self, pages: list[list[Line]]) -> None:
-        filled, bodies = set(), set()
+        filled, bodies, declared = set(), set(), set()
         for lines in pages:
             sizes = Counter()
             for block, text, unlinked in dict.fromkeys(lines):
                 slot = self._slot(block)
                 slot.lines[text, unlinked] += 1
                 sizes[slot] += 0 if block.tag == "h1" else unlinked
+                if block.article_prose:
+                    declared.add(slot)
             for slot in sizes:
                 slot.pages += 1
             filled.update(sizes)
@@ -133,7 +136,7 @@ class Wrapper:
             if slot.varying_chars or not text_varies:
                 slot.settle(MIN_PAGES_IN_BODY)
                 # A body that is mostly constant belongs to versions of one article.
-                if 2 * slot.varying_chars * slot.pages < slot.chars():
+                if slot in declared or 2 * slot.varying_chars * slot.pages < slot.chars():
                     slot.settle(math.inf)
         for slot in headlines:
             slot.settle(math.inf)

@@ -72,9 +72,10 @@ def test_copies_and_versions_of_one_article_are_not_a_template(versions):
         assert found == ["\n".join(lines) for lines in texts]
 
 
-def test_a_sentence_that_a_few_articles_share_is_kept():
-    texts = [["Same title", "Same opening.", *article(n)] for n in range(3)]
-    found = extracted(*(page("declared", n, lines) for n, lines in enumerate(texts)))
+@pytest.mark.parametrize(("layout", "pages"), [("anonymous", 3), ("declared", 30)])
+def test_a_sentence_that_articles_share_is_kept(layout, pages):
+    texts = [[f"Title {n}", "Same opening.", *article(n)] for n in range(pages)]
+    found = extracted(*(page(layout, n, lines) for n, lines in enumerate(texts)))
     assert found == ["\n".join(lines) for lines in texts]
 
 
