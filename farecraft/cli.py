@@ -4,13 +4,17 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from farecraft.plans import stages
+from farecraft.operators.cleaning import clean_trips
+from farecraft.plans import operations, stages
 from farecraft.plans.full_run import forget_finished, run_all_stages
 from farecraft.plans.monthly_load import LoadRefusedError, MonthlyLoader
+from farecraft.plans.publishing import publish_reports
 from farecraft.plans.workspace import PANEL, Workspace
 from farecraft.runtime import build_session
 from farecraft.settings import DEFAULTS, Settings
@@ -21,6 +25,14 @@ COMMANDS_WITH_FILES = {
     "clean": "store the clean trips and export the quality report",
     "quarantine": "store the trips that cleaning drops, with the reason",
     "load": "instead of clean and panel: add new files to what earlier loads have stored",
+    "publish": "write the five small reports into the output folder, under fixed names",
+    "plan": "forecast demand and plan prices for a month, from the trips before it",
+    "backtest": "plan past months from the trips before them, and compare with what happened",
+    "supply": "store the supply panel: cabs coming free and cabs in use",
+}
+PANEL_JOBS = {
+    "capacity": (operations.run_capacity, "export the price policy for a limited number of cabs"),
+    "surges": (operations.run_surges, "store the spells of unusually high demand"),
 }
 STORED_STAGES = {
     "panel": (stages.run_panel, "build the zone-by-hour panel from the stored clean trips"),
@@ -37,6 +49,13 @@ def _read_settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
+def _month_start(month: str) -> date:
+    try:
+        return date.fromisoformat(f"{month}-01")
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{month} is not a month like 2023-04") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="a folder that every executor can reach")
@@ -52,7 +71,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("files", nargs="+", help="Parquet trip files or folders")
         if name == "run":
             command.add_argument("--redo", action="store_true", help="repeat finished stages too")
-    for name, (_, purpose) in STORED_STAGES.items():
+        elif name == "plan":
+            command.add_argument("--month", type=_month_start, help="default: after the period")
+        elif name == "backtest":
+            hint = "may be repeated; default: every month of the period but the first"
+            command.add_argument("--month", type=_month_start, action="append", help=hint)
+    for name, (_, purpose) in (STORED_STAGES | PANEL_JOBS).items():
         commands.add_parser(name, parents=[common], help=purpose)
     return parser
 
@@ -65,9 +89,28 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "quarantine":
         trips = union_files(spark, args.files, keep_record=True)
         stages.run_quarantine(workspace, trips, args.settings)
-    else:
+    elif args.command in PANEL_JOBS:
+        run_job, _ = PANEL_JOBS[args.command]
+        run_job(workspace, workspace.table(PANEL), args.settings)
+    elif args.command in ("clean", "load", *STORED_STAGES):
         forget_finished(workspace)
         _run_stage(workspace, args)
+    else:
+        _run_on_trips(workspace, args)
+
+
+def _run_on_trips(workspace: Workspace, args: argparse.Namespace) -> None:
+    trips, settings = union_files(workspace.spark, args.files), args.settings
+    if args.command == "publish":
+        publish_reports(trips, args.output, settings)
+    elif args.command == "plan":
+        cutoff = args.month or settings.period_end
+        operations.run_plan(workspace, trips, replace(settings, cutoff=cutoff))
+    elif args.command == "backtest":
+        months = [f"{start:%Y-%m}" for start in args.month] if args.month else settings.months[1:]
+        operations.run_backtest(workspace, trips, months, settings).show(truncate=False)
+    else:
+        operations.run_supply(workspace, clean_trips(trips, settings))
 
 
 def _run_stage(workspace: Workspace, args: argparse.Namespace) -> None:

@@ -3,6 +3,8 @@
 Scaling the price by ``f`` scales demand by ``f ** eps`` and revenue by ``f ** (1 + eps)``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def best_multiplier(factor: Column, elasticities: Column) -> Column:
     return F.greatest(*_extreme_multipliers(factor, elasticities))
 
 
-def maximin_choice(grid: Column, elasticities: Column) -> Column:
+def best_worst_case(grid: Column, worst_case: Callable[[Column], Column]) -> Column:
     """A struct of the grid's ``factor`` with the best worst case, and that ``worst`` multiplier.
 
     Any strict gain wins, and a tie goes to the smaller price change. Being tied is not
@@ -54,8 +56,10 @@ def maximin_choice(grid: Column, elasticities: Column) -> Column:
         wins = held.isNull() | (offer["worst"] > held["worst"]) | (tied & gentler)
         return F.when(wins, offer).otherwise(held)
 
-    offers = F.transform(
-        grid,
-        lambda f: F.struct(f.alias("factor"), worst_multiplier(f, elasticities).alias("worst")),
-    )
+    offers = F.transform(grid, lambda f: F.struct(f.alias("factor"), worst_case(f).alias("worst")))
     return F.aggregate(offers, F.lit(None).cast("struct<factor:double,worst:double>"), preferred)
+
+
+def maximin_choice(grid: Column, elasticities: Column) -> Column:
+    """The ``best_worst_case`` over an array of elasticities, if all demand can be served."""
+    return best_worst_case(grid, lambda factor: worst_multiplier(factor, elasticities))

@@ -42,6 +42,17 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"if({whole}, {seconds}, {with_fraction}) / 60")
 
 
+def clock_micros(time: str) -> Column:
+    """A wall-clock time as microseconds since the start of 1970 on the same clock."""
+    seconds = f"CAST(`{time}` - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6))"
+    return F.expr(f"bigint({seconds} * 1000000)")
+
+
+def from_clock_micros(micros: str) -> Column:
+    """The wall-clock time that ``clock_micros`` turned into this number."""
+    return F.expr(f"timestampadd(MICROSECOND, `{micros}`, TIMESTAMP_NTZ '1970-01-01')")
+
+
 def month_label(time: str) -> Column:
     """The month of a date or wall-clock time, written ``yyyy-MM``."""
     return F.expr(f"left(string(date(`{time}`)), 7)")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.functions.revenue import factor_grid, maximin_choice, revenue_multiplier
+from farecraft.keys import SEGMENT
 from farecraft.runtime import literal_table
 from farecraft.settings import DEFAULTS, Settings
 
@@ -77,3 +78,10 @@ def scenario_curves(scenarios: DataFrame, partitions: int | None = None) -> Data
         .select(*keys, "eps_position", "factor_position", "eps", "factor")
         .withColumn("revenue_multiplier", revenue_multiplier(F.col("factor"), F.col("eps")))
     )
+
+
+def ordered_curves(scenarios: DataFrame) -> DataFrame:
+    """The curves of the six segments in one partition: by segment, elasticity and factor."""
+    positions = ["eps_position", "factor_position"]
+    curves = scenario_curves(scenarios, partitions=1)
+    return curves.sortWithinPartitions(*SEGMENT, *positions).drop(*positions)

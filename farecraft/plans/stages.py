@@ -9,7 +9,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from farecraft.keys import SEGMENT
 from farecraft.models.demand import (
     REDUNDANT_TERMS,
     DemandModel,
@@ -188,9 +187,5 @@ def export_zone_policy(workspace: Workspace, cell_policy: DataFrame) -> DataFram
 def _export_assumptions(workspace: Workspace, settings: Settings) -> None:
     """Export the six segment policies and their curves, which depend on the settings alone."""
     assumed = scenarios.scenario_table(workspace.spark, settings)
-    curves = scenarios.scenario_curves(assumed, partitions=1)
-    positions = ["eps_position", "factor_position"]
     workspace.export_file("segment_policy", scenarios.policy_segments(assumed))
-    workspace.export_file(
-        "scenario_curves", curves.sortWithinPartitions(*SEGMENT, *positions).drop(*positions)
-    )
+    workspace.export_file("scenario_curves", scenarios.ordered_curves(assumed))

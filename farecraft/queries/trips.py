@@ -1,5 +1,7 @@
 """Reading, cleaning and auditing trips."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from farecraft.operators import audits, profiling, quality, sketches
 from farecraft.plans import stages
 from farecraft.queries import inputs
 from farecraft.runtime import materialize
-from farecraft.sources.trips import REQUIRED_COLUMNS, union_trips
+from farecraft.sources.trips import REQUIRED_COLUMNS, scan_columns, union_trips
 
 MEASURES = (
     "trip_distance",
@@ -19,6 +21,14 @@ MEASURES = (
     "congestion_surcharge",
     "airport_fee",
 )
+CHOSEN_COLUMNS = (
+    "file_month",
+    "received_at",
+    *REQUIRED_COLUMNS,
+    "payment_type",
+    "store_and_fwd_flag",
+    "driver_remark",
+)
 
 
 def union_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +41,16 @@ def union_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core of every record in all three trip tables, with the delivery's own extra columns."""
+
+    def chosen(name: str) -> DataFrame:
+        rows = scan_columns(spark, [inputs.table_path(data_dir, name)], CHOSEN_COLUMNS)
+        return rows.select(F.lit(name).alias("source"), "*")
+
+    return reduce(DataFrame.union, map(chosen, inputs.TRIP_TABLES))
+
+
 def clean_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job: valid trips without price outliers, stored with a quality report."""
     return stages.run_clean(inputs.workspace(spark, output), inputs.trips(spark, data_dir))

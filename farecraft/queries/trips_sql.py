@@ -180,3 +180,19 @@ REPEATED_TRIP_AUDIT = f"""
            count(*) FILTER (n >= 10 AND d < 10) AS cells_lifted_to_10,
            count(*) FILTER (n >= 20 AND d < 20) AS cells_lifted_to_20
     FROM cells GROUP BY ALL"""
+
+_AMOUNTS = _finite("trip_distance", "fare_amount", "total_amount")
+_METERED = f"""tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, {_AMOUNTS},
+    try_cast(payment_type AS INTEGER) AS payment_type"""
+
+SCAN_CHOSEN_COLUMNS = f"""
+    SELECT source, file_month, received_at, {REQUIRED}, payment_type, store_and_fwd_flag,
+           driver_remark
+    FROM (
+        SELECT 'raw_trips' AS source, {_METERED}, file_month, store_and_fwd_flag FROM raw_trips
+        UNION ALL BY NAME
+        SELECT 'late_trips' AS source, {_METERED}, received_at FROM late_trips
+        UNION ALL BY NAME
+        SELECT 'legacy_trips' AS source, {_parsed("tpep_pickup_datetime")},
+               {_parsed("tpep_dropoff_datetime")}, pulocationid, {_AMOUNTS}, driver_remark
+        FROM legacy_trips)"""

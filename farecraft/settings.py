@@ -72,6 +72,10 @@ class Settings:
     demand_floor: float = 1e-6
     scenarios: tuple[Scenario, ...] = DEFAULT_SCENARIOS
 
+    # A cell surges with at least this many trips, and this many times its usual trips.
+    surge_min_trips: int = 10
+    surge_ratio: float = 2.0
+
     # The partitions of a new table that is keyed by study. An upsert rewrites those that it
     # touches, so choose about one for every 100,000 studies. A stored table keeps its own number.
     study_buckets: int = 8
@@ -84,6 +88,7 @@ class Settings:
             "0 <= trim_lo <= trim_hi <= 1": 0 <= self.trim_lo <= self.trim_hi <= 1,
             "histogram_bins >= 1": self.histogram_bins >= 1,
             "study_buckets >= 1": self.study_buckets >= 1,
+            "surge_ratio > 0": self.surge_ratio > 0,
             "log_floor > 0": self.log_floor > 0,
             "alpha > 0": self.alpha > 0,
             "dispersion > 0": self.dispersion > 0,

@@ -47,6 +47,10 @@ class MissingColumnError(ValueError):
     """A trip source lacks a column that cleaning cannot do without."""
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _as_time(column: str, found: T.DataType) -> str:
     if isinstance(found, T.StringType):
         text = f"trim({column})"
@@ -67,31 +71,36 @@ def _as_number(column: str, found: T.DataType, wanted: str) -> str:
     return number
 
 
-def normalize_types(rows: DataFrame, source: str = "input", keep: Sequence[str] = ()) -> DataFrame:
-    """Convert batch or streaming rows to the trip schema, followed by the ``keep`` columns.
-
-    Names match in any case and order. Absent optional columns, non-finite numbers, numbers that
-    do not fit an integer column and text that is not ``yyyy-MM-dd HH:mm:ss`` all become null.
-    """
+def _conversions(rows: DataFrame, source: str, names: Sequence[str]) -> dict[str, str]:
+    """SQL that reads each of some trip columns. Fails if a required one among them is absent."""
     fields = {field.name.lower(): field for field in rows.schema}
-    missing = [name for name in REQUIRED_COLUMNS if name not in fields]
+    missing = [name for name in REQUIRED_COLUMNS if name in names and name not in fields]
     if missing:
         raise MissingColumnError(f"{source} lacks required column {', '.join(missing)}")
 
     def converted(name: str, wanted: str) -> str:
         if name not in fields:
             return f"CAST(NULL AS {wanted})"
-        column, found = f"`{fields[name].name}`", fields[name].dataType
+        column, found = _quoted(fields[name].name), fields[name].dataType
         if wanted == "timestamp_ntz":
             return _as_time(column, found)
         return _as_number(column, found, wanted)
 
-    columns = {name: f"{converted(name, wanted)} AS {name}" for name, wanted in TRIP_TYPES.items()}
+    return {name: f"{converted(name, TRIP_TYPES[name])} AS {name}" for name in names}
+
+
+def normalize_types(rows: DataFrame, source: str = "input", keep: Sequence[str] = ()) -> DataFrame:
+    """Convert batch or streaming rows to the trip schema, followed by the ``keep`` columns.
+
+    Names match in any case and order. Absent optional columns, non-finite numbers, numbers that
+    do not fit an integer column and text that is not ``yyyy-MM-dd HH:mm:ss`` all become null.
+    """
+    columns = _conversions(rows, source, TRIP_COLUMNS)
     times = [columns.pop(PICKUP), columns.pop(DROPOFF)]
-    if any(isinstance(fields[name].dataType, T.StringType) for name in (PICKUP, DROPOFF)):
+    if any(name.lower() in (PICKUP, DROPOFF) and kind == "string" for name, kind in rows.dtypes):
         # Behind a generator, text is parsed once, not again in each filter on the times.
         times = [f"inline(array(struct({', '.join(times)})))"]
-    trips = rows.selectExpr(*times, *columns.values(), *(f"`{name}`" for name in keep))
+    trips = rows.selectExpr(*times, *columns.values(), *map(_quoted, keep))
     return trips if has_payment_type(rows) else trips.withMetadata("payment_type", _NOT_RECORDED)
 
 
@@ -152,4 +161,24 @@ def union_files(
     if absent := [name for name in keep if name not in trips.columns]:
         raise MissingColumnError(f"no file has the column {', '.join(absent)}")
     order = dict.fromkeys([*TRIP_COLUMNS, *keep, *trips.columns])
-    return trips.select(*(f"`{name}`" for name in order))
+    return trips.select(*map(_quoted, order))
+
+
+def scan_columns(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Read just these columns of trip files, folders and patterns, in lower case and list order.
+
+    Trip columns are normalized and all others are kept as they are. A column is null in the rows
+    of a file that lacks it, unless it is a required one: then nothing is read.
+    """
+    if not paths or not columns:
+        raise ValueError("give at least one trip file and one column")
+    names = list(dict.fromkeys(name.lower() for name in columns))
+
+    def chosen(scan: Scan) -> DataFrame:
+        trip = _conversions(scan.rows, scan.source, [name for name in names if name in TRIP_TYPES])
+        own = {name.lower(): _quoted(name) for name in scan.rows.columns}
+        return scan.rows.selectExpr(
+            *(trip.get(name, f"{own.get(name, 'NULL')} AS {_quoted(name)}") for name in names)
+        )
+
+    return reduce(DataFrame.union, map(chosen, scan_layouts(spark, paths)))

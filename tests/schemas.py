@@ -471,6 +471,42 @@ COLUMNS = {
     ),
     "recommendation_coverage": "policy_cells bigint, recommended_cells bigint, coverage_pct double",
     "total_uplift": "baseline_revenue double, worst_case_revenue double, uplift_total_pct double",
+    "publish_reports": (
+        "file_name string, row_position int, column_name string, text_value string, "
+        "number_value double"
+    ),
+    "plan_next_month_prices": (
+        "pickup_hour timestamp_ntz, pulocationid bigint, zone_seg string, rush_seg int, "
+        "usual_price double, q_base_pred double, baseline_revenue double, factor_robust double, "
+        "worst_case_multiplier double, price_new double, worst_case_revenue double, "
+        "recommend_flag int"
+    ),
+    "backtest_price_plans": (
+        "plan_month string, zone_seg string, rush_seg int, recommend_flag int, "
+        "planned_cells bigint, empty_cells bigint, busy_cells bigint, predicted_trips double, "
+        "observed_trips bigint, mae double, baseline_revenue double, observed_revenue double, "
+        "planned_gain double, replayed_gain double"
+    ),
+    "capacity_constrained_policy": (
+        "pickup_hour timestamp_ntz, pulocationid bigint, zone_seg string, recommend_flag int, "
+        "q_base_pred double, capacity bigint, factor_robust double, factor_constrained double, "
+        "price_constrained double, served_revenue double, worst_revenue_constrained double, "
+        "worst_revenue_robust double"
+    ),
+    "zone_supply_panel": (
+        "clock_hour timestamp_ntz, locationid bigint, pickups bigint, dropoffs bigint, "
+        "net_inflow bigint, avg_gap_min double, peak_busy_cabs bigint"
+    ),
+    "demand_surge_events": (
+        "pulocationid bigint, first_hour timestamp_ntz, last_hour timestamp_ntz, cells bigint, "
+        "trips bigint, usual_trips double, peak_hour timestamp_ntz, zones_at_peak bigint"
+    ),
+    "scan_chosen_columns": (
+        "source string, file_month string, received_at timestamp_ntz, "
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "pulocationid bigint, trip_distance double, fare_amount double, total_amount double, "
+        "payment_type int, store_and_fwd_flag string, driver_remark string"
+    ),
 }
 
 
