@@ -3,12 +3,13 @@
 1. Identical texts collapse into one *node*, so a group of copies costs no more than one text.
 2. Nodes are shuffled on their band hashes, and buckets with a single node are dropped.
 3. The others are packed into *blocks* of bounded size, likely partners together.
-4. A node's text travels to one *tile* for each block in which it has a bucket mate. A tile is a
-   pair of blocks, so each candidate pair meets exactly once, and is checked on its full sets.
-5. Tiles report link counts and a spanning forest, from which the classes follow.
+4. In a *crowd* of many blocks, one pass proves the links within a *core* (see ``crowds``).
+5. A node's text travels to one *tile* for each block in which it has a bucket mate outside its
+   core. A tile is a pair of blocks, so each such pair meets once, and is checked on its full sets.
+6. Tiles and cores report link counts and a spanning forest, from which the classes follow.
 
-No bucket is capped and no table of pairs exists. A crowded bucket becomes many tiles of bounded
-size; counting the links among n different texts that are all alike still takes n² comparisons.
+No bucket is capped and no table of pairs exists. Close variants of one text cost time in proportion
+to their number. Each text of a crowd that lies outside its core is compared with all its mates.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from farecraft.llm.arrays import as_lists
 from farecraft.llm.components import connected_components
+from farecraft.llm.crowds import consensus_distances, proven_cores
 from farecraft.llm.minhash import band_hashes, choose_banding, jaccard_matrix, shingles
 from farecraft.llm.tables import (
     broadcast_if_small,
@@ -32,6 +34,8 @@ from farecraft.llm.tables import (
 from farecraft.llm.texts import annotate, text_of
 from farecraft.runtime import stored
 
+_NO_CORE = -1
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -39,6 +43,7 @@ class JoinSettings:
 
     ``recall`` is the chance of finding a pair right at the ``threshold``; it rises steeply above.
     A block holds about ``block_texts`` texts or ``block_bytes`` bytes, whichever is less.
+    Likely partners that fill more than ``crowd_blocks`` blocks are a crowd.
     """
 
     shingle_words: int = 5
@@ -47,6 +52,7 @@ class JoinSettings:
     max_hashes: int = 288
     block_texts: int = 128
     block_bytes: int = 2 << 20
+    crowd_blocks: int = 8
 
 
 def _signed(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -79,11 +85,11 @@ def _shared_buckets(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The nodes that have a bucket mate, each with its ``block``.
+def _gathered(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The nodes that have a bucket mate, each with its row's ``key`` and a ``centre``.
 
-    Nodes gather around the largest bucket that they or their mates are in, and each gathering is
-    split evenly. How well this keeps partners together affects only how far texts travel.
+    Nodes gather around the largest bucket that they or their mates are in. How well this keeps
+    partners together affects only how far texts travel.
     """
     by_size = F.shiftleft(F.floor(F.log2("size")), 56) + F.shiftrightunsigned("bucket", 8)
     largest = F.max(by_size).over(Window.partitionBy("node"))
@@ -93,41 +99,66 @@ def _blocks(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> Data
         F.max("largest").alias("centre"),
         spread_by="node",
     )
-    gathered = with_group(
-        stored(nearby.groupBy("node").agg(F.max("centre").alias("centre")).join(nodes, "node")),
-        ["centre"],
-        F.greatest(
-            F.ceil(F.count("*") / settings.block_texts),
-            F.ceil(F.sum("n_bytes") / settings.block_bytes),
-        ).alias("parts"),
-        spread_by="node",
+    key = row_key(F.col("doc_id"), F.col("digest")).alias("key")
+    return (
+        nearby.groupBy("node")
+        .agg(F.max("centre").alias("centre"))
+        .join(nodes.select("node", "copies", "n_bytes", key), "node")
+        .withColumn("core", F.lit(_NO_CORE).cast("long"))
     )
-    block = F.xxhash64("centre", F.pmod(F.xxhash64("digest"), "parts"))
-    key = row_key(F.col("doc_id"), F.col("digest"))
-    return gathered.select("node", "copies", key.alias("key"), block.alias("block"))
 
 
-def _tiles(texts: DataFrame, blocks: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each node's text, once for every pair of blocks (``low``, ``high``) that needs it.
+def _blocks(gathered: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Split each gathering's core, and its other nodes, evenly into ``parts`` blocks."""
+    parts = F.greatest(
+        F.ceil(F.count("*") / settings.block_texts), F.ceil(F.sum("n_bytes") / settings.block_bytes)
+    )
+    return (
+        with_group(gathered, ["centre", "core"], parts.alias("parts"), spread_by="node")
+        .withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+        .withColumn("block", F.xxhash64("centre", "core", "part"))
+    )
+
+
+def _with_texts(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node once, with its ``text``."""
+    return (
+        texts.select(row_key(F.col("doc_id"), F.col("digest")).alias("key"), "text")
+        .join(broadcast_if_small(blocks), "key")
+        .drop("key")
+        .dropDuplicates(["node"])
+    )
+
+
+def _visits(blocks: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per ``node``, the blocks in which it has a bucket mate outside its own core: ``others``.
 
     What is gathered here is one number for each block that a node must visit, never its mates.
     """
+    placed = stored(shared.join(blocks, "node").select("node", "bucket", "core", "block"))
+    present = placed.select("bucket", "core", "block").distinct()
+    offers = (
+        present.select("bucket", "core")
+        .distinct()
+        .join(present.toDF("bucket", "other_core", "other"), "bucket")
+        .where(f"core = {_NO_CORE} OR core != other_core")
+    )
     with_mates = with_group(
-        shared.join(blocks, "node").select("node", "bucket", "block"),
-        ["bucket"],
-        F.collect_set("block").alias("others"),
+        placed.unionByName(offers, allowMissingColumns=True),
+        ["bucket", "core"],
+        F.collect_set("other").alias("others"),
         spread_by="node",
+        having=F.size("others") > 0,
     )
     others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
-    visits = with_mates.groupBy("node").agg(others)
-    needed = (
-        texts.select(row_key(F.col("doc_id"), F.col("digest")).alias("key"), "text")
-        .join(broadcast_if_small(blocks), "key")
-        .drop("key")
-        .dropDuplicates(["node"])
-    )
+    return with_mates.where(F.isnotnull("node")).groupBy("node").agg(others)
+
+
+def _tiles(texts: DataFrame, blocks: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each node's text, once for every pair of blocks (``low``, ``high``) that needs it."""
     return (
-        needed.join(visits, "node")
+        _with_texts(blocks.select("node", "key", "block", "copies"), texts)
+        .join(_visits(blocks, shared), "node")
         .withColumn("other", F.explode("others"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("low", "high", "block", "node", "copies", "text")
@@ -163,6 +194,24 @@ def _verified(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(verify, "node long, links long, root long")
 
 
+def _links(
+    texts: DataFrame, nodes: DataFrame, shared: DataFrame, settings: JoinSettings, count_links: bool
+) -> DataFrame:
+    """What ``_verified`` finds in the tiles, and the same columns for the cores of crowds."""
+    gathered = stored(_gathered(nodes, shared))
+    blocks = stored(_blocks(gathered, settings))
+    crowded = blocks.where(F.col("parts") > settings.crowd_blocks)
+    if crowded.isEmpty():
+        return _verified(_tiles(texts, blocks, shared), settings)
+
+    crowds = stored(_with_texts(crowded, texts))
+    distances = stored(consensus_distances(crowds, settings.shingle_words))
+    cores = stored(proven_cores(distances, settings.threshold, mutual=count_links))
+    regrouped = gathered.join(cores, "node", "left").withColumn("core", F.coalesce("root", "core"))
+    blocks = stored(_blocks(regrouped.select(*gathered.columns), settings))
+    return _verified(_tiles(texts, blocks, shared), settings).unionByName(cores)
+
+
 def _classes(members: DataFrame, verified: DataFrame) -> DataFrame:
     """Hand each node's links and component to its rows, and name the classes."""
     facts = members.select("node", "doc_id", "digest", "tag", "copies")
@@ -194,6 +243,26 @@ def _classes(members: DataFrame, verified: DataFrame) -> DataFrame:
     )
 
 
+def _join(
+    docs: DataFrame, settings: JoinSettings, id_column: str, text_column: str, count_links: bool
+) -> DataFrame:
+    """The classes. Without ``count_links``, cores can be wider and ``n_links`` is left out."""
+    texts = docs.select(
+        F.col(id_column).alias("doc_id"),
+        digest_of(text_column).alias("digest"),
+        text_of(text_column).alias("text"),
+    )
+    signed = stored_with_tags(_signed(texts, settings))
+    copies = F.count("*").alias("copies")
+    members = with_group(signed.drop("buckets"), ["digest"], _first_row(), copies, spread_by="tag")
+    members = stored(members.withColumn("node", F.col("first.tag")).drop("first"))
+    nodes = members.where("tag = node").drop("tag")
+
+    shared = stored(_shared_buckets(signed, nodes))
+    classes = _classes(members, stored(_links(texts, nodes, shared, settings, count_links)))
+    return classes if count_links else classes.drop("n_links")
+
+
 def jaccard_classes(
     docs: DataFrame,
     settings: JoinSettings = JoinSettings(),
@@ -208,20 +277,7 @@ def jaccard_classes(
     counts a row's linked rows. A class is a connected component, named after its smallest id,
     where null comes last. Exactly one row with that id is ``kept``.
     """
-    texts = docs.select(
-        F.col(id_column).alias("doc_id"),
-        digest_of(text_column).alias("digest"),
-        text_of(text_column).alias("text"),
-    )
-    signed = stored_with_tags(_signed(texts, settings))
-    copies = F.count("*").alias("copies")
-    members = with_group(signed.drop("buckets"), ["digest"], _first_row(), copies, spread_by="tag")
-    members = stored(members.withColumn("node", F.col("first.tag")).drop("first"))
-    nodes = members.where("tag = node").drop("tag")
-
-    shared = stored(_shared_buckets(signed, nodes))
-    blocks = stored(_blocks(nodes, shared, settings))
-    return _classes(members, stored(_verified(_tiles(texts, blocks, shared), settings)))
+    return _join(docs, settings, id_column, text_column, count_links=True)
 
 
 def drop_near_duplicates(
@@ -231,5 +287,5 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """One row of each class of ``jaccard_classes``, with all its columns."""
-    classes = jaccard_classes(docs, settings, id_column, text_column)
+    classes = _join(docs, settings, id_column, text_column, count_links=False)
     return keep_rows(docs, classes, id_column, text_column)
