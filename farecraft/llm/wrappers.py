@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from farecraft.llm.html_tree import PROSE, Block, Line, Page
+from farecraft.llm.tree_matching import TreeMatcher
 
 # A line is constant if this share of the pages that fill its slot have it there.
 CONSTANT_SHARE = 0.8
@@ -20,8 +21,6 @@ MIN_PAGES = 2
 MIN_PAGES_IN_BODY = 8
 # The search for the article steps into a block that has this share of the varying text.
 DOMINANT_SHARE = 2 / 3
-# Of a longer list of siblings, those in the middle are records, not layout, and are not aligned.
-ALIGNED_AT_EACH_END = 12
 
 
 @dataclass(eq=False)
@@ -44,31 +43,6 @@ class _Slot:
         self.varying_chars = varying / self.pages
 
 
-def _ends(siblings: list) -> list:
-    if len(siblings) <= 2 * ALIGNED_AT_EACH_END:
-        return siblings
-    return siblings[:ALIGNED_AT_EACH_END] + siblings[-ALIGNED_AT_EACH_END:]
-
-
-def match_trees(left, right) -> list[tuple]:
-    """The largest set of node pairs that respects labels, parents and the order of siblings."""
-    if left.label != right.label:
-        return []
-    others = _ends(right.children)
-    # A cell is the size of the best matching of two prefixes, and the matchings that it joins.
-    above = [(0, ())] * (len(others) + 1)
-    for child in _ends(left.children):
-        row = [above[0]]
-        for place, other in enumerate(others):
-            best = above[place + 1] if above[place + 1][0] >= row[place][0] else row[place]
-            size, parts = above[place]
-            if size + len(pairs := match_trees(child, other)) > best[0]:
-                best = size + len(pairs), (*parts, pairs)
-            row.append(best)
-        above = row
-    return [(left, right), *(pair for pairs in above[-1][1] for pair in pairs)]
-
-
 def _outside_chrome(block: Block) -> Iterator[Block]:
     """A block and its descendants, parents first, without those in declared chrome."""
     pending = [block]
@@ -89,9 +63,9 @@ class Wrapper:
     def __init__(self, pages: Sequence[Page]) -> None:
         self._root = _Slot("")
         self._slot_of: dict[Block, _Slot] = {}
-        distinct = {}
+        matcher, distinct = TreeMatcher(), {}
         for page in pages:
-            self._slot_of.update(match_trees(page.root, self._root))
+            self._slot_of.update(matcher.match(page.root, self._root))
             self._graft(page.root)
             lines = _lines_in(page, page.root)
             distinct.setdefault(tuple(line.text for line in lines), lines)
@@ -100,7 +74,7 @@ class Wrapper:
     def _graft(self, block: Block) -> None:
         """Give unmatched blocks new slots, each right after the slot of the sibling before it."""
         slots, place = self._slot_of[block].children, 0
-        for child in _ends(block.children):
+        for child in block.children:
             if child in self._slot_of:
                 place = slots.index(self._slot_of[child], place)
             else:
@@ -109,17 +83,12 @@ class Wrapper:
             place += 1
             self._graft(child)
 
-    def _slot(self, block: Block) -> _Slot:
-        if block not in self._slot_of:
-            self._slot_of[block] = _Slot(block.label)
-        return self._slot_of[block]
-
     def _find_template(self, pages: list[list[Line]]) -> None:
         filled, bodies, declared = set(), set(), set()
         for lines in pages:
             sizes = Counter()
             for block, text, unlinked in dict.fromkeys(lines):
-                slot = self._slot(block)
+                slot = self._slot_of[block]
                 slot.lines[text, unlinked] += 1
                 sizes[slot] += 0 if block.tag == "h1" else unlinked
                 if block.article_prose:
@@ -146,10 +115,10 @@ class Wrapper:
         weight, declared, titled = {}, {}, {}
         for block in reversed(list(_outside_chrome(page.root))):
             inner = [child for child in block.children if not child.chrome]
-            weight[block] = self._slot(block).varying_chars + sum(map(weight.get, inner))
+            weight[block] = self._slot_of[block].varying_chars + sum(map(weight.get, inner))
             landmark = block.tag in ("article", "main") and weight[block] > 0
             declared[block] = landmark or any(map(declared.get, inner))
-            slot = self._slot(block)
+            slot = self._slot_of[block]
             headline = block.tag == "h1" and len(slot.lines) >= min(slot.pages, 2)
             titled[block] = headline or any(map(titled.get, inner))
         region = page.root
@@ -170,4 +139,5 @@ class Wrapper:
     def main_text(self, page: Page) -> str:
         """The varying lines in the article of one of the aligned pages, in page order."""
         lines = _lines_in(page, self._region(page))
-        return "\n".join(text for block, text, _ in lines if text not in self._slot(block).template)
+        kept = (text for block, text, _ in lines if text not in self._slot_of[block].template)
+        return "\n".join(kept)

@@ -1,5 +1,7 @@
 """Articles of made-up sites come out whole, and nothing else does."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farecraft.llm.html_extraction import extract_main_text
 from farecraft.llm.html_tree import Block, parse_page
-from farecraft.llm.wrappers import Wrapper, match_trees
+from farecraft.llm.tree_matching import match_trees
+from farecraft.llm.wrappers import Wrapper
 from farecraft.runtime import literal_table
 from tests.llm.made_up import prose, repeatable
 
@@ -63,6 +66,18 @@ def test_only_alignment_reveals_an_undeclared_template():
     assert notice not in extracted(page("anonymous", 1), page("anonymous", 2))[0]
 
 
+@pytest.mark.parametrize(("paragraphs", "before"), [(20, 14), (30, 14), (2000, 900)])
+@pytest.mark.parametrize("opening", ["<div class=box>", "<div>"])
+def test_a_constant_block_amid_many_siblings_is_template(paragraphs, before, opening):
+    texts = [[f"Title {n}", *(prose((n, k), 9) for k in range(paragraphs + n))] for n in range(5)]
+    sources = []
+    for title, *lines in texts:
+        blocks = [f"<div>{line}</div>" for line in lines]
+        blocks.insert(before, f"{opening}Tell your friends about it</div>")
+        sources.append(f"<h1>{title}</h1>{''.join(blocks)}")
+    assert [text.split("\n") for text in extracted(*sources)] == texts
+
+
 @pytest.mark.parametrize("versions", [2, 20])
 def test_copies_and_versions_of_one_article_are_not_a_template(versions):
     same = article(4)
@@ -111,6 +126,31 @@ def test_matching_respects_labels_parents_and_order():
     assert [ours.label for ours, _ in match_trees(left, right)] == list("rbxyc")
 
 
+@pytest.mark.parametrize("width", [2, 5, 30, 100, 600])
+def test_wide_trees_get_the_matching_of_the_full_table(width):
+    draw = random.Random(width)
+
+    def tree(label, count, depth):
+        below = [tree(draw.choice("abc"), draw.randrange(depth), depth - 1) for _ in range(count)]
+        return Block(label, label, children=below)
+
+    def by_full_table(left, right):
+        if left.label != right.label:
+            return []
+        above = [[]] * (len(right.children) + 1)
+        for child in left.children:
+            row = [[]]
+            for j, other in enumerate(right.children):
+                paired = above[j] + by_full_table(child, other)
+                row.append(max(above[j + 1], row[j], paired, key=len))
+            above = row
+        return [(left, right), *above[-1]]
+
+    for _ in range(600 // width):
+        left, right = tree("r", width, 3), tree("r", width + draw.randint(-2, 2), 3)
+        assert match_trees(left, right) == by_full_table(left, right)
+
+
 TAGS = "div p li td tr a b h1 nav main article svg script table".split()
 SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "x", "y", "<", "='", "<!--", "&#"]
 
