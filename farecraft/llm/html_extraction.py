@@ -1,7 +1,8 @@
 """Extract the main text of web pages with wrappers induced from pages of the same host.
 
-Each host's pages are dealt into cohorts of a few dozen, so a host of any size spreads over the
-cluster. Pages are shuffled and parsed once, and every page takes part in its cohort's wrapper.
+A first pass counts lines over all pages of each host and shuffles only hashes. For alignment, the
+pages are then dealt into cohorts of a few dozen, so a host of any size spreads over the cluster.
+Each cohort is told which of its lines are constant on the host. Pages are shuffled once.
 """
 
 from collections.abc import Iterator
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.llm.html_tree import parse_page
-from farecraft.llm.texts import balanced_slices, text_of
-from farecraft.llm.wrappers import Wrapper
+from farecraft.llm.texts import annotate, balanced_slices, text_of
+from farecraft.llm.wrappers import CONSTANT_SHARE, MIN_PAGES, Wrapper, line_census
 from farecraft.operators.lookup import Lookup
+from farecraft.runtime import stored
 
 COHORT_PAGES = 48
 # A cohort of very large pages is aligned in several parts of about this size.
@@ -22,14 +24,38 @@ COHORT_BYTES = 8 << 20
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
+def _take_census(sources: pa.Array) -> list[tuple]:
+    return list(zip(*(line_census(parse_page(s)) for s in sources.to_pylist()), strict=True))
+
+
+def _constant_lines(census: DataFrame) -> DataFrame:
+    """Per ``host``, each ``line`` that is constant at its path, and its number of ``pages``."""
+    counts = stored(
+        census.groupBy("host", "content")
+        .agg(F.min("entries").alias("entries"))
+        .select("host", F.inline("entries"))
+        .groupBy("host", "path", "line")
+        .agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= MIN_PAGES)
+    )
+    filled = counts.where(F.isnull("line")).select("host", "path", F.col("pages").alias("filled"))
+    return (
+        Lookup(filled, ["host", "path"])
+        .attach(counts.where(F.isnotnull("line")))
+        .where(F.col("pages") >= CONSTANT_SHARE * F.col("filled"))
+        .select("host", "line", "pages")
+    )
+
+
 def _extract_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        constants = {entry["line"]: entry["pages"] for entry in batch["constants"][0].as_py() or ()}
         # Alignment depends on the order of the pages, and a shuffle promises none.
-        batch = batch.sort_by("html")
+        batch = batch.drop_columns("constants").sort_by("html")
         for part in balanced_slices(batch["html"], COHORT_BYTES):
             sources = batch["html"][part].to_pylist()
             pages = {source: parse_page(source) for source in dict.fromkeys(sources)}
-            wrapper = Wrapper(list(pages.values()))
+            wrapper = Wrapper(list(pages.values()), constants)
             texts = pa.array([wrapper.main_text(pages[s]) for s in sources], batch["html"].type)
             yield batch[part].select(["page_id", "url"]).append_column("text", texts)
 
@@ -54,13 +80,32 @@ def extract_main_text(
         F.col(url_column).alias("url"),
         text_of(html_column).alias("html"),
         F.xxhash64(host).alias("host"),
+    ).withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    outputs = "content long, entries array<struct<path: long, line: long>>"
+    census = stored(
+        annotate(rows, [F.col("html")], outputs, lambda: _take_census).select(
+            "host", "draw", "content", "entries"
+        )
+    )
+    sizes = census.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    cohorts = Lookup(sizes, ["host"])
+
+    def dealt(table: DataFrame) -> DataFrame:
+        cohort = F.pmod("draw", "cohorts")
+        return cohorts.attach(table).withColumn("cohort", cohort).drop("draw", "cohorts")
+
+    constants = (
+        Lookup(_constant_lines(census), ["host", "line"])
+        .attach(dealt(census).select("host", "cohort", F.inline("entries")).dropna(subset="line"))
+        .where(F.isnotnull("pages"))
+        .groupBy("host", "cohort")
+        .agg(F.collect_set(F.struct("line", "pages")).alias("constants"))
     )
-    cohorts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
     return (
-        Lookup(cohorts, ["host"])
-        .attach(rows)
-        .withColumn("cohort", F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts"))
+        dealt(rows)
+        # Joined after the shuffle, the constants do not travel with every page.
+        .join(constants.hint("merge"), ["host", "cohort"], "left")
         .groupBy("host", "cohort")
         .applyInArrow(_extract_cohort, schema.toNullable())
         .withColumn("n_chars", F.length("text").cast("long"))

@@ -4,13 +4,18 @@ Aligned blocks share a *slot*. Text that a slot holds on nearly every page is te
 article is the region whose slots vary most. Menus and adverts often vary as well, so blocks that
 the markup declares as such never count as content. Likewise, a headline and the body of a
 declared ``<article>`` never count as template.
+
+Slots exist only among pages that were aligned together. To count lines over a whole site, a block
+is also known by its *path*: the labels that lead to it, each with its rank among like siblings.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from xxhash import xxh3_64_intdigest
+
 from farecraft.llm.html_tree import PROSE, Block, Line, Page
 from farecraft.llm.tree_matching import TreeMatcher
 
@@ -29,17 +34,24 @@ class _Slot:
     children: list["_Slot"] = field(default_factory=list)
     pages: int = 0
     lines: Counter[tuple[str, int]] = field(default_factory=Counter)
+    # The lines that may be template, and on how many pages they were seen.
+    support: Counter[str] = field(default_factory=Counter)
     template: frozenset[str] = frozenset()
     varying_chars: float = 0.0
 
     def chars(self) -> int:
         return sum(unlinked * pages for (_, unlinked), pages in self.lines.items())
 
+    def repeats_one_line(self) -> bool:
+        return len(self.lines) == 1 and max(self.pages, self.support.total()) >= MIN_PAGES
+
     def settle(self, min_pages: float) -> None:
         """Split the lines into template and the rest, of which a page has ``varying_chars``."""
         needed = max(min_pages, CONSTANT_SHARE * self.pages)
-        self.template = frozenset(text for (text, _), n in self.lines.items() if n >= needed)
-        varying = sum(unlinked * n for (_, unlinked), n in self.lines.items() if n < needed)
+        self.template = frozenset(text for text, n in self.support.items() if n >= needed)
+        varying = sum(
+            unlinked * n for (text, unlinked), n in self.lines.items() if text not in self.template
+        )
         self.varying_chars = varying / self.pages
 
 
@@ -57,10 +69,45 @@ def _lines_in(page: Page, region: Block) -> list[Line]:
     return [line for line in page.lines if line.block in blocks]
 
 
+def _hash(text: str, seed: int = 0) -> int:
+    """A hash that fits a signed long."""
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass"), seed) >> 1
+
+
+def _paths(page: Page) -> dict[Block, int]:
+    """The hashed path of each block outside declared chrome."""
+    paths = {page.root: 0}
+    for block in _outside_chrome(page.root):
+        ranks = {}
+        for child in block.children:
+            if not child.chrome:
+                ranks[child.label] = rank = ranks.get(child.label, 0) + 1
+                paths[child] = _hash(f"{rank} {child.label}", paths[block])
+    return paths
+
+
+def line_census(page: Page) -> tuple[int, list[tuple[int, int | None]]]:
+    """A hash that copies of the page share, and what the page adds to the counts of its site.
+
+    That is the path and key of each distinct line, and each filled path once more without a key.
+    """
+    paths, lines = _paths(page), _lines_in(page, page.root)
+    entries = dict.fromkeys(
+        (paths[block], key) for block, text, _ in lines for key in (None, _hash(text, paths[block]))
+    )
+    return _hash("\n".join(line.text for line in lines)), list(entries)
+
+
 class Wrapper:
-    """What some pages of one site have in common. Copies of a page count as one page."""
+    """What some pages of one site have in common. Copies of a page count as one page.
+
+    If the site has further pages, ``site_constants`` holds the ``line_census`` keys of the lines
+    that are constant over all of them, each with its number of pages.
+    """
 
-    def __init__(self, pages: Sequence[Page]) -> None:
+    def __init__(
+        self, pages: Sequence[Page], site_constants: Mapping[int, int] | None = None
+    ) -> None:
         self._root = _Slot("")
         self._slot_of: dict[Block, _Slot] = {}
         matcher, distinct = TreeMatcher(), {}
@@ -69,7 +116,8 @@ class Wrapper:
             self._graft(page.root)
             lines = _lines_in(page, page.root)
             distinct.setdefault(tuple(line.text for line in lines), lines)
-        self._find_template([lines for lines in distinct.values() if lines])
+        decided = set() if site_constants is None else self._adopt(pages, site_constants)
+        self._find_template([lines for lines in distinct.values() if lines], decided)
 
     def _graft(self, block: Block) -> None:
         """Give unmatched blocks new slots, each right after the slot of the sibling before it."""
@@ -83,7 +131,24 @@ class Wrapper:
             place += 1
             self._graft(child)
 
-    def _find_template(self, pages: list[list[Line]]) -> None:
+    def _adopt(self, pages: Sequence[Page], site_constants: Mapping[int, int]) -> set[_Slot]:
+        """Enter the site's constant lines, and return the slots for which they are the last word.
+
+        Those are the slots that coincide with a path. Where a block shifts from page to page, the
+        alignment sees constants that paths cannot.
+        """
+        links = set()
+        for page in pages:
+            paths = _paths(page)
+            for block, text, _ in _lines_in(page, page.root):
+                slot = self._slot_of[block]
+                links.add((slot, paths[block]))
+                if seen := site_constants.get(_hash(text, paths[block])):
+                    slot.support[text] = max(slot.support[text], seen)
+        uses = Counter(end for link in links for end in link)
+        return {slot for slot, path in links if uses[slot] == uses[path] == 1}
+
+    def _find_template(self, pages: list[list[Line]], decided: set[_Slot]) -> None:
         filled, bodies, declared = set(), set(), set()
         for lines in pages:
             sizes = Counter()
@@ -97,6 +162,9 @@ class Wrapper:
                 slot.pages += 1
             filled.update(sizes)
             bodies.add(max(sizes, key=sizes.get))
+        for slot in filled - decided:
+            for (text, _), n in slot.lines.items():
+                slot.support[text] = max(slot.support[text], n)
         for slot in filled:
             slot.settle(MIN_PAGES)
         headlines = {slot for slot in filled if slot.label.startswith("h1.")}
@@ -119,7 +187,7 @@ class Wrapper:
             landmark = block.tag in ("article", "main") and weight[block] > 0
             declared[block] = landmark or any(map(declared.get, inner))
             slot = self._slot_of[block]
-            headline = block.tag == "h1" and len(slot.lines) >= min(slot.pages, 2)
+            headline = block.tag == "h1" and not slot.repeats_one_line()
             titled[block] = headline or any(map(titled.get, inner))
         region = page.root
         while region.tag != "article":

@@ -60,6 +60,32 @@ def test_sites_of_every_layout(spark):
         assert (row.text.split("\n"), row.n_chars) == (article(row.page_id), len(row.text)), row.url
 
 
+def test_a_rare_layout_is_judged_by_all_its_pages_on_the_host(spark):
+    rows = [(n, "//a.test", page("declared" if n % 100 else "anonymous", n)) for n in range(600)]
+    rows.append((600, "//b.test", page("anonymous", 600)))
+    pages = literal_table(spark, rows, "page_id long, url string, html string")
+    found = dict(extract_main_text(pages).select("page_id", "text").collect())
+    assert "Tell your friends about it" in found.pop(600)
+    assert [n for n in range(600) if found[n].split("\n") != article(n)] == []
+
+
+def test_pages_that_are_aligned_alone_get_the_template_of_their_host(spark):
+    rows = [(n, f"//{site}.test", page(site, n)) for site in LAYOUTS for n in range(20)]
+    rows += [(4, f"//copies.test/{n}", page("declared", n, article(4))) for n in range(20)]
+    pages = literal_table(spark, rows, "page_id long, url string, html string")
+    found = extract_main_text(pages, cohort_pages=1).collect()
+    assert len(found) == len(rows)
+    assert [row[:2] for row in found if row.text.split("\n") != article(row.page_id)] == []
+
+
+def test_a_line_that_is_constant_only_within_a_cohort_is_kept(spark):
+    texts = [[f"Title {n}", f"By writer {n % 2}", prose(n)] for n in range(60)]
+    rows = [(n, "//a.test", "<h1>{}</h1><div>{}</div><p>{}".format(*texts[n])) for n in range(60)]
+    pages = literal_table(spark, rows, "page_id long, url string, html string")
+    found = extract_main_text(pages, cohort_pages=2).collect()
+    assert [row.page_id for row in found if row.text.split("\n") != texts[row.page_id]] == []
+
+
 def test_only_alignment_reveals_an_undeclared_template():
     notice = "Tell your friends about it"
     assert notice in extracted(page("anonymous", 1))[0]
