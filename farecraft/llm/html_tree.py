@@ -6,7 +6,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# Deeper elements are flattened into their parent, as browsers do; their text is kept.
+# The tree grows no deeper, as in browsers: further blocks give their text to the enclosing one.
+# Chrome and hidden elements are recognised at any depth.
 MAX_DEPTH = 120
 PROSE = "#prose"
 
@@ -41,6 +42,7 @@ _ENDS = {
 
 # Elements, and words in a class, id or role, by which pages declare what is not their article.
 _CHROME_TAGS = _names("aside dialog footer form menu nav")
+_NEVER_FRAMES = _names("aside footer nav")
 _CHROME_WORDS = _names(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
@@ -94,6 +96,8 @@ class _Open(NamedTuple):
     tag: str
     block: Block
     hidden: bool
+    # The tag of the nearest block or invisible element, which may be this one.
+    scope: str
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
@@ -109,8 +113,10 @@ def _describe(attributes: str) -> tuple[str, set[str], bool]:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.page = Page(Block("", ""), [])
-        self._stack = [_Open("", self.page.root, False)]
-        self._open, self._flattened = Counter(), Counter()
+        self._stack = [_Open("", self.page.root, False, "")]
+        self._open = Counter()
+        # How many of the outermost open elements are known to enclose an article.
+        self._frames = 0
         self._pending: list[str] = []
         self._linked = 0
 
@@ -131,7 +137,7 @@ class _TreeBuilder:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
-            while (inner := self._innermost_block()) == "p" or inner in _ENDS.get(tag, ()):
+            while (inner := self._stack[-1].scope) == "p" or inner in _ENDS.get(tag, ()):
                 self.end(inner)
         elif tag in ("br", "hr"):
             self.end_line()
@@ -140,9 +146,6 @@ class _TreeBuilder:
         empty = tag in _VOID or (tag in _INVISIBLE and attributes.endswith("/"))
         if empty or tag in _IGNORED:
             return
-        if len(self._stack) > MAX_DEPTH:
-            self._flattened[tag] += 1
-            return
         name, words, hidden = _describe(attributes) if attributes else ("", set(), False)
         chrome, outer = self._is_chrome(tag, words), self._stack[-1]
         if tag in _BLOCKS:
@@ -152,32 +155,24 @@ class _TreeBuilder:
             # Mere formatting is not tracked, so it does no harm if it is never closed.
             if not (hidden or tag in ("a", "code") or self._open[tag]):
                 return
-        self._stack.append(_Open(tag, block, hidden or outer.hidden))
+        scope = tag if tag in _BLOCKS or tag in _INVISIBLE else outer.scope
+        self._stack.append(_Open(tag, block, hidden or outer.hidden, scope))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
-        if self._flattened[tag]:
-            self._flattened[tag] -= 1
-            return
         # An inline end tag does not reach out of the block that it stands in.
         while self._open[tag] and (tag in _BLOCKS or self._may_close(tag)):
             closed = self._stack.pop().tag
             self._open[closed] -= 1
-            self._flattened.clear()
+            self._frames = min(self._frames, len(self._stack))
             if closed == tag:
                 break
 
     def _may_close(self, tag: str) -> bool:
         return tag in _INVISIBLE or self._stack[-1].tag not in _BLOCKS
 
-    def _innermost_block(self) -> str:
-        for entry in reversed(self._stack):
-            if entry.tag in _BLOCKS or entry.tag in _INVISIBLE:
-                return entry.tag
-        return ""
-
     def _is_chrome(self, tag: str, words: set[str]) -> bool:
         if self._open["pre"] or self._open["code"]:
             return False
@@ -186,18 +181,23 @@ class _TreeBuilder:
         return tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words)
 
     def _add_block(self, tag: str, name: str, chrome: bool) -> Block:
+        if tag == "main" or (tag == "h1" and self._open["article"]):
+            # Whatever encloses the article is its frame, be it a form or a "sidebar-layout".
+            chrome = False
+            for entry in self._stack[self._frames :]:
+                entry.block.chrome &= entry.block.tag in _NEVER_FRAMES
+            self._frames = len(self._stack)
         parent = self._stack[-1].block
+        if len(self._stack) > MAX_DEPTH:
+            if not chrome or (parent.chrome and parent.tag in _NEVER_FRAMES):
+                return parent
+            parent = self._stack[MAX_DEPTH].block
         if tag in _RUNNING and not chrome:
             if parent.tag == PROSE:
                 return parent
             if not parent.children or parent.children[-1].tag != PROSE:
                 parent.children.append(Block(PROSE, PROSE, article_prose=self._open["article"] > 0))
             return parent.children[-1]
-        if tag == "main" or (tag == "h1" and self._open["article"]):
-            # Whatever encloses the article is its frame, be it a form or a "sidebar-layout".
-            chrome = False
-            for entry in self._stack:
-                entry.block.chrome &= entry.block.tag in ("aside", "nav", "footer")
         parent.children.append(Block(tag, f"{tag}.{name}", chrome))
         return parent.children[-1]
 

@@ -143,6 +143,29 @@ def test_text_rules_and_broken_markup(source, text):
     assert extracted(source) == [text]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<p>one<footer><p>no</footer><nav><div>no</div>no</nav><p>two",
+        "<p>one<div class=ad><div>no</div>no</div>two",
+        "<p>one<span hidden><span>no</span>no</span><svg>no</svg><p>two",
+        "<p>one<p style='display: none'>no<p>two",
+        "<ul><li>one<li class=share>no<li>two</ul>",
+        "<form><nav>no</nav><main><p>one<p>two</main></form><aside><form><main>no",
+        "<p>one<p>two" + "<div class=ad>no" * 3000,
+    ],
+    ids=lambda value: value[:30],
+)
+def test_chrome_and_hidden_elements_leave_no_text_at_any_depth(markup):
+    for depth in (3, *range(115, 125), 5000):
+        assert extracted("<div>" * depth + markup) == ["one\ntwo"], depth
+
+
+def test_the_deepest_trees_can_be_aligned():
+    sources = ["<div>" * 500 + "one<nav>no", "<div>" * 500 + "two<footer>no"]
+    assert extracted(*sources) == ["one", "two"]
+
+
 def test_matching_respects_labels_parents_and_order():
     def tree(label, *children):
         return Block(label, label, children=list(children))
