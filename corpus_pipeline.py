@@ -13,15 +13,16 @@ from farecraft.llm.exact_dedup import drop_exact_duplicates
 from farecraft.llm.jaccard_join import drop_near_duplicates
 from farecraft.llm.piece_model import read_piece_model
 from farecraft.llm.pieces import encode_pieces
-from farecraft.llm.queries import PIECE_MODEL, read_table, toxicity_model
+from farecraft.llm.queries import PIECE_MODEL, read_table
 from farecraft.llm.texts import tokenizer_file
-from farecraft.llm.toxicity import drop_toxic
+from farecraft.llm.toxicity import drop_toxic, fit_toxicity_model
 from farecraft.runtime import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects."""
-    return drop_toxic(docs, toxicity_model(spark, sf_dir))
+    """Drop the documents that a model of the folder's labels rejects. None is held out."""
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity_model(corpus, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Each stage of the pipeline removes its own planted cases and nothing else."""
 
+from zlib import crc32
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -35,6 +37,14 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         assert row.piece_ids == library.encode(texts[row.doc_id]) and row.round_trip
 
 
+def test_the_toxicity_stage_learns_from_the_labels_that_evaluation_holds_out(spark, tmp_path):
+    toxic = {n: insulting(n) for n in range(200, 360) if crc32(str(n).encode()) % 4 == 2}
+    texts = {n: prose(n) for n in range(150)} | toxic
+    folder = corpus_folder(tmp_path, list(texts.items()), [(n, int(n in toxic)) for n in texts])
+    kept = corpus_pipeline.remove_toxic(spark, read_table(spark, folder, "documents"), folder)
+    assert toxic and {row.doc_id for row in kept.collect()} == set(range(150))
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_a_whole_run_leaves_each_text_at_most_once(spark, data_dirs, data):
     found = corpus_pipeline.run(spark, data_dirs[data])
