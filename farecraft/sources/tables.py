@@ -9,13 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecraft.runtime import literal_table, materialize
-from farecraft.sources.files import read_record, write_record
+from farecraft.runtime import literal_table
+from farecraft.sources.files import exists, read_record, write_record
 
 BATCH, DAY = "batch", "day"
-_PART, _COPY = "part", "copy"
-# The copy of a partition that has lost all its rows.
-_NO_COPY = -1
+_PART, _DELETED = "part", "deleted"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -55,7 +53,7 @@ def write_batch(rows: DataFrame, path: str, number: int, by_day_of: str | None =
     write_table(rows, f"{path}/{BATCH}={number}", [DAY] if by_day_of else [])
 
 
-def scan_batches(spark: SparkSession, path: str, numbers: range, schema: str) -> DataFrame:
+def scan_batches(spark: SparkSession, path: str, numbers: Sequence[int], schema: str) -> DataFrame:
     """Some batches' rows with their ``batch`` and ``day``; filters on those skip folders."""
     schema = f"{schema}, {BATCH} int, {DAY} string"
     if not numbers:
@@ -102,12 +100,12 @@ class AppendTable:
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per non-null key. An upsert writes each partition it touches, once.
+    """A table with one row per non-null key. An upsert writes only its own rows, once.
 
-    ``partition`` derives a row's folder from its keys and has plain values, such as months or
-    hash buckets. A partition has room for two copies under ``path/rows``. An upsert overwrites the
-    spare one, and then a single record makes all new copies current. So a stop at any point loses
-    nothing, and a reader that began before the upsert is not disturbed by it.
+    The first rows lie under ``path/rows``. Each upsert adds a numbered batch under
+    ``path/changes``, and a read takes the latest row of each key. A batch counts once it is
+    recorded, so a stopped upsert changes nothing, and no upsert disturbs a reader. ``partition``
+    derives a row's folder from its keys and has plain values, such as months or hash buckets.
     """
 
     spark: SparkSession
@@ -118,69 +116,57 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write."""
-        copies = self._copies()
-        if copies is None:
+        batches = self._batches()
+        if batches is None:
             return literal_table(self.spark, [], self.schema)
-        return self._scan(copies).drop(_PART)
+        schema = f"{self.schema}, {_PART} string, {_DELETED} boolean"
+        first = scan_parts(self.spark, [f"{self.path}/rows"], schema).drop(_PART, _DELETED)
+        if not batches:
+            return first
+        # Within a batch, a key's new row outranks its deletion.
+        recency = F.struct(BATCH, ~F.col(_DELETED))
+        latest = (
+            scan_batches(self.spark, f"{self.path}/changes", batches, schema)
+            .select(*first.columns, BATCH, _DELETED)
+            .unionByName(first.withColumns({BATCH: F.lit(0), _DELETED: F.lit(False)}))
+            .groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*first.columns, _DELETED), recency).alias("latest"))
+        )
+        return latest.select("latest.*").where(~F.col(_DELETED)).drop(_DELETED)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        if self._copies() is not None:
+        if self._batches() is not None:
             self._publish(None)
-        first_copies = self._placed(rows).withColumn(_COPY, F.lit(0))
-        write_table(first_copies, self._rows_path, [_PART, _COPY])
-        self._publish({})
+        write_table(self._placed(rows, deleted=False), f"{self.path}/rows", [_PART, _DELETED])
+        self._publish([])
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys in ``outdated`` that get no row."""
-        copies = self._copies()
-        if copies is None:
+        batches = self._batches()
+        if batches is None:
             self.replace(rows)
             return
 
-        fresh = materialize(self._placed(rows))
-        leaving = fresh.select(*self.keys, _PART, F.lit(True).alias("replaced"))
+        changes = self._placed(rows, deleted=False)
         if outdated is not None:
-            dropped = self._placed(outdated.select(*self.keys))
-            leaving = leaving.unionByName(dropped.withColumn("replaced", F.lit(False)))
-        gets_rows = dict(leaving.groupBy(_PART).agg(F.bool_or("replaced")).collect())
-        if not gets_rows:
-            return
-        touched = self._scan(copies).where(F.col(_PART).isin(list(gets_rows)))
-        staying = touched.join(leaving, self.keys, "left_anti")
-
-        spare = {part: 0 if copies.get(part) else 1 for part in gets_rows}
-        # An overwrite passes over partitions without rows, so those must be marked as empty.
-        if at_risk := {part for part, filled in gets_rows.items() if not filled}:
-            left = staying.where(F.col(_PART).isin(list(at_risk))).select(_PART).distinct()
-            spare |= dict.fromkeys(at_risk - {part for (part,) in left.collect()}, _NO_COPY)
-        merged = fresh.unionByName(staying).withColumn(_COPY, _copy_of(spare))
-        writer = merged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._rows_path, mode="overwrite", partitionBy=[_PART, _COPY])
-        self._publish(copies | spare)
-
-    @property
-    def _rows_path(self) -> str:
-        return f"{self.path}/rows"
-
-    def _copies(self) -> dict[str, int] | None:
-        """The current copy of each partition that was ever upserted; None without a table."""
-        return read_record(self.spark, f"{self.path}/copies.json")
-
-    def _publish(self, copies: dict[str, int] | None) -> None:
-        write_record(self.spark, f"{self.path}/copies.json", copies)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PART, self.partition.cast("string"))
-
-    def _scan(self, copies: dict[str, int]) -> DataFrame:
-        schema = f"{self.schema}, {_PART} string, {_COPY} int"
-        rows = scan_parts(self.spark, [self._rows_path], schema)
-        return rows.where(F.col(_COPY) == _copy_of(copies)).drop(_COPY)
-
-
-def _copy_of(copies: dict[str, int]) -> Column:
-    """The copy listed for a row's partition, and the first for any other."""
-    second, none = ([part for part in copies if copies[part] == n] for n in (1, _NO_COPY))
-    part = F.col(_PART)
-    return F.when(part.isin(second), 1).when(part.isin(none), _NO_COPY).otherwise(0)
+            dropped = self._placed(outdated.select(*self.keys), deleted=True)
+            changes = changes.unionByName(dropped, allowMissingColumns=True)
+        # The folder of a stopped upsert is passed over and never recorded.
+        number = max(batches, default=0) + 1
+        while exists(self.spark, folder := f"{self.path}/changes/{BATCH}={number}"):
+            number += 1
+        changes.write.parquet(folder, partitionBy=[_PART, _DELETED])
+        self._publish([*batches, number])
+
+    def _batches(self) -> list[int] | None:
+        """The numbers of the finished upserts; None without a table."""
+        if exists(self.spark, f"{self.path}/copies.json"):
+            raise RuntimeError(f"{self.path} has an older layout; rebuild it in a new folder")
+        return read_record(self.spark, f"{self.path}/_batches.json")
+
+    def _publish(self, batches: list[int] | None) -> None:
+        write_record(self.spark, f"{self.path}/_batches.json", batches)
+
+    def _placed(self, rows: DataFrame, deleted: bool) -> DataFrame:
+        return rows.withColumns({_PART: self.partition.cast("string"), _DELETED: F.lit(deleted)})

@@ -40,6 +40,25 @@ def test_an_upsert_writes_touched_partitions_once_and_no_others(tmp_path, keyed,
     assert {file.parts[-3] for file in after - before} == {"part=0", "part=3"}
 
 
+def test_an_upsert_stores_only_its_own_rows(spark, tmp_path, keyed, rows):
+    before = set(tmp_path.rglob("*.parquet"))
+    keyed.upsert(rows({2: "B"}))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert spark.read.parquet(*map(str, written)).collect() == [(2, "B")]
+
+
+def test_an_outdated_key_stays_if_it_gets_a_row(keyed, rows):
+    keyed.upsert(rows({}))
+    keyed.upsert(rows({2: None}), outdated=rows({1: "", 2: ""}))
+    assert dict(keyed.read().collect()) == {2: None, 11: "c", 21: "d"}
+
+
+def test_a_table_in_the_older_layout_is_refused(tmp_path, keyed, rows):
+    (tmp_path / "table" / "copies.json").write_text("{}")
+    with pytest.raises(RuntimeError, match="older layout"):
+        keyed.upsert(rows({2: "B"}))
+
+
 def test_replaced_rows_never_come_back(keyed, rows):
     for label in "xyz":
         keyed.upsert(rows({2: label}))
