@@ -1,7 +1,7 @@
 """Find secrets in whole texts, by pattern and by structural confirmation.
 
-Three kinds are reported on their pattern alone: ``assign`` (the value given to a password, secret,
-token or API key), ``access`` (an access key id) and ``hex`` (a long lower-case hexadecimal run).
+Three kinds are reported on their pattern alone: ``assign`` (a password, secret, token or API key
+with its value), ``access`` (an access key id) and ``hex`` (a long lower-case hexadecimal run).
 Two more are reported only once their base64 or hex has been decoded and parsed: ``private_key``
 and ``signed_token``. Certificates, public keys and look-alikes are therefore not among them.
 """
@@ -42,7 +42,7 @@ Span = tuple[str, int, int]
 def _pattern_spans(text: str) -> Iterator[Span]:
     for match in _ASSIGN.finditer(text):
         if len(match[2]) >= _MIN_ASSIGNED_CHARS:
-            yield "assign", *match.span(2)
+            yield "assign", *match.span()
     for kind, pattern in ("access", _ACCESS), ("hex", _HEX):
         for match in pattern.finditer(text):
             yield kind, *match.span()
@@ -92,8 +92,9 @@ def _scan(texts: pa.Array) -> list[list[list[Span]]]:
 def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with ``secrets``, a list of ``kind``, ``start`` and ``end``; empty for a null text.
 
-    Positions are code points from 0, with the end excluded. An assignment's span is its value.
-    Matches of one pattern are leftmost and do not overlap; spans of different kinds may.
+    Positions are code points from 0, with the end excluded. An assignment's span runs from its
+    keyword to the end of its value. Matches of one pattern are leftmost and do not overlap; spans
+    of different kinds may.
     """
     outputs = "secrets array<struct<kind: string, start: long, end: long>>"
     return annotate(docs, [text_of(text_column)], outputs, lambda: _scan)

@@ -97,13 +97,20 @@ def plain_spans(text):
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     return sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     )
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long():
+    # These credentials are made up for the test.
+    assert find_secrets('😀 Token = "0123456789abcdef"') == [("assign", 2, 27), ("hex", 11, 27)]
+    assert find_secrets("db_password:" + "x" * 12) == [("assign", 3, 24)]
+    assert find_secrets("db_password:" + "x" * 11) == []
+
+
 def test_pattern_spans_counts_and_digest(spark, tmp_path):
     parts = ["token=", "API_Key' : \"", "ſecret=", "passwd:", "AKIA", "AKIA0123456", "0123456", "f"]
     parts += ["abcdef01", "XYZ", " ", "\n", "😀", "-"]
