@@ -1,24 +1,32 @@
 """The supply side of the panel: cabs coming free, cabs in use, and how long pickups follow them.
 
 Both the latest drop-off before a pickup and the number of trips under way are running values along
-a zone's timeline. No task walks a whole timeline of trips: events are counted per instant, run
-through in short slices of time, and only one summary row per slice is carried along the zone.
+a zone's timeline. No task walks a whole timeline of trips: events are dealt out in short slices of
+time, counted per instant and run through there, and only one summary row per slice is carried
+along the zone. More trips make more tasks, not larger ones.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farecraft.functions.times import clock_micros, from_clock_micros
 
 SLICE_SECONDS = 300
+TRIPS_PER_TASK = 500_000
 
 _SECOND = 1_000_000
 _MINUTE = 60 * _SECOND
 _HOUR = 60 * _MINUTE
 
 
-def _instants(clean: DataFrame) -> DataFrame:
-    """Per zone and instant ``at``: pickups, drop-offs, and the ``change`` in its busy cabs."""
+def _instants(clean: DataFrame, micros: int, tasks: int) -> DataFrame:
+    """Per zone and instant ``at``: pickups, drop-offs, and the ``change`` in its busy cabs.
+
+    Events are counted in the task of their slice, which begins at ``start``. Few of an input split
+    share an instant, so counting before the shuffle would hold nearly all of them in a hash table.
+    """
     timed = clean.select(
         "pulocationid",
         "dolocationid",
@@ -26,15 +34,26 @@ def _instants(clean: DataFrame) -> DataFrame:
         clock_micros("dropoff_datetime").alias("ends"),
     )
     events = timed.selectExpr(
-        """stack(3, pulocationid, begins, 1, 0, 1,
-                    pulocationid, ends, 0, 0, -1,
-                    dolocationid, ends, 0, 1, 0) AS (locationid, at, pickups, dropoffs, change)"""
+        """stack(3, pulocationid, begins, 1,
+                    pulocationid, ends, -1,
+                    dolocationid, ends, 0) AS (locationid, at, change)"""
+    )
+    start = F.expr(f"at - pmod(at, {micros})")
+    counts = [
+        "count_if(change = 1) AS pickups",
+        "count_if(change = 0) AS dropoffs",
+        "sum(change) AS change",
+    ]
+    return (
+        events.where("locationid IS NOT NULL")
+        .repartition(tasks, "locationid", start)
+        .withColumn("start", start)
+        .groupBy("locationid", "start", "at")
+        .agg(*map(F.expr, counts))
     )
-    sums = (F.sum(name).alias(name) for name in ("pickups", "dropoffs", "change"))
-    return events.where("locationid IS NOT NULL").groupBy("locationid", "at").agg(*sums)
 
 
-def _slices(instants: DataFrame, micros: int) -> DataFrame:
+def _slices(instants: DataFrame) -> DataFrame:
     """What each slice of a zone's time knows without the earlier ones.
 
     ``early_pickups`` come before the slice's first drop-off; their gaps are measured from its
@@ -57,24 +76,26 @@ def _slices(instants: DataFrame, micros: int) -> DataFrame:
         "sum(if(freed IS NULL, pickups, 0)) AS early_pickups",
         "sum(if(freed IS NULL, pickups * double(at - start), 0)) AS early_gaps",
     ]
-    return (
-        instants.withColumn("start", F.expr(f"at - pmod(at, {micros})"))
-        .withColumns(running)
-        .groupBy("locationid", "start")
-        .agg(*map(F.expr, summary))
-    )
+    return instants.withColumns(running).groupBy("locationid", "start").agg(*map(F.expr, summary))
 
 
-def zone_supply_panel(clean: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def zone_supply_panel(
+    clean: DataFrame, slice_seconds: int = SLICE_SECONDS, trips_per_task: int = TRIPS_PER_TASK
+) -> DataFrame:
     """One row per zone and clock hour with a pickup or a drop-off of the clean trips.
 
     ``avg_gap_min`` is the mean time from the zone's latest drop-off to each pickup, null if none
     came before. ``peak_busy_cabs`` is the most trips from the zone under way at one instant; a trip
-    no longer counts at its drop-off time. ``slice_seconds`` bounds a task's share of a busy zone
-    and never changes the result.
+    no longer counts at its drop-off time. ``slice_seconds`` bounds a task's share of a busy zone.
+    The trips are counted at once, to start a task for every ``trips_per_task`` of them. Neither
+    setting changes the result.
     """
     if slice_seconds < 1 or 3600 % slice_seconds:
         raise ValueError("slice_seconds must divide an hour")
+    if trips_per_task < 1:
+        raise ValueError("trips_per_task must be positive")
+    cores = clean.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(clean.count() / trips_per_task))
     earlier = Window.partitionBy("locationid").orderBy("start")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = {
@@ -91,7 +112,8 @@ def zone_supply_panel(clean: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
         "max(greatest(busy + rise, if(first_event > hour, busy, 0))) AS peak_busy_cabs",
     ]
     return (
-        _slices(_instants(clean), slice_seconds * _SECOND)
+        _slices(_instants(clean, slice_seconds * _SECOND, tasks))
+        .repartition(tasks, "locationid")
         .withColumns(carried)
         .groupBy("locationid", "hour")
         .agg(*map(F.expr, totals))

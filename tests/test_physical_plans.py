@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from farecraft.operators import deliveries, features, sweeps, tiers
+from farecraft.operators import cleaning, deliveries, features, supply, sweeps, tiers
 from farecraft.queries import inputs
 from farecraft.runtime import scratch_folder
 from farecraft.sources.trips import REQUIRED_COLUMNS
+from tests.made_up import trip, trip_table
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,24 @@ def test_studies_meet_zones_by_equality_only(spark, data_dirs, analysis, plan_of
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_supply_events_are_shuffled_once_and_not_held_at_the_scan(analysis, plan_of):
+    stages = plan_of(supply.zone_supply_panel(analysis.clean)).split("Exchange")
+    assert "FileScan" in stages[-1] and not re.search("Aggregate|Sort", stages[-1])
+    assert len(stages) == 3
+
+
+def test_more_trips_make_more_supply_tasks_and_the_same_panel(spark, plan_of):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    trips = [
+        trip(f"2023-01-10 12:{n * 7 % 60:02}", pulocationid=n % 3, dolocationid=n % 2)
+        for n in range(4 * tasks)
+    ]
+    clean = cleaning.valid_trips(trip_table(spark, trips))
+    spread = supply.zone_supply_panel(clean, trips_per_task=4)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\), ", plan_of(spread)) == [str(tasks)] * 2
+    assert sorted(spread.collect()) == sorted(supply.zone_supply_panel(clean).collect())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
