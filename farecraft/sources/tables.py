@@ -15,9 +15,26 @@ from farecraft.sources.files import exists, read_record, write_record
 BATCH, DAY = "batch", "day"
 _PART, _DELETED = "part", "deleted"
 
+# More than a year of monthly folders. Each open file buffers at most one compressed row group.
+OPEN_FILES_PER_TASK = 16
+
+
+def _write_folders_side_by_side(spark: SparkSession) -> None:
+    """Let a task keep a file open per folder, unless the session has chosen a number of its own.
+
+    By default a task first sorts all its rows by folder, and holds them uncompressed to do so.
+    With this, it sorts only the rows that are left once it has opened that many files. The setting
+    is not undone afterwards, since other threads may be in the middle of a write.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, OPEN_FILES_PER_TASK)
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``, whatever overwrite mode the session prefers."""
+    if partition_by:
+        _write_folders_side_by_side(rows.sparkSession)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
@@ -156,6 +173,7 @@ class KeyedTable:
         number = max(batches, default=0) + 1
         while exists(self.spark, folder := f"{self.path}/changes/{BATCH}={number}"):
             number += 1
+        _write_folders_side_by_side(changes.sparkSession)
         changes.write.parquet(folder, partitionBy=[_PART, _DELETED])
         self._publish([*batches, number])
 

@@ -102,3 +102,29 @@ def test_a_record_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
     assert read_record(spark, record, default="absent") == "absent"
     draft.write_text('{"batches": 7}')
     assert read_record(spark, record) == {"batches": 7}
+
+
+@pytest.mark.parametrize("folders", [3, 40])
+def test_one_task_writes_one_file_per_folder_and_every_row(spark, tmp_path, folders):
+    mixed = spark.range(0, 400, 1, 1).withColumn("folder", F.expr(f"nullif(id % {folders}, 0)"))
+    tables.write_table(mixed, str(tmp_path / "table"), ["folder"])
+    found = tables.scan_table(spark, str(tmp_path / "table"))
+    assert len(found.inputFiles()) == folders
+    assert found.sort("id").collect() == mixed.collect()
+
+
+@pytest.mark.parametrize("write", ["replace", "upsert"])
+@pytest.mark.parametrize("session_wants_sort", [False, True])
+def test_writes_to_folders_are_planned_unsorted(spark, tmp_path, write, session_wants_sort):
+    def table(session):
+        return KeyedTable(session, str(tmp_path / "table"), "id long", ["id"], F.expr("id % 3"))
+
+    table(spark).replace(spark.range(3))
+    session = spark.newSession()
+    if session_wants_sort:
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 0)
+    getattr(table(session), write)(session.range(1000))
+    assert sorted(row.id for row in table(session).read().collect()) == list(range(1000))
+    tables.scan_table(session, str(tmp_path / "table/rows")).createTempView("folders")
+    plan = session.sql("EXPLAIN INSERT INTO folders SELECT * FROM folders").first().plan
+    assert "WriteFiles" in plan and ("Sort [" in plan) == session_wants_sort
