@@ -24,7 +24,7 @@ def value_span(column: str) -> list[Column]:
     """Aggregates over value counts: a group's ``size``, ``listings``, ``lo`` and ``hi``."""
     return [
         F.sum("n").alias("size"),
-        F.count("*").alias("listings"),
+        F.count(column).alias("listings"),
         F.min(column).alias("lo"),
         F.max(column).alias("hi"),
     ]

@@ -36,6 +36,7 @@ PRICE_SUMS_SCHEMA = (
 
 # The meter's payment_type code behind each share.
 PAYMENT_CODES = {"share_cash": 2, "share_card": 1}
+_MEASURES = ["miles", "minutes", *(f"n_{share}" for share in PAYMENT_CODES)]
 
 
 def payment_mix(trips: DataFrame) -> list[Column]:
@@ -102,18 +103,46 @@ def price_sums(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*CELL, PRICE).agg(*map(F.expr, sums))
 
 
-def panel_of_sums(sums: DataFrame, records_payments: bool, settings: Settings) -> DataFrame:
-    """The full panel from stored ``price_sums``, with medians that are exact for any cell size."""
-    payers = "sum(n)" if records_payments else "double(NULL)"
-    means = [
-        f"sum({PRICE} * n) / sum(n) AS avg_fare_per_mile",
-        "sum(miles) / sum(n) AS avg_distance",
-        "sum(minutes) / sum(n) AS avg_duration_min",
-        "sum(n) AS trips",
-        *(f"sum(n_{share}) / {payers} AS {share}" for share in PAYMENT_CODES),
-    ]
-    cells = materialize(sums.groupBy(*CELL).agg(*map(F.expr, means), *value_span(PRICE)))
-    medians = exact_medians(sums, PRICE, CELL, cells).withColumnRenamed("median", MEDIAN)
+def cell_totals(sums: DataFrame, *further: Column) -> DataFrame:
+    """What ``price_sums`` add up to in each cell, with the ``value_span`` of its prices."""
+    return sums.groupBy(*CELL).agg(
+        F.expr(f"sum({PRICE} * n) AS prices"),
+        *(F.sum(name).alias(name) for name in _MEASURES),
+        *value_span(PRICE),
+        *further,
+    )
+
+
+def merge_totals(totals: DataFrame, others: DataFrame, *further: Column) -> DataFrame:
+    """The ``cell_totals`` of two sets of trips together, from those of each."""
+    stacked = totals.unionByName(others, allowMissingColumns=True)
+    return stacked.groupBy(*CELL).agg(
+        *(F.sum(name).alias(name) for name in ("prices", *_MEASURES, "size", "listings")),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        *further,
+    )
+
+
+def panel_of_sums(
+    sums: DataFrame, records_payments: bool, settings: Settings, totals: DataFrame | None = None
+) -> DataFrame:
+    """The full panel from stored ``price_sums``, with medians that are exact for any cell size.
+
+    Given their materialized ``cell_totals``, the sums are read for the medians only.
+    """
+    if totals is None:
+        totals = materialize(cell_totals(sums))
+    payers = "size" if records_payments else "double(NULL)"
+    cells = totals.selectExpr(
+        *CELL,
+        "prices / size AS avg_fare_per_mile",
+        "miles / size AS avg_distance",
+        "minutes / size AS avg_duration_min",
+        "size AS trips",
+        *(f"n_{share} / {payers} AS {share}" for share in PAYMENT_CODES),
+    )
+    medians = exact_medians(sums, PRICE, CELL, totals).withColumnRenamed("median", MEDIAN)
     return _with_flags(cells.join(medians, CELL), settings).select(*PANEL_TYPES)
 
 

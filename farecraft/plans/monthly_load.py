@@ -10,6 +10,7 @@ the bounds are at risk, so each file's valid trips are split by price:
 Should the bounds ever cut into a file's settled range, those trips join the reserve too. The
 bounds come from stored counts by price, and the panel from stored sums by cell and price, of
 which only the touched days are read. Neither needs an earlier file or its settled trips again.
+The new file is read twice: to count its prices, and to split its trips.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,11 +23,17 @@ from pyspark.sql import functions as F
 from farecraft.keys import CELL
 from farecraft.operators.cleaning import CLEAN_TRIP_SCHEMA, PRICE, PriceBounds, valid_trips
 from farecraft.operators.lookup import Lookup
-from farecraft.operators.panel import PRICE_SUMS_SCHEMA, panel_of_sums, price_sums
+from farecraft.operators.panel import (
+    PRICE_SUMS_SCHEMA,
+    cell_totals,
+    merge_totals,
+    panel_of_sums,
+    price_sums,
+)
 from farecraft.operators.quality import quality_funnel, trip_census
 from farecraft.operators.quantiles import quantiles_of_counts
 from farecraft.plans.late_trips import panel_table
-from farecraft.runtime import concurrently, literal_table, stored
+from farecraft.runtime import concurrently, literal_table, materialize, stored
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.files import canonical_paths, read_record, write_record
 from farecraft.sources.tables import (
@@ -36,6 +43,7 @@ from farecraft.sources.tables import (
     scan_batches,
     scan_parts,
     write_batch,
+    write_split,
     write_table,
 )
 from farecraft.sources.trips import has_payment_type, scan_tolerant
@@ -130,16 +138,17 @@ class MonthlyLoader:
         ledger.unfinished = name
         self._save(ledger)
         self._unsettle(ledger, bounds)
+        valid = self._split(load, valid_trips(trips, self._settings), settled)
         funnel, *_ = concurrently(
             self._spark,
             lambda: dict(quality_funnel(census, bounds).collect()),
-            *self._trip_writes(ledger, valid_trips(trips, self._settings), settled, bounds),
+            *self._trip_writes(ledger, valid, bounds),
         )
 
         shares_appear = has_payment_type(trips) and not ledger.records_payments
         ledger.records_payments |= shares_appear
-        moves = self._moves(ledger, PriceBounds(previous["p01"], previous["p99"]), bounds)
-        changes = self._update_panel(ledger, moves, bounds, shares_appear or not previous["cells"])
+        old = PriceBounds(previous["p01"], previous["p99"])
+        changes = self._update_panel(ledger, old, bounds, shares_appear or not previous["cells"])
 
         ledger.history.append(
             {
@@ -188,55 +197,69 @@ class MonthlyLoader:
                 self._save(ledger)
             write_table(self._trips([]), part)
 
+    def _split(self, load: int, valid: DataFrame, settled: PriceBounds) -> DataFrame:
+        """Store a file's valid trips as its settled part and its reserve; return them as stored."""
+        parts = [self._cleaned_part(load), self._reserve_part(load)]
+        write_split(valid, settled.contain_price(), *parts, root=self._folder)
+        return self._trips(parts)
+
     def _trip_writes(
-        self, ledger: _Ledger, valid: DataFrame, settled: PriceBounds, bounds: PriceBounds
+        self, ledger: _Ledger, valid: DataFrame, bounds: PriceBounds
     ) -> list[Callable[[], None]]:
-        """Independent actions that bring the cleaned table and the price sums up to date."""
-        load, is_settled = len(ledger.history), settled.contain_price()
-
-        def cut_tails() -> None:
-            write_table(valid.where(~is_settled), self._reserve_part(load))
-            reserve = self._trips([*self._earlier_reserve(ledger), self._reserve_part(load)])
-            write_table(reserve.where(bounds.contain_price()), self._cleaned_part("tails"))
-
+        """Independent actions that bring the cleaned tails and the price sums up to date."""
+        load = len(ledger.history)
+        reserve = self._trips([*self._earlier_reserve(ledger), self._reserve_part(load)])
+        tails = reserve.where(bounds.contain_price())
         return [
-            partial(write_table, valid.where(is_settled), self._cleaned_part(load)),
             partial(write_batch, price_sums(valid), self._sums_path, load, "pickup_hour"),
-            cut_tails,
+            partial(write_table, tails, self._cleaned_part("tails")),
         ]
 
-    def _moves(self, ledger: _Ledger, old: PriceBounds, new: PriceBounds) -> DataFrame:
-        """Each cell that trips enter or leave in this load, with its net ``gain`` in trips."""
-        load = len(ledger.history)
+    def _moves(
+        self, ledger: _Ledger, arrived: DataFrame, old: PriceBounds, new: PriceBounds
+    ) -> DataFrame:
+        """Each cell that trips enter or leave in this load, with its net ``gain`` in trips.
+
+        It also has the ``cell_totals`` of its ``arrived`` sums, which are null if there are none.
+        """
         was_in, is_in = (bounds.contain_price().cast("int") for bounds in (old, new))
-        arrived = self._sums(range(load, load + 1))
         earlier = self._trips(self._earlier_reserve(ledger))
-        moves = arrived.select(*CELL, (is_in * F.col("n")).alias("gain")).unionByName(
-            earlier.select(*CELL, (is_in - was_in).alias("gain"))
-        )
-        return moves.where("gain != 0").groupBy(*CELL).agg(F.sum("gain").alias("gain"))
+        crossed = earlier.select(*CELL, (is_in - was_in).alias("gain")).where("gain != 0")
+        moves = arrived.selectExpr("*", "n AS gain").unionByName(crossed, allowMissingColumns=True)
+        return cell_totals(moves, F.sum("gain").alias("gain"))
 
     def _update_panel(
-        self, ledger: _Ledger, moves: DataFrame, bounds: PriceBounds, rebuild: bool
+        self, ledger: _Ledger, old: PriceBounds, bounds: PriceBounds, rebuild: bool
     ) -> dict[str, int]:
         """Rebuild the touched cells, or all, and count the changes.
 
         A cell's earlier size is its new size less its gain. The panel as it was stored would not
         tell, since a stopped attempt at this load may have updated it already.
         """
-        touched = Lookup(moves, CELL)
-        sums = self._sums(range(len(ledger.history) + 1)).where(bounds.contain_price())
+        load = len(ledger.history)
+        arrived, earlier = (
+            self._sums(loads).where(bounds.contain_price())
+            for loads in (range(load, load + 1), range(load))
+        )
+        touched = Lookup(self._moves(ledger, arrived, old, bounds), CELL)
         if not rebuild:
             on_touched_days = F.col(DAY).isin(days_in(touched.table, "pickup_hour"))
-            sums = stored(touched.listed(sums.where(on_touched_days).drop(BATCH, DAY)))
-        cells = panel_of_sums(sums, ledger.records_payments, self._settings)
-        self._panel.upsert(cells, outdated=touched.table)
-        changes = touched.table.join(self._panel.read(), CELL, "left").selectExpr(
-            "count_if(trips = gain) AS cells_added",
-            "count_if(trips IS NULL) AS cells_removed",
-            "count_if(trips != gain AND gain != 0) AS cells_recounted",
-        )
-        return changes.first().asDict()
+            earlier = stored(touched.listed(earlier.where(on_touched_days).drop(BATCH, DAY)))
+        totals = touched.table
+        if load:
+            gain = F.sum("gain").alias("gain")
+            totals = materialize(merge_totals(totals, cell_totals(earlier), gain))
+
+        changes = totals.selectExpr(
+            "count_if(size = gain) AS cells_added",
+            "count_if(size IS NULL) AS cells_removed",
+            "count_if(size != gain AND gain != 0) AS cells_recounted",
+        ).first()
+        filled, emptied = totals.where("size IS NOT NULL"), totals.where("size IS NULL")
+        sums = arrived.unionByName(earlier, allowMissingColumns=True)
+        cells = panel_of_sums(sums, ledger.records_payments, self._settings, filled)
+        self._panel.upsert(cells, outdated=emptied if changes.cells_removed else None)
+        return changes.asDict()
 
     def _cleaned_part(self, name: int | str) -> str:
         return f"{self._folder}/cleaned_trips/part={name}"

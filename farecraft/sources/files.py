@@ -85,6 +85,14 @@ def publish_only_part(spark: SparkSession, folder: str, target: str) -> None:
     _rename_over(spark, part, target)
 
 
+def publish_parts(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the part files that Spark wrote into a folder, if any, to their lasting folder."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location)
+    for part in _matches(spark, f"{_escaped(folder)}/part-*")[1]:
+        _rename_over(spark, part, f"{target}/{part.getName()}")
+
+
 def _contents(file_system: JavaObject, location: JavaObject) -> bytes:
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())

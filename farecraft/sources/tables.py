@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.runtime import literal_table
-from farecraft.sources.files import exists, read_record, write_record
+from farecraft.sources.files import exists, publish_parts, read_record, staging_folder, write_record
 
 BATCH, DAY = "batch", "day"
 _PART, _DELETED = "part", "deleted"
@@ -39,6 +39,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def write_split(rows: DataFrame, condition: Column, matching: str, others: str, root: str) -> None:
+    """Replace two tables under ``root`` in one pass: rows that meet a condition, and the rest."""
+    spark = rows.sparkSession
+    sided = rows.withColumn("_side", F.when(condition, 0).otherwise(1))
+    with staging_folder(spark, root) as staging:
+        write_table(sided, staging, ["_side"])
+        for side, path in enumerate((matching, others)):
+            written = f"{staging}/_side={side}"
+            # Earlier rows must go, and a side without rows must still be readable as a table.
+            if exists(spark, path) or not exists(spark, written):
+                write_table(rows.limit(0), path)
+            publish_parts(spark, written, path)
+
+
 def scan_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a stored table, whole or projected to those wanted columns that it has."""
     rows = spark.read.parquet(path)

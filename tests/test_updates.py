@@ -4,7 +4,7 @@ import pytest
 
 from farecraft import Settings
 from farecraft.keys import CELL
-from farecraft.operators import cleaning, deliveries, lookup
+from farecraft.operators import cleaning, deliveries, lookup, medians
 from farecraft.operators.panel import zone_hour_panel
 from farecraft.plans import late_trips
 from farecraft.plans.monthly_load import MonthlyLoader
@@ -14,7 +14,7 @@ from farecraft.queries.studies_sql import CURRENT_SCENARIOS
 from farecraft.queries.updates_sql import MERGED_TRIPS, NEW_LATE_TRIPS, UPSERT_PANEL_LATE_TRIPS
 from farecraft.sources import tables
 from farecraft.sources.tables import KeyedTable
-from farecraft.sources.trips import PICKUP, normalize_types, union_trips
+from farecraft.sources.trips import PICKUP, REQUIRED_COLUMNS, normalize_types, union_trips
 from tests.compare import assert_same_rows, frame, run_sql
 from tests.made_up import trip, trip_table
 from tests.scans import counting_scans, unreadable
@@ -161,3 +161,42 @@ def test_monthly_loads_never_read_earlier_settled_trips(spark, tmp_path):
         with unreadable([*settled, *(file for file in sums if day not in file.parent.name)]):
             loader.load(str(number), files[number])
     assert_same_rows(loader.panel(), zone_hour_panel(cleaning.clean_trips(union_trips(files))))
+
+
+def test_a_monthly_load_reads_its_file_twice_and_the_panel_never(spark, tmp_path):
+    files = [
+        trip_table(spark, [trip(day, fare_amount=float(fare)) for fare in range(1, 100)])
+        for day in ("2023-01-05", "2023-02-05")
+    ]
+    loader = MonthlyLoader(spark, str(tmp_path))
+    loader.load("january", files[0])
+    february, scans = counting_scans(files[1])
+    with unreadable(tmp_path.glob("panel/**/*.parquet")):
+        loader.load("february", february)
+    assert scans() == 2
+    assert not list(tmp_path.glob("panel/**/deleted=true"))
+    assert_same_rows(loader.panel(), zone_hour_panel(cleaning.clean_trips(union_trips(files))))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_monthly_loads_of_empty_null_and_repeated_rows(spark, tmp_path, monkeypatch, crowded):
+    blanks = [trip(**{name: None}) for name in (*REQUIRED_COLUMNS, "payment_type")]
+    usual = [trip(fare_amount=float(fare), pulocationid=fare % 2) for fare in range(10, 40)]
+    # The only trip of zone 5 is clean until the dearer trips of the last file raise the bounds.
+    rows = [[], [*blanks, *usual, trip(fare_amount=14.0, pulocationid=5)], usual[15:] * 2]
+    files = [trip_table(spark, file) for file in rows]
+    settings = Settings(trim_lo=0.1, trim_hi=0.9)
+    clean = cleaning.clean_trips(union_trips(files), settings)
+    panel = frame(zone_hour_panel(clean))
+    if crowded:
+        monkeypatch.setattr(medians, "MAX_GATHERED", 5)
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
+
+    loader = MonthlyLoader(spark, str(tmp_path), settings)
+    named = dict(zip("abc", files))
+    with stopped_at(tables, "publish_parts", call=4):
+        loader.load_all(named)
+    changes = loader.load_all(named).select("cells_added", "cells_removed", "cells_recounted")
+    assert changes.collect() == [(0, 0, 0), (3, 0, 0), (0, 1, 2)]
+    assert_same_rows(loader.cleaned_trips(), clean)
+    assert_same_rows(loader.panel(), panel)
