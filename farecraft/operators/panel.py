@@ -103,6 +103,11 @@ def price_sums(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*CELL, PRICE).agg(*map(F.expr, sums))
 
 
+def price_counts(sums: DataFrame) -> DataFrame:
+    """The trips (``n``) at each price: all that the search for trim bounds needs of the sums."""
+    return sums.groupBy(PRICE).agg(F.sum("n").alias("n"))
+
+
 def cell_totals(sums: DataFrame, *further: Column) -> DataFrame:
     """What ``price_sums`` add up to in each cell, with the ``value_span`` of its prices."""
     return sums.groupBy(*CELL).agg(

@@ -11,7 +11,14 @@ from farecraft.keys import CELL
 from farecraft.operators.cleaning import PriceBounds, trim_percentiles, valid_trips
 from farecraft.operators.deliveries import merge_report, new_trips
 from farecraft.operators.lookup import Lookup
-from farecraft.operators.panel import PANEL_INPUTS, PANEL_TYPES, panel_of_sums, price_sums
+from farecraft.operators.panel import (
+    PANEL_INPUTS,
+    PANEL_TYPES,
+    cell_totals,
+    merge_totals,
+    panel_of_sums,
+    price_sums,
+)
 from farecraft.runtime import materialize
 from farecraft.settings import DEFAULTS, Settings
 from farecraft.sources.tables import AppendTable, KeyedTable, days_in
@@ -47,11 +54,13 @@ def upsert_panel(
     bounds: PriceBounds,
     settings: Settings = DEFAULTS,
     stored_sums: DataFrame | None = None,
+    stored_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the panel of the ``stored`` trips up to date with a delivery, under fixed ``bounds``.
 
     The ``trips_on_delivered_days`` are enough as ``stored``. They are read twice, or once if their
-    ``price_sums`` are at hand. Touched cells are rebuilt, not adjusted, which keeps medians exact
+    ``price_sums`` are at hand. With their ``cell_totals`` within the bounds, the sums too are read
+    only once. Touched cells are rebuilt from these, never from the panel, which keeps medians exact
     and makes a repeat harmless. Returns the stored panel with ``added_trips`` and ``change``.
     """
 
@@ -59,17 +68,21 @@ def upsert_panel(
         return trim_percentiles(valid_trips(trips, settings), bounds)
 
     added = materialize(price_sums(clean(new_trips(delivery, stored))))
-    touched = Lookup(added.groupBy(*CELL).agg(F.sum("n").alias("added_trips")), CELL)
+    touched = Lookup(cell_totals(added), CELL)
     if touched.size:
         if stored_sums is None:
             earlier = materialize(price_sums(touched.listed(clean(stored).select(*PANEL_INPUTS))))
         else:
             earlier = touched.listed(trim_percentiles(stored_sums, bounds))
+        totals = None
+        if stored_totals is not None:
+            totals = materialize(merge_totals(touched.listed(stored_totals), touched.table))
         records_payments = has_payment_type(stored) or has_payment_type(delivery)
-        panel.upsert(panel_of_sums(earlier.unionByName(added), records_payments, settings))
+        panel.upsert(panel_of_sums(earlier.unionByName(added), records_payments, settings, totals))
     change = """
         CASE WHEN added_trips = 0 THEN 'unchanged'
              WHEN added_trips = trips THEN 'inserted'
              ELSE 'updated' END"""
-    cells = touched.attach(panel.read()).fillna(0, ["added_trips"])
+    cells = panel.read()
+    cells = touched.attach(cells).selectExpr(*cells.columns, "coalesce(size, 0) AS added_trips")
     return cells.withColumn("change", F.expr(change))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farecraft.operators import policy
 from farecraft.operators.cleaning import trim_percentiles, valid_trips
 from farecraft.operators.deliveries import new_trips
-from farecraft.operators.panel import panel_of_sums, price_sums
+from farecraft.operators.panel import cell_totals, panel_of_sums, price_counts, price_sums
 from farecraft.operators.quality import census_bounds, trip_census
 from farecraft.plans import late_trips
 from farecraft.plans.monthly_load import MonthlyLoader
@@ -32,10 +32,12 @@ def upsert_panel_late_trips(
     """The stored panel after the late delivery's new trips were added to the cells they touch."""
     raw, late = (inputs.trips(spark, data_dir, name) for name in ("raw_trips", "late_trips"))
     sums = stored(price_sums(valid_trips(raw)))
-    bounds = census_bounds(sums)
+    bounds = census_bounds(materialize(price_counts(sums)))
+    clean = trim_percentiles(sums, bounds)
+    totals = materialize(cell_totals(clean))
     panel = late_trips.panel_table(spark, inputs.output_folder(spark, output))
-    panel.replace(panel_of_sums(trim_percentiles(sums, bounds), has_payment_type(raw), DEFAULTS))
-    return late_trips.upsert_panel(panel, raw, late, bounds, stored_sums=sums)
+    panel.replace(panel_of_sums(clean, has_payment_type(raw), DEFAULTS, totals))
+    return late_trips.upsert_panel(panel, raw, late, bounds, stored_sums=sums, stored_totals=totals)
 
 
 def policy_change_after_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:

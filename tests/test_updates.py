@@ -1,5 +1,6 @@
 """Merges and incremental loads can be repeated, or stopped and repeated, without harm."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from farecraft import Settings
@@ -72,6 +73,41 @@ def test_how_often_the_raw_trips_are_read(spark, data_dir, delivery, monkeypatch
     assert scans() == times
 
 
+def test_price_sums_are_read_once_for_the_bounds_and_once_for_the_upsert(
+    spark, data_dir, monkeypatch
+):
+    store, counters = updates.stored, []
+
+    def counted(rows):
+        sums, scans = counting_scans(store(rows))
+        counters.append(scans)
+        return sums
+
+    monkeypatch.setattr(updates, "stored", counted)
+    found = updates.upsert_panel_late_trips(spark, data_dir)
+    assert_same_rows(found, run_sql(UPSERT_PANEL_LATE_TRIPS, data_dir))
+    # The other two reads give the first panel's totals and medians.
+    assert [scans() for scans in counters] == [4]
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_panel_upsert_of_null_and_repeated_rows(spark, tmp_path, monkeypatch, crowded):
+    blanks = [trip(**{name: None}) for name in (*REQUIRED_COLUMNS, "payment_type")]
+    usual = [trip(fare_amount=float(fare), pulocationid=fare % 2) for fare in range(5, 35)]
+    new = [trip(fare_amount=fare, payment_type=2) for fare in (5.5, 11.5, 11.5, 33.5, 900.0)]
+    new += [trip(seconds=601, fare_amount=7.0), trip(pulocationid=9, payment_type=None)]
+    rows = {"raw_trips": blanks + usual + usual[3:9], "late_trips": blanks + usual[:4] * 2 + new}
+    for name, trips in rows.items():
+        pq.write_table(trip_table(spark, trips).toArrow(), tmp_path / f"{name}.parquet")
+    if crowded:
+        monkeypatch.setattr(medians, "MAX_GATHERED", 18)
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
+
+    found = frame(updates.upsert_panel_late_trips(spark, str(tmp_path)))
+    assert sorted(found.change) == ["inserted", "unchanged", "updated"]
+    assert_same_rows(found, run_sql(UPSERT_PANEL_LATE_TRIPS, str(tmp_path)))
+
+
 def test_a_panel_upsert_can_be_stopped_and_repeated(spark, data_dir, delivery, tmp_path):
     analysis = inputs.analysis(spark, data_dir)
     panel = late_trips.panel_table(spark, str(tmp_path))
