stream_policy_segments: write a file per bucket, not per task and bucket

Symptom: The stream spent much of its CPU on writing tiny Parquet files and opening them again.
Evidence: In each of 7 micro-batches, all 12 state tasks wrote into all 8 study buckets. Reading the 70,125 stored rows back took 168 tasks and was the costliest stage.
Fix: Changed policies are rebalanced by bucket before the upsert. Adaptive execution merges small buckets into one task and splits large ones. The stored layout is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 312 s, shuffle 0.06 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 748 -> 396 s, shuffle 0.35 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 645 -> 280 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -165,6 +165,16 @@ class KeyedTable:
         )
         return latest.select("latest.*").where(~F.col(_DELETED)).drop(_DELETED)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out by folder, for a write in which each task would open every folder.
+
+        A small folder then gets one file, and a large one is split between tasks.
+        """
+        # That takes adaptive execution, which Spark turns off in a stateful stream's own session.
+        # A union runs in the session of its left side.
+        rows = literal_table(self.spark, [], self.schema).unionByName(rows)
+        return rows.withColumn(_PART, self.partition).hint("rebalance", _PART).drop(_PART)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if self._batches() is not None:

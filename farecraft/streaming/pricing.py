@@ -156,6 +156,7 @@ class SegmentPolicyStream(AggregateJob):
 
     def _store(self, changed: DataFrame) -> None:
         chosen = scenarios.robust_factor(scenarios.with_grid(changed, self.settings))
-        self._policies.upsert(
-            chosen.select(*STUDY_SEGMENT, "scenario_id", "factor_robust", "worst_case_multiplier")
+        policies = chosen.select(
+            *STUDY_SEGMENT, "scenario_id", "factor_robust", "worst_case_multiplier"
         )
+        self._policies.upsert(self._policies.gathered(policies))

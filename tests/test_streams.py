@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from farecraft.operators.cleaning import filter_period
+from farecraft.operators.studies import REVISION_SCHEMA
 from farecraft.queries import inputs, streams, streams_sql
-from farecraft.settings import DEFAULTS
+from farecraft.runtime import literal_table
+from farecraft.settings import DEFAULTS, Settings
 from farecraft.streaming.job import AggregateJob, revision_stream, trip_stream
 from farecraft.streaming.pricing import AnnouncementStream, ForecastErrorStream, SegmentPolicyStream
 from farecraft.streaming.trips import CleanTripStream, PanelStream, QualityCountStream
@@ -102,6 +104,35 @@ def test_segment_policies(new_job, feed, data_dir):
     assert_same_rows(found, run_sql(streams_sql.STREAM_POLICY_SEGMENTS, data_dir))
 
 
+@pytest.fixture
+def revision_dir(spark, tmp_path):
+    """Two files that revise 200 studies, with null, empty and repeated rows."""
+    (inbox := tmp_path / "elasticity_scenarios.parquet").mkdir()
+    for number in range(2):
+        rows = [[1000 * number + n, n, "core", 0, [number - n / 70], None] for n in range(200)]
+        odd = [("mid", None), ("mid", []), ("mid", [None]), (None, [-1.0])]
+        rows += [[5000 + n, n, tier, 0, eps, None] for n, (tier, eps) in enumerate(odd)]
+        revisions = literal_table(spark, rows * 2, REVISION_SCHEMA)
+        pq.write_table(revisions.toArrow(), inbox / f"{number}.parquet")
+    return str(tmp_path)
+
+
+def test_a_small_batch_of_policies_is_one_file_per_bucket(spark, revision_dir, tmp_path):
+    found = streams.stream_policy_segments(spark, revision_dir, str(tmp_path / "state"))
+    assert_same_rows(found, run_sql(streams_sql.STREAM_POLICY_SEGMENTS, revision_dir))
+    assert len(found.inputFiles()) == 2 * DEFAULTS.study_buckets
+
+
+def test_a_large_bucket_of_policies_is_split_between_tasks(spark, revision_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    job = SegmentPolicyStream(session, str(tmp_path / "state"), Settings(study_buckets=1))
+    path = inputs.table_path(revision_dir, "elasticity_scenarios")
+    found = job.catch_up(revision_stream(session, path))
+    assert_same_rows(found, run_sql(streams_sql.STREAM_POLICY_SEGMENTS, revision_dir))
+    assert len(found.inputFiles()) > 1
+
+
 def test_forecast_errors_follow_late_trips(spark, new_job, feed, history, data_dir, tmp_path):
     job = new_job(ForecastErrorStream).calibrate(history)
     in_one_batch = streams.stream_forecast_error(spark, data_dir)
