stream_policy_segments: fold over the whole grid only for close calls

Symptom: As revisions grow, choosing their price factors becomes the stream's largest cost.
Evidence: Spark interprets the fold over all 21 factors for every changed row. In a CPU profile of a larger input it outweighed the state store, sorts and Parquet together.
Fix: The worst case has a single peak, so robust_factor first tries the likely factor against its two neighbours in generated code. Without a clear lead it still runs the full fold, so every choice stays the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 312 s, shuffle 0.06 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 748 -> 396 s, shuffle 0.35 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 645 -> 280 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,13 +13,15 @@ TIE_ABSOLUTE = 1e-8
 TIE_RELATIVE = 1e-5
 
 
+def _factor_at(position: Column, lo: Column, hi: Column, last: Column) -> Column:
+    step = (hi - lo) / last
+    return F.when(position == last, hi).otherwise(position * step + lo)
+
+
 def factor_grid(lo: Column, hi: Column, points: Column) -> Column:
     """An array of evenly spaced price factors that ends exactly on ``lo`` and ``hi``."""
     last = points - 1
-    step = (hi - lo) / last
-    return F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.when(i == last, hi).otherwise(i * step + lo)
-    )
+    return F.transform(F.sequence(F.lit(0), last), lambda i: _factor_at(i, lo, hi, last))
 
 
 def revenue_multiplier(factor: Column, eps: Column) -> Column:
@@ -63,3 +65,35 @@ def best_worst_case(grid: Column, worst_case: Callable[[Column], Column]) -> Col
 def maximin_choice(grid: Column, elasticities: Column) -> Column:
     """The ``best_worst_case`` over an array of elasticities, if all demand can be served."""
     return best_worst_case(grid, lambda factor: worst_multiplier(factor, elasticities))
+
+
+def likely_peak(lo: Column, hi: Column, points: Column, elasticities: Column) -> Column:
+    """The position in the ``factor_grid`` at which the worst case is likely to be best.
+
+    The worst case rises with the price if all elasticities are above -1, falls if all are below,
+    and otherwise peaks at the factor 1.
+    """
+    last = points - 1
+    nearest_one = F.rint(F.try_divide(1 - lo, hi - lo) * last)
+    return (
+        F.when(F.array_min(elasticities) > -1, last)
+        .when(F.array_max(elasticities) < -1, 0)
+        .otherwise(F.least(F.greatest(nearest_one, F.lit(0)), last))
+    )
+
+
+def clear_choice(
+    lo: Column, hi: Column, points: Column, elasticities: Column, position: Column
+) -> Column:
+    """The ``maximin_choice`` if the factor at ``position`` clearly beats its neighbours, or null.
+
+    Over positive factors the worst case has a single peak. So a factor that is ahead of both its
+    neighbours by well over a tie is that far ahead of all others, and wins in any order.
+    """
+    last = points - 1
+    factors = [_factor_at(at, lo, hi, last) for at in (position - 1, position, position + 1)]
+    before, worst, after = (worst_multiplier(factor, elasticities) for factor in factors)
+    rival = F.greatest(F.when(position > 0, before), F.when(position < last, after))
+    ahead = rival + 2 * (TIE_ABSOLUTE + TIE_RELATIVE * worst) < worst
+    choice = F.struct(factors[1].alias("factor"), worst.alias("worst"))
+    return F.when((lo > 0) & (hi > lo) & ahead, choice)

@@ -8,7 +8,13 @@ the array ``eps`` and the grid of candidate factors: ``factor_lo``, ``factor_hi`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecraft.functions.revenue import factor_grid, maximin_choice, revenue_multiplier
+from farecraft.functions.revenue import (
+    clear_choice,
+    factor_grid,
+    likely_peak,
+    maximin_choice,
+    revenue_multiplier,
+)
 from farecraft.keys import SEGMENT
 from farecraft.runtime import literal_table
 from farecraft.settings import DEFAULTS, Settings
@@ -44,12 +50,18 @@ def _keys(scenarios: DataFrame) -> list[str]:
 
 def robust_factor(scenarios: DataFrame) -> DataFrame:
     """Add the maximin ``factor_robust`` and its ``worst_case_multiplier``, without a shuffle."""
+    grid, extremes = [F.col(name) for name in GRID], F.col("extremes")
+    # Spark interprets the fold over the whole grid, so it is kept for the close calls.
+    choice = F.coalesce(
+        clear_choice(*grid, extremes, F.col("_peak")), maximin_choice(candidate_factors(), extremes)
+    )
     # Only a list's extremes matter. They are taken once here, not again for every factor.
     return (
         scenarios.withColumn("extremes", F.array(F.array_min("eps"), F.array_max("eps")))
-        .withColumn("choice", maximin_choice(candidate_factors(), F.col("extremes")))
+        .withColumn("_peak", likely_peak(*grid, extremes))
+        .withColumn("choice", choice)
         .selectExpr("*", "choice.factor AS factor_robust", "choice.worst AS worst_case_multiplier")
-        .drop("extremes", "choice")
+        .drop("extremes", "_peak", "choice")
     )
 
 

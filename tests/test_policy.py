@@ -1,6 +1,8 @@
 """Choosing factors, preparing cells and applying the policy, on rows made for the edges."""
 
+import math
 from datetime import datetime
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from farecraft import DEFAULTS, Settings
 from farecraft.functions.numbers import weighted_mean
 from farecraft.functions.rank_blocks import blocks_containing, blocks_covering
+from farecraft.functions.revenue import maximin_choice
 from farecraft.operators import bootstrap, features, policy, scenarios, tiers
 from farecraft.operators.cleaning import valid_trips
 from farecraft.operators.panel import mean_panel
@@ -71,6 +74,30 @@ def test_no_factor_has_a_clearly_better_worst_case_than_the_chosen_one(spark, li
         assert row.worst_case_multiplier >= max(1, attainable * (1 - len(grid) * 1e-5))
 
 
+def test_the_chosen_factor_is_exactly_that_of_a_fold_over_the_whole_grid(spark):
+    near = [-1 + side * gap for side in (-1, 1) for gap in (1e-12, 1e-5, 4e-4, 7e-4, 2e-3, 0.3, 4)]
+    values = [-1.0, *near, -1e300, 1e300, -500.0, math.nan, math.inf, None]
+    lists = [None, [], *map(list, combinations_with_replacement(values, 2))]
+    ends = [(0.8, 1.2), (0.5, 0.9), (1.1, 3.0), (1.0, 1.5), (0.01, 90.0), (0.999999, 1.000001)]
+    rows = [[eps, *pair, n] for eps in lists for pair in ends for n in (2, 3, 20, 21, 1001)]
+    schema = "eps array<double>, factor_lo double, factor_hi double, factor_points int"
+    found = scenarios.robust_factor(literal_table(spark, rows, schema)).select(
+        F.struct("factor_robust", "worst_case_multiplier"),
+        maximin_choice(scenarios.candidate_factors(), F.col("eps")),
+    )
+    chosen, folded = (np.array(column, float) for column in zip(*found.collect()))
+    np.testing.assert_array_equal(chosen, folded)
+
+
+def test_only_close_calls_go_through_the_whole_grid(spark, monkeypatch):
+    undecided = F.lit(None).cast("struct<factor:double,worst:double>")
+    monkeypatch.setattr(scenarios, "maximin_choice", lambda grid, elasticities: undecided)
+    lists = [[-0.3, -0.9], [-1.2, -1.6], [-0.5, -1.1], [-0.99999], [-1.0, -1.4]]
+    assumed = literal_table(spark, zip(lists), "eps array<double>")
+    chosen = scenarios.robust_factor(scenarios.with_grid(assumed)).collect()
+    assert [row.factor_robust for row in chosen] == [1.2, 0.8, 1.0, None, None]
+
+
 def test_speeds_exactly_on_a_limit_are_dropped(spark):
     trips = [trip(seconds=seconds, pulocationid=seconds) for seconds in (120, 121, 7199, 7200)]
     cells = features.filter_speed(features.speed_proxy(panel_of(spark, trips)), 1, 60)
